@@ -53,3 +53,24 @@ def minibatches(ranked: DataFrame, batch_size: int, pos_col: str = "pos", drop_l
             F.col(pos_col) < F.col("_total") - F.pmod(F.col("_total"), F.lit(b))
         ).drop("_total")
     return out
+
+
+def rank_by_ranges(df: DataFrame, order_col: str, buckets: int = 1024, out_col: str = "pos") -> DataFrame:
+    """0-based rank by a numeric column (unique), without a single-partition window.
+
+    Rows are bucketed by equal ranges of the column between its minimum and
+    maximum (a one-row aggregate), then ranked as in :func:`seeded_rank`.
+    """
+    bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
+    staged = df.crossJoin(F.broadcast(bounds)).withColumn(
+        "_bucket", F.floor((F.col(order_col) - F.col("_lo")).cast("double") * F.lit(buckets) / span).cast("int")
+    ).drop("_lo", "_hi")
+    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    # At most ``buckets`` rows: a proven bound, so the offsets are broadcast.
+    joined = staged.join(F.broadcast(offsets), "_bucket")
+    within = Window.partitionBy("_bucket").orderBy(order_col)
+    ranked = joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
+    return ranked.drop("_bucket", "_offset")
