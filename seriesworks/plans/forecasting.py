@@ -1,0 +1,223 @@
+"""Station forecasters: fitting, scoring every window, and multi-step rollout.
+
+Windows come from the weather feature job (six observed steps of humidity,
+minimum and maximum temperature; the target is the observed maximum
+temperature of the seventh step).  Fitting draws ``steps`` minibatches of
+``batch`` windows from all windows: the windows are ranked exactly with a
+seeded hash, the draws are positions (a table of ``steps * batch`` rows, a
+bound that does not grow with the data), and the drawn windows are joined in
+and trained on in one task.  Scoring and rollout run over all windows or all
+stations in ``mapInPandas`` with the fitted parameters shipped to each task.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from seriesworks.operators import batching as B
+from seriesworks.operators import forecaster as FM
+from seriesworks.plans import weather as W
+from seriesworks.plans.training import CHUNK
+from seriesworks.session import fresh_dir
+
+CONFIG = {
+    "input_size": 3, "dec_seq_len": 2, "out_seq_len": 1, "dim_val": 10, "dim_attn": 5, "n_heads": 3,
+    "n_encoder_layers": 3, "n_decoder_layers": 3,
+}
+TRAINING = {"lr": 0.002, "steps": 200, "batch_size": 15, "enc_seq_len": 6}
+WEIGHT_SCHEMA = "name string, shape array<int>, chunk int, values array<double>"
+
+
+def _complete(col):
+    return F.forall(col, lambda s: F.forall(s, lambda v: v.isNotNull()))
+
+
+def station_training_windows(spark: SparkSession, tables_dir: str, in_len: int = 6) -> DataFrame:
+    """Unmasked windows: ``inputs`` (first ``in_len`` steps) and ``target`` (observed step 7)."""
+    w = W.station_windows(spark, tables_dir, in_len=in_len, mask_value=None)
+    out = w.select(
+        "station_id", F.col("start_obs_date").alias("start_date"), F.col("end_obs_date").alias("target_date"),
+        F.slice("x", 1, in_len).alias("inputs"), F.col("hidden")[0].alias("target"),
+    )
+    return out.where(_complete(F.col("inputs")) & F.col("target").isNotNull())
+
+
+def _draws(spark, windows: DataFrame, steps: int, batch: int, seed: int | None):
+    keyed = windows.withColumn("_key", F.concat_ws(":", "station_id", F.col("start_date").cast("string")))
+    ranked = B.seeded_rank(keyed, "_key", seed=0, epoch=0).drop("_key").checkpoint(eager=True)
+    n = ranked.count()
+    if n == 0:
+        raise ValueError("no complete training windows")
+    rng = np.random.default_rng(seed)
+    rows = []
+    for s in range(steps):
+        picks = rng.choice(n, size=batch, replace=n < batch)
+        rows += [(s + 1, j, int(pos)) for j, pos in enumerate(picks)]
+    draws = spark.createDataFrame(rows, "step int, slot int, pos long")
+    # The draw table holds steps * batch rows: broadcast by that bound.
+    return F.broadcast(draws).join(ranked, "pos")
+
+
+def fit_forecaster(spark: SparkSession, windows: DataFrame, cfg: dict = CONFIG, lr: float = 0.002,
+                   steps: int = 200, batch: int = 15, seed: int | None = None):
+    """Fit on ``windows`` (``inputs``, ``target``); return (parameters, losses DataFrame)."""
+    drawn = _draws(spark, windows, steps, batch, seed).withColumn("_model", F.lit(0))
+    schema = T.StructType([
+        T.StructField("kind", T.StringType()), T.StructField("step", T.IntegerType()),
+        T.StructField("name", T.StringType()), T.StructField("shape", T.ArrayType(T.IntegerType())),
+        T.StructField("chunk", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType())),
+    ])
+
+    def train(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["step", "slot"], kind="mergesort")
+        batches = []
+        for _, grp in pdf.groupby("step", sort=True):
+            x = np.stack([np.stack([np.asarray(s, dtype=np.float64) for s in w]) for w in grp["inputs"]])
+            y = grp["target"].to_numpy(dtype=np.float64)[:, None]
+            batches.append((x, y))
+        params, losses = FM.fit(cfg, batches, lr=lr, seed=seed)
+        rows = [("loss", i + 1, None, None, None, [loss]) for i, loss in enumerate(losses)]
+        for name, t in params.items():
+            flat = t.ravel().tolist()
+            for c in range(0, max(len(flat), 1), CHUNK):
+                rows.append(("weights", None, name, list(t.shape), c // CHUNK, flat[c:c + CHUNK]))
+        return pd.DataFrame(rows, columns=["kind", "step", "name", "shape", "chunk", "values"])
+
+    result = drawn.groupBy("_model").applyInPandas(train, schema=schema).checkpoint(eager=True)
+    params = load_params(result.where(F.col("kind") == "weights").select("name", "shape", "chunk", "values"))
+    losses = result.where(F.col("kind") == "loss").select("step", F.col("values")[0].alias("loss"))
+    return params, losses
+
+
+def load_params(weights: DataFrame) -> dict[str, np.ndarray]:
+    """Assemble parameters from ``(name, shape, chunk, values)`` rows."""
+    rows = weights.groupBy("name").agg(
+        F.first("shape").alias("shape"), F.sort_array(F.collect_list(F.struct("chunk", "values"))).alias("parts")
+    ).collect()
+    out = {}
+    for r in rows:
+        flat = np.array([v for part in r["parts"] for v in part["values"]], dtype=np.float64)
+        shape = tuple(r["shape"])
+        if int(np.prod(shape)) != flat.size:
+            raise ValueError(f"{r['name']}: {flat.size} values for shape {shape}")
+        out[r["name"]] = flat.reshape(shape)
+    return out
+
+
+def save_model(spark: SparkSession, params: dict, cfg: dict, path: str) -> None:
+    """Write weights as ``(name, shape, chunk, values)`` and constructor parameters as JSON."""
+    rows = []
+    for name, t in params.items():
+        flat = t.ravel().tolist()
+        for c in range(0, max(len(flat), 1), CHUNK):
+            rows.append((name, list(t.shape), c // CHUNK, flat[c:c + CHUNK]))
+    spark.createDataFrame(rows, WEIGHT_SCHEMA).write.parquet(os.path.join(path, "weights"))
+    spark.createDataFrame([(json.dumps({"model": cfg, "training": TRAINING}),)], "params string") \
+        .write.text(os.path.join(path, "params"))
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[dict, dict]:
+    cfg = json.loads(spark.read.text(os.path.join(path, "params")).first()["value"])["model"]
+    return load_params(spark.read.schema(WEIGHT_SCHEMA).parquet(os.path.join(path, "weights"))), cfg
+
+
+def score_windows(windows: DataFrame, params: dict, cfg: dict) -> DataFrame:
+    """Add ``forecast`` (first forecast step) to every window, in batches of windows."""
+    keep = list(windows.columns)
+    schema = T.StructType(list(windows.schema.fields) + [T.StructField("forecast", T.DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack([np.stack([np.asarray(s, dtype=np.float64) for s in w]) for w in pdf["inputs"]])
+            pdf = pdf[keep].copy()
+            pdf["forecast"] = FM.forward(params, cfg, x)[:, 0]
+            yield pdf
+
+    return windows.mapInPandas(run, schema=schema)
+
+
+def forecaster_job(spark: SparkSession, tables_dir: str, model_dir: str, mode: str = "train",
+                   seed: int | None = None) -> DataFrame:
+    """Train mode fits and saves a model and returns its losses; predict mode scores every window."""
+    windows = station_training_windows(spark, tables_dir)
+    if mode == "train":
+        params, losses = fit_forecaster(spark, windows, CONFIG, TRAINING["lr"], TRAINING["steps"],
+                                        TRAINING["batch_size"], seed)
+        save_model(spark, params, CONFIG, model_dir)
+        return losses
+    if mode == "predict":
+        params, cfg = load_model(spark, model_dir)
+        return score_windows(windows, params, cfg)
+    raise ValueError("mode is 'train' or 'predict'")
+
+
+def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss of each of 200 Adam steps on 15 drawn station windows."""
+    model = fresh_dir(spark, "forecaster")
+    losses = forecaster_job(spark, tables_dir, model, "train")
+    path = os.path.join(model, "losses")
+    losses.write.parquet(path)
+    return spark.read.parquet(path).select(F.col("step").cast("int").alias("step"), "loss")
+
+
+def score_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a forecaster, then add its one-step forecast to every complete station window."""
+    model = fresh_dir(spark, "forecaster")
+    forecaster_job(spark, tables_dir, model, "train", seed=0)
+    scored = forecaster_job(spark, tables_dir, model, "predict")
+    return scored.select("station_id", "start_date", "target_date", "forecast",
+                         F.col("target").alias("truth"))
+
+
+UNIVARIATE = dict(CONFIG, input_size=1)
+
+
+def rollout_forecast(spark: SparkSession, tables_dir: str, context_len: int = 7, horizon: int = 20,
+                     seed: int | None = 0) -> DataFrame:
+    """Per station, forecast ``horizon`` steps of scaled maximum temperature from its first
+    ``context_len`` observations, feeding each forecast back; the context grows each step.
+
+    A univariate model is fitted on six-in one-out windows of that feature first.
+    """
+    feats = W.weather_features(spark, tables_dir).select("station_id", "obs_date", "max_temp_scaled")
+    win = Window.partitionBy("station_id").orderBy("obs_date")
+    steps = feats.withColumn("i", F.row_number().over(win) - 1)
+    seven = steps.withColumn(
+        "inputs", F.collect_list(F.array(F.col("max_temp_scaled"))).over(win.rowsBetween(-6, -1))
+    ).where((F.col("i") >= 6) & (F.size("inputs") == 6))
+    uni = seven.select("station_id", "obs_date", "inputs", F.col("max_temp_scaled").alias("target")).where(
+        _complete(F.col("inputs")) & F.col("target").isNotNull())
+    params, _ = fit_forecaster(spark, uni.withColumnRenamed("obs_date", "start_date"), UNIVARIATE,
+                               TRAINING["lr"], TRAINING["steps"], TRAINING["batch_size"], seed)
+    contexts = steps.where(F.col("i") < context_len).groupBy("station_id").agg(
+        F.sort_array(F.collect_list(F.struct("i", "max_temp_scaled"))).alias("ctx"))
+    contexts = contexts.where((F.size("ctx") == context_len) & F.forall("ctx", lambda s: s["max_temp_scaled"].isNotNull()))
+    contexts = contexts.select("station_id", F.transform("ctx", lambda s: s["max_temp_scaled"]).alias("ctx"))
+    schema = "station_id long, forecasts array<double>"
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ctx = np.stack([np.asarray(c, dtype=np.float64) for c in pdf["ctx"]])[:, :, None]
+            preds = FM.rollout(params, UNIVARIATE, ctx, horizon)
+            yield pd.DataFrame({"station_id": pdf["station_id"].to_numpy(), "forecasts": list(preds)})
+
+    rolled = contexts.mapInPandas(run, schema=schema)
+    out = rolled.select("station_id", F.posexplode("forecasts").alias("k", "forecast"))
+    out = out.select("station_id", (F.col("k") + 1).cast("int").alias("step"),
+                     (F.col("k") + context_len).alias("i"), F.col("forecast"))
+    truth = steps.select("station_id", "i", F.col("obs_date").alias("target_date"),
+                         F.col("max_temp_scaled").alias("truth"))
+    joined = out.join(truth, ["station_id", "i"], "left")
+    return joined.select("station_id", "step", F.col("i").cast("int").alias("context_len"),
+                         "target_date", "forecast", "truth")

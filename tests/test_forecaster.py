@@ -1,0 +1,54 @@
+"""Forecaster: gradients against finite differences and a falling loss on a known curve."""
+
+import math
+
+import numpy as np
+import pytest
+
+from seriesworks.operators import forecaster as FM
+
+CFG = {"input_size": 2, "dec_seq_len": 2, "out_seq_len": 1, "dim_val": 4, "dim_attn": 3, "n_heads": 2,
+       "n_encoder_layers": 2, "n_decoder_layers": 2}
+
+
+def test_gradients_match_finite_differences():
+    rng = np.random.default_rng(0)
+    p = FM.init_params(CFG, seed=1)
+    x = rng.normal(size=(3, 5, 2))
+    y = rng.normal(size=(3, 1))
+    _, g = FM.mse_and_grads(p, CFG, x, y)
+    eps = 1e-6
+    for name in ["enc_input_fc.weight", "encs.0.attn.heads.1.query.weight", "encs.1.norm2.weight",
+                 "decs.0.attn2.heads.0.key.weight", "decs.1.attn1.fc.weight", "decs.1.fc1.bias",
+                 "dec_input_fc.weight", "out_fc.bias", "encs.0.attn.heads.0.value.weight"]:
+        idx = tuple(0 for _ in p[name].shape)
+        p[name][idx] += eps
+        up = FM.mse_and_grads(p, CFG, x, y)[0]
+        p[name][idx] -= 2 * eps
+        down = FM.mse_and_grads(p, CFG, x, y)[0]
+        p[name][idx] += eps
+        assert (up - down) / (2 * eps) == pytest.approx(g[name][idx], rel=1e-4, abs=1e-8), name
+
+
+def test_loss_falls_on_sigmoid_windows():
+    cfg = dict(CFG, input_size=1, dim_val=10, dim_attn=5, n_heads=3)
+    rng = np.random.default_rng(2)
+
+    def batch():
+        t = rng.integers(0, 13, size=15)
+        s = np.array([[1 / (1 + math.exp(-(ti - 10 + j))) for j in range(7)] for ti in t])
+        return s[:, :6, None], s[:, 6:]
+
+    _, losses = FM.fit(cfg, [batch() for _ in range(200)], lr=0.002, seed=3)
+    assert all(np.isfinite(losses)) and min(losses) >= 0
+    assert np.mean(losses[-20:]) < np.mean(losses[:20])
+
+
+def test_rollout_grows_the_context():
+    cfg = dict(CFG, input_size=1)
+    p = FM.init_params(cfg, seed=4)
+    ctx = np.linspace(0, 1, 7).reshape(1, 7, 1)
+    out = FM.rollout(p, cfg, ctx, 5)
+    assert out.shape == (1, 5)
+    step2 = FM.forward(p, cfg, np.concatenate([ctx, out[:, :1, None]], axis=1))[0, 0]
+    assert step2 == pytest.approx(out[0, 1])
