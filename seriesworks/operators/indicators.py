@@ -49,6 +49,31 @@ def with_true_range(df: DataFrame, spec: Series = BARS, name: str = "true_range"
     return df.withColumn(name, true_range_expr(spec))
 
 
+def stage_terms(df: DataFrame, spec: Series = BARS) -> DataFrame:
+    """Add the previous-row terms shared by several indicators in one window pass.
+
+    ``_tr`` (true range), ``_vm_pos`` = |H - L[i-1]|, ``_vm_neg`` = |L - H[i-1]|
+    and ``_mid`` = (H + L) / 2.  Indicators reuse them when present, so a table
+    of many indicators needs one pass for these terms and one for the frames.
+    """
+    w = spec.window()
+    return df.withColumns({
+        "_tr": true_range_expr(spec),
+        "_vm_pos": F.abs(F.col("high") - F.lag("low").over(w)),
+        "_vm_neg": F.abs(F.col("low") - F.lag("high").over(w)),
+        "_mid": (F.col("high") + F.col("low")) / F.lit(2.0),
+    })
+
+
+STAGED = ["_tr", "_vm_pos", "_vm_neg", "_mid"]
+
+
+def _staged(df: DataFrame, spec: Series) -> tuple[DataFrame, bool]:
+    if all(c in df.columns for c in STAGED):
+        return df, False
+    return stage_terms(df, spec), True
+
+
 # ---------------------------------------------------------------------------
 # Frame indicators
 # ---------------------------------------------------------------------------
@@ -72,42 +97,39 @@ def vortex(df: DataFrame, spec: Series = BARS, n: int = 14) -> DataFrame:
     ``vortex_pos = sum|H[j] - L[j-1]| / sum TR[j]`` and
     ``vortex_neg = sum|L[j] - H[j-1]| / sum TR[j]``; NULL when the sum of TR is 0.
     """
-    w = spec.window()
-    staged = df.withColumns({
-        "_tr": true_range_expr(spec),
-        "_vm_pos": F.abs(F.col("high") - F.lag("low").over(w)),
-        "_vm_neg": F.abs(F.col("low") - F.lag("high").over(w)),
-    })
+    staged, own = _staged(df, spec)
     fr = spec.frame(n)
     tr_sum = F.sum("_tr").over(fr)
     ok = (F.count("_tr").over(fr) == n) & (F.count("_vm_pos").over(fr) == n) & (tr_sum != 0)
-    return staged.withColumns({
+    out = staged.withColumns({
         "vortex_pos": F.when(ok, F.sum("_vm_pos").over(fr) / tr_sum),
         "vortex_neg": F.when(ok, F.sum("_vm_neg").over(fr) / tr_sum),
-    }).drop("_tr", "_vm_pos", "_vm_neg")
+    })
+    return out.drop(*STAGED) if own else out
 
 
 def awesome_oscillator(df: DataFrame, spec: Series = BARS, fast: int = 5, slow: int = 34) -> DataFrame:
     """Mean of the bar midpoint over ``fast`` rows minus its mean over ``slow`` rows."""
-    m = (F.col("high") + F.col("low")) / F.lit(2.0)
-    staged = df.withColumn("_mid", m)
+    staged, own = _staged(df, spec)
     mid = F.col("_mid")
     value = F.when(
         (F.count(mid).over(spec.frame(slow)) == slow) & (F.count(mid).over(spec.frame(fast)) == fast),
         F.avg(mid).over(spec.frame(fast)) - F.avg(mid).over(spec.frame(slow)),
     )
-    return staged.withColumn("awesome", value).drop("_mid")
+    out = staged.withColumn("awesome", value)
+    return out.drop(*STAGED) if own else out
 
 
 def choppiness(df: DataFrame, spec: Series = BARS, n: int = 14, name: str = "choppiness") -> DataFrame:
     """``100 * log10(sum TR / (max H - min L)) / log10(n)``; NULL on a zero range."""
-    staged = df.withColumn("_tr", true_range_expr(spec))
+    staged, own = _staged(df, spec)
     fr = spec.frame(n)
     rng = F.max("high").over(fr) - F.min("low").over(fr)
     ok = (F.count("_tr").over(fr) == n) & (F.count("high").over(fr) == n) \
         & (F.count("low").over(fr) == n) & (rng != 0)
     value = F.lit(100.0) * F.log10(F.sum("_tr").over(fr) / rng) / F.lit(math.log10(n))
-    return staged.withColumn(name, F.when(ok, value)).drop("_tr")
+    out = staged.withColumn(name, F.when(ok, value))
+    return out.drop(*STAGED) if own else out
 
 
 def sma(df: DataFrame, spec: Series = BARS, col: str = "close", n: int = 14,
@@ -381,7 +403,7 @@ def indicator_table(bars: DataFrame, spec: Series = BARS) -> DataFrame:
     All frames share one window partitioning; the recurrences follow in one
     ordered pass on the same partitioning, so the bars are shuffled once.
     """
-    base = bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume")
+    base = stage_terms(bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume"), spec)
     framed = choppiness(awesome_oscillator(vortex(bollinger_bands(base, spec), spec), spec), spec)
-    scanned = scan(framed, [MACD, RSI, FORCE], spec)
+    scanned = scan(framed.drop(*STAGED), [MACD, RSI, FORCE], spec)
     return scanned.select(*INDICATOR_COLUMNS)
