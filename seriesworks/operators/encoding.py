@@ -8,7 +8,7 @@ left join on null-safe equality, after the vocabulary's size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CATEGORIES = 10_000
@@ -22,20 +22,24 @@ def _vector(k: int, hot_position: Column) -> Column:
 
 
 def fit_vocabulary(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """Vocabulary ``(cat_name, cat_id, onehot)`` of the distinct values of ``col``."""
+    """Vocabulary ``(cat_name, cat_id, onehot)`` of the distinct values of ``col``.
+
+    The distinct values are gathered once, at most ``max_categories + 1`` of
+    them, so a column with too many categories fails with a clear error
+    instead of building vectors quadratic in its size.  The fitted vocabulary
+    is a small local table, so replaying it never recomputes the fit.
+    """
     distinct = df.select(F.col(col).alias("cat_name")).distinct()
-    k = distinct.count()
-    if k > max_categories:
-        raise ValueError(f"{col} has {k} categories, more than the limit of {max_categories}")
-    if k == 0:
+    values = [r["cat_name"] for r in distinct.limit(max_categories + 1).collect()]
+    if len(values) > max_categories:
+        raise ValueError(f"{col} has more than {max_categories} categories")
+    if not values:
         raise ValueError(f"{col} has no values to encode")
-    ranked = distinct.withColumn(
-        "cat_id",
-        (F.row_number().over(Window.orderBy(F.col("cat_name").asc_nulls_last())) - 1).cast("int"),
-    )
-    return ranked.select(
-        "cat_name", "cat_id", _vector(k, F.lit(k - 1) - F.col("cat_id")).alias("onehot")
-    )
+    # Ascending with NULL last; Python's string order equals Spark's binary UTF-8 order.
+    ordered = sorted(v for v in values if v is not None) + ([None] if None in values else [])
+    k = len(ordered)
+    rows = [(name, j, [1 if p == k - 1 - j else 0 for p in range(k)]) for j, name in enumerate(ordered)]
+    return df.sparkSession.createDataFrame(rows, "cat_name string, cat_id int, onehot array<int>")
 
 
 def vocabulary_from_ids(spark, categories: list[tuple[str | None, int]]) -> DataFrame:

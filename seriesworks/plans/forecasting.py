@@ -146,9 +146,14 @@ def score_windows(windows: DataFrame, params: dict, cfg: dict) -> DataFrame:
 
 
 def forecaster_job(spark: SparkSession, tables_dir: str, model_dir: str, mode: str = "train",
-                   seed: int | None = None) -> DataFrame:
-    """Train mode fits and saves a model and returns its losses; predict mode scores every window."""
-    windows = station_training_windows(spark, tables_dir)
+                   seed: int | None = None, windows: DataFrame | None = None) -> DataFrame:
+    """Train mode fits and saves a model and returns its losses; predict mode scores every window.
+
+    ``windows`` may pass windows already built (for example checkpointed once
+    for both modes); by default they are built from the tables.
+    """
+    if windows is None:
+        windows = station_training_windows(spark, tables_dir)
     if mode == "train":
         params, losses = fit_forecaster(spark, windows, CONFIG, TRAINING["lr"], TRAINING["steps"],
                                         TRAINING["batch_size"], seed)
@@ -172,8 +177,9 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a forecaster, then add its one-step forecast to every complete station window."""
     model = fresh_dir(spark, "forecaster")
-    forecaster_job(spark, tables_dir, model, "train", seed=0)
-    scored = forecaster_job(spark, tables_dir, model, "predict")
+    windows = station_training_windows(spark, tables_dir).checkpoint(eager=True)
+    forecaster_job(spark, tables_dir, model, "train", seed=0, windows=windows)
+    scored = forecaster_job(spark, tables_dir, model, "predict", windows=windows)
     return scored.select("station_id", "start_date", "target_date", "forecast",
                          F.col("target").alias("truth"))
 

@@ -41,8 +41,16 @@ def forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_state(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Global bounds ``(column, min, max)`` and the weather vocabulary."""
-    return S.fit_minmax(obs, SCALED), E.fit_vocabulary(obs, "weather")
+    """Global bounds ``(column, min, max)`` and the weather vocabulary, fitted once.
+
+    Both are small (three bound rows; a vocabulary checked against a size
+    limit), so they are gathered and kept as local tables: every later use
+    replays the same state without rescanning the observations.
+    """
+    bounds = S.fit_minmax(obs, SCALED).collect()
+    spark = obs.sparkSession
+    bounds = spark.createDataFrame([tuple(r) for r in bounds], "column string, min double, max double")
+    return bounds, E.fit_vocabulary(obs, "weather")
 
 
 def apply_state(df: DataFrame, bounds: DataFrame, vocabulary: DataFrame,
