@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesworks.functions import vectors as V
@@ -27,13 +27,17 @@ def blend_tables(a: DataFrame, b: DataFrame, keys: list[str], chunk: str, alpha:
     ja = a.select(*keys, chunk, F.col("shape").alias("_sa"), F.col("v").alias("_va"), F.lit(True).alias("_ina"))
     jb = b.select(*keys, chunk, F.col("shape").alias("_sb"), F.col("v").alias("_vb"), F.lit(True).alias("_inb"))
     j = ja.join(jb, on=keys + [chunk], how="full_outer")
-    per_key = Window.partitionBy(*keys)
-    key_in_a = F.max(F.coalesce(F.col("_ina"), F.lit(False))).over(per_key)
-    key_in_b = F.max(F.coalesce(F.col("_inb"), F.lit(False))).over(per_key)
+    # Key-level presence: one row per key, aggregated map-side, then joined back.
+    # It is far smaller than the chunk rows, so adaptive execution can broadcast it.
+    ka = a.select(*keys).distinct().withColumn("_ka", F.lit(True))
+    kb = b.select(*keys).distinct().withColumn("_kb", F.lit(True))
+    presence = ka.join(kb, on=keys, how="full_outer").select(
+        *keys, F.coalesce(F.col("_ka"), F.lit(False)).alias("_ka"),
+        F.coalesce(F.col("_kb"), F.lit(False)).alias("_kb"))
+    j = j.join(presence, on=keys, how="left")
     name = F.col(key_name)
     included = name.contains(include) if include else F.lit(True)
     excluded = name.contains(exclude) if exclude else F.lit(False)
-    j = j.withColumns({"_ka": key_in_a, "_kb": key_in_b})
     blend = F.col("_ka") & F.col("_kb") & included & ~excluded
     mismatch = F.col("_va").isNull() | F.col("_vb").isNull() | (F.size("_va") != F.size("_vb"))
     failed = F.raise_error(F.concat(F.lit("blended key has unequal lengths: "), name.cast("string")))
