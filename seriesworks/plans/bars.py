@@ -51,6 +51,11 @@ def land_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean").select(*src.BAR_COLUMNS)
 
 
+def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid raw bar rows, once per (src_file, line_no), with the first rule they break."""
+    return src.quarantined_bars(read_table(spark, tables_dir, "quote_bars"))
+
+
 def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.bar_quality_report(read_table(spark, tables_dir, "quote_bars"))
 

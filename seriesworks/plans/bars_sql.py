@@ -27,6 +27,23 @@ FROM ranked WHERE rn = 1
 
 LAND_BAR_FILES_SQL = CLEAN_BARS_SQL
 
+# Invalid rows once per (src_file, line_no), with the first validity rule they break.
+BAR_QUARANTINE_SQL = r"""
+SELECT DISTINCT ON (src_file, line_no)
+  upper(regexp_extract(string_split(src_file, '/')[-1], 'bars_(.*?)_daily_', 1)) AS symbol,
+  src_file, line_no, trade_date,
+  CASE WHEN trade_date IS NULL THEN 'null trade_date'
+       WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null price'
+       WHEN isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) THEN 'nan price'
+       WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non-positive price'
+       WHEN low > high THEN 'low above high' END AS reason
+FROM quote_bars
+WHERE NOT (trade_date IS NOT NULL
+  AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)
+  AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND low <= high)
+"""
+
 BAR_QUALITY_REPORT_SQL = r"""
 WITH tagged AS (
   SELECT *,

@@ -87,3 +87,21 @@ def to_local_time(spark: SparkSession, tables_dir: str, offset_hours: int = 9) -
         "forecast_id", "issued_at", local.alias("issued_local"),
         F.to_date(local).alias("issued_local_date"), epoch_seconds(F.col("issued_at")).alias("issued_epoch"),
     )
+
+
+def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (model, horizon): rows with truth and prediction, mean error, mean absolute error, RMSE.
+
+    The signed mean error shows bias that tolerance accuracy hides; the
+    breakdown by horizon shows how error grows with lead time.
+    """
+    base = _forecasts(spark, tables_dir, ["model_name", "horizon", "truth", "pred"])
+    both = F.col("truth").isNotNull() & F.col("pred").isNotNull()
+    err = F.when(both, F.col("pred") - F.col("truth"))
+    out = base.groupBy("model_name", "horizon").agg(
+        F.count_if(both).alias("n_used"),
+        F.avg(err).alias("mean_error"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )
+    return out

@@ -70,3 +70,11 @@ SELECT forecast_id, issued_at, issued_at + INTERVAL 9 HOUR AS issued_local,
   CAST(floor(epoch_us(issued_at) / 1000000) AS BIGINT) AS issued_epoch
 FROM f
 """
+
+FORECAST_ERROR_BY_HORIZON_SQL = """
+WITH f AS (SELECT DISTINCT ON (forecast_id) * FROM forecasts)
+SELECT model_name, horizon,
+  count(*) FILTER (WHERE truth IS NOT NULL AND pred IS NOT NULL)::BIGINT AS n_used,
+  avg(pred - truth) AS mean_error, avg(abs(pred - truth)) AS mae, sqrt(avg((pred - truth) * (pred - truth))) AS rmse
+FROM f GROUP BY model_name, horizon
+"""

@@ -23,6 +23,8 @@ CASES = [
     ("symmetric_band_accuracy", forecasts.symmetric_band_accuracy, FQ.SYMMETRIC_BAND_ACCURACY_SQL, MT),
     ("worst_forecast_symbols", forecasts.worst_forecast_symbols, FQ.WORST_FORECAST_SYMBOLS_SQL, ["rank"]),
     ("mean_squared_error", forecasts.mean_squared_error, FQ.MEAN_SQUARED_ERROR_SQL, ["run_id"]),
+    ("forecast_error_by_horizon", forecasts.forecast_error_by_horizon, FQ.FORECAST_ERROR_BY_HORIZON_SQL,
+     ["model_name", "horizon"]),
     ("to_local_time", forecasts.to_local_time, FQ.TO_LOCAL_TIME_SQL, ["forecast_id"]),
     ("prepare_weather_features", weather.prepare_weather_features, WQ.PREPARE_WEATHER_FEATURES_SQL, SD),
     ("replay_weather_features", weather.replay_weather_features, WQ.REPLAY_WEATHER_FEATURES_SQL, SD),
