@@ -44,6 +44,21 @@ def merge_checkpoints_job(spark: SparkSession, source: str, output: str, a_role:
     merged.write.mode("errorifexists").parquet(output)
 
 
+def merge_checkpoint_pair(spark: SparkSession, source: str, a_name: str, b_name: str, output: str,
+                          alpha: float = 0.5, without_first_stage: bool = True) -> None:
+    """Blend checkpoint ``b_name`` into checkpoint ``a_name`` (both in ``source``) and write it.
+
+    Refuses to overwrite an existing output; fails on unequal lengths of a blended key.
+    """
+    chunks = CK.chunk_vectors(spark.read.parquet(source))
+    a = chunks.where(F.col("ckpt_name") == a_name).withColumn("family", F.lit(a_name))
+    b = chunks.where(F.col("ckpt_name") == b_name).withColumn("family", F.lit(a_name))
+    exclude = "first_stage_model" if without_first_stage else None
+    merged = blend_tables(a.select(*KEYS, "chunk", "shape", "v"), b.select(*KEYS, "chunk", "shape", "v"),
+                          KEYS, "chunk", alpha, "model", exclude)
+    merged.write.mode("errorifexists").parquet(output)
+
+
 def merge_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seriesworks.sources.tables import table_path
 
