@@ -157,6 +157,13 @@ def rolling_high_low(df: DataFrame, spec: Series = BARS, n: int = 14) -> DataFra
 
 # ---------------------------------------------------------------------------
 # Recurrence kernels: one series as float arrays (NaN = NULL) -> float arrays
+#
+# Each recurrence has a warm-up (seeds) followed by a steady part in which its
+# state is updated by an affine map of the previous state.  ``*_steady``
+# continues a series from a given state (a list of floats) and carry (exact
+# values of the previous row, such as its close), and returns the outputs and
+# the state after the last row.  ``*_full`` runs a whole series: the warm-up,
+# then the same steady loop, so both paths do identical arithmetic.
 # ---------------------------------------------------------------------------
 
 def _mean(values) -> float:
@@ -171,23 +178,54 @@ def _present(x) -> tuple[list[int], list[float]]:
     return idx, [float(x[i]) for i in idx]
 
 
-def ema_kernel(x, n: int = 14):
+def _nans(size: int, k: int = 1) -> list[np.ndarray]:
+    return [np.full(size, NAN) for _ in range(k)]
+
+
+def ema_steady(x, state, carry, n: int = 14):
+    a = 2.0 / (n + 1)
+    (out,) = _nans(len(x))
+    e = state[0]
+    for i, v in enumerate(x.tolist()):
+        if v != v:
+            continue
+        e = e + a * (v - e)
+        out[i] = e
+    return (out,), [e]
+
+
+def ema_full(x, n: int = 14):
     """EMA with ``a = 2/(n+1)`` seeded with the first present value.
 
     A missing value gives NULL for its row and leaves the state unchanged.
     """
-    a = 2.0 / (n + 1)
-    out = np.full(len(x), NAN)
-    e = None
+    (out,) = _nans(len(x))
+    idx, _ = _present(x)
+    if not idx:
+        return (out,), None
+    f = idx[0]
+    out[f] = float(x[f])
+    (rest,), state = ema_steady(x[f + 1:], [float(x[f])], [], n)
+    out[f + 1:] = rest
+    return (out,), state
+
+
+def macd_steady(x, state, carry, fast: int = 12, slow: int = 26, signal: int = 9):
+    af, aslow, asig = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
+    line, sig_out, hist = _nans(len(x), 3)
+    e_fast, e_slow, s = state
     for i, v in enumerate(x.tolist()):
         if v != v:
             continue
-        e = v if e is None else e + a * (v - e)
-        out[i] = e
-    return (out,)
+        e_fast = e_fast + af * (v - e_fast)
+        e_slow = e_slow + aslow * (v - e_slow)
+        m = e_fast - e_slow
+        s = s + asig * (m - s)
+        line[i], sig_out[i], hist[i] = m, s, m - s
+    return (line, sig_out, hist), [e_fast, e_slow, s]
 
 
-def macd_kernel(x, fast: int = 12, slow: int = 26, signal: int = 9):
+def macd_full(x, fast: int = 12, slow: int = 26, signal: int = 9):
     """MACD line, signal and histogram with mean seeds.
 
     The slow EMA is seeded at position ``slow-1`` with the mean of the first
@@ -195,54 +233,85 @@ def macd_kernel(x, fast: int = 12, slow: int = 26, signal: int = 9):
     ``fast`` values ending there; the signal EMA is seeded ``signal-1`` rows
     later with the mean of the line.  Positions count present values.
     """
-    size = len(x)
-    line, sig_out, hist = np.full(size, NAN), np.full(size, NAN), np.full(size, NAN)
+    line, sig_out, hist = _nans(len(x), 3)
     idx, vals = _present(x)
-    count = len(vals)
     start = slow - 1 + signal - 1
-    if count <= start:
-        return line, sig_out, hist
-    af, aslow, asig = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
+    if len(vals) <= start:
+        return (line, sig_out, hist), None
+    af, aslow = 2.0 / (fast + 1), 2.0 / (slow + 1)
     e_slow = _mean(vals[0:slow])
     e_fast = _mean(vals[slow - fast:slow])
-    m = [NAN] * count
+    m = [NAN] * (start + 1)
     m[slow - 1] = e_fast - e_slow
-    for j in range(slow, count):
+    for j in range(slow, start + 1):
         v = vals[j]
         e_fast = e_fast + af * (v - e_fast)
         e_slow = e_slow + aslow * (v - e_slow)
         m[j] = e_fast - e_slow
     s = _mean(m[slow - 1:start + 1])
-    for j in range(start, count):
-        if j > start:
-            s = s + asig * (m[j] - s)
-        i = idx[j]
-        line[i], sig_out[i], hist[i] = m[j], s, m[j] - s
-    return line, sig_out, hist
+    i = idx[start]
+    line[i], sig_out[i], hist[i] = m[start], s, m[start] - s
+    rest, state = macd_steady(x[i + 1:], [e_fast, e_slow, s], [], fast, slow, signal)
+    for arr, part in zip((line, sig_out, hist), rest):
+        arr[i + 1:] = part
+    return (line, sig_out, hist), state
 
 
-def rsi_kernel(x, n: int = 14):
+def _rsi_value(g: float, lo: float) -> float:
+    return 0.0 if g + lo == 0 else 100.0 * g / (g + lo)
+
+
+def rsi_steady(x, state, carry, n: int = 14):
+    (out,) = _nans(len(x))
+    g, lo = state
+    prev = carry[0]
+    for i, v in enumerate(x.tolist()):
+        if v != v:
+            continue
+        d = v - prev
+        g = g + ((d if d > 0 else 0.0) - g) / n
+        lo = lo + ((-d if d < 0 else 0.0) - lo) / n
+        prev = v
+        out[i] = _rsi_value(g, lo)
+    return (out,), [g, lo]
+
+
+def rsi_full(x, n: int = 14):
     """Relative strength index with Wilder smoothing, seeded with mean gain and loss."""
-    out = np.full(len(x), NAN)
+    (out,) = _nans(len(x))
     idx, vals = _present(x)
     if len(vals) <= n:
-        return (out,)
-    gains, losses = [0.0], [0.0]
-    for j in range(1, len(vals)):
+        return (out,), None
+    gains, losses = [], []
+    for j in range(1, n + 1):
         d = vals[j] - vals[j - 1]
         gains.append(d if d > 0 else 0.0)
         losses.append(-d if d < 0 else 0.0)
-    g = _mean(gains[1:n + 1])
-    lo = _mean(losses[1:n + 1])
-    for j in range(n, len(vals)):
-        if j > n:
-            g = g + (gains[j] - g) / n
-            lo = lo + (losses[j] - lo) / n
-        out[idx[j]] = 0.0 if g + lo == 0 else 100.0 * g / (g + lo)
-    return (out,)
+    g, lo = _mean(gains), _mean(losses)
+    i = idx[n]
+    out[i] = _rsi_value(g, lo)
+    (rest,), state = rsi_steady(x[i + 1:], [g, lo], [vals[n]], n)
+    out[i + 1:] = rest
+    return (out,), state
 
 
-def force_kernel(close, volume, n: int = 13):
+def force_steady(close, volume, state, carry, n: int = 13):
+    a = 2.0 / (n + 1)
+    c, v = close.tolist(), volume.tolist()
+    (out,) = _nans(len(c))
+    e = state[0]
+    prev = carry[0]
+    for i in range(len(c)):
+        p = (c[i] - prev) * v[i]
+        prev = c[i]
+        if p != p:
+            continue
+        e = e + a * (p - e)
+        out[i] = e
+    return (out,), [e]
+
+
+def force_full(close, volume, n: int = 13):
     """EMA of (C[i] - C[i-1]) * V[i], starting at the first present product.
 
     A missing product leaves the EMA unchanged and gives NULL; values show once
@@ -250,7 +319,7 @@ def force_kernel(close, volume, n: int = 13):
     """
     a = 2.0 / (n + 1)
     c, v = close.tolist(), volume.tolist()
-    out = np.full(len(c), NAN)
+    (out,) = _nans(len(c))
     e, seen = None, 0
     for i in range(1, len(c)):
         p = (c[i] - c[i - 1]) * v[i]
@@ -260,18 +329,52 @@ def force_kernel(close, volume, n: int = 13):
         seen += 1
         if seen >= n:
             out[i] = e
-    return (out,)
+            (rest,), state = force_steady(close[i + 1:], volume[i + 1:], [e], [c[i]], n)
+            out[i + 1:] = rest
+            return (out,), state
+    return (out,), None
+
+
+def _true_range(h: float, lo: float, prev: float) -> float:
+    return max(h - lo, abs(h - prev), abs(lo - prev))
+
+
+def _atr_steady(high, low, close, state, carry, n: int, wilder: bool):
+    """EMA (``atr += a*(TR - atr)``) or Wilder (``atr += (TR - atr)/n``) steps of true range."""
+    a = 2.0 / (n + 1)
+    h, lo, c = high.tolist(), low.tolist(), close.tolist()
+    (out,) = _nans(len(c))
+    atr = state[0]
+    prev = carry[0]
+    for i in range(len(c)):
+        tr = _true_range(h[i], lo[i], prev)
+        prev = c[i]
+        atr = atr + (tr - atr) / n if wilder else atr + a * (tr - atr)
+        out[i] = atr
+    return (out,), [atr]
+
+
+def atr_ema_steady(high, low, close, state, carry, n: int = 14, fill: float | None = None):
+    return _atr_steady(high, low, close, state, carry, n, wilder=False)
+
+
+def atr_wilder_steady(high, low, close, state, carry, n: int = 14, zero_warmup: bool = False):
+    return _atr_steady(high, low, close, state, carry, n, wilder=True)
 
 
 def _true_ranges(high, low, close) -> list[float]:
     h, lo, c = high.tolist(), low.tolist(), close.tolist()
-    tr = [NAN]
-    for i in range(1, len(h)):
-        tr.append(max(h[i] - lo[i], abs(h[i] - c[i - 1]), abs(lo[i] - c[i - 1])))
-    return tr
+    return [NAN] + [_true_range(h[i], lo[i], c[i - 1]) for i in range(1, len(h))]
 
 
-def atr_ema_kernel(high, low, close, n: int = 14, fill: float | None = None):
+def _continue(out, high, low, close, i, atr, steady, **params):
+    """Fill rows after ``i`` with the steady loop, starting from ``atr`` at row ``i``."""
+    (rest,), state = steady(high[i + 1:], low[i + 1:], close[i + 1:], [atr], [float(close[i])], **params)
+    out[i + 1:] = rest
+    return (out,), state
+
+
+def atr_ema_full(high, low, close, n: int = 14, fill: float | None = None):
     """Average true range as an EMA (``a = 2/(n+1)``) of true range.
 
     Without ``fill`` the value is NULL before position ``n``, seeded with
@@ -281,69 +384,102 @@ def atr_ema_kernel(high, low, close, n: int = 14, fill: float | None = None):
     if n < 2:
         raise ValueError("average true range needs n >= 2")
     a = 2.0 / (n + 1)
-    tr = _true_ranges(high, low, close)
-    out = np.full(len(tr), NAN)
+    size = len(close)
+    (out,) = _nans(size)
     if fill is None:
-        e = None
-        for i in range(n, len(tr)):
-            e = tr[i] if e is None else e + a * (tr[i] - e)
-            out[i] = e
-        return (out,)
+        if size <= n:
+            return (out,), None
+        e = _true_ranges(high[n - 1:n + 1], low[n - 1:n + 1], close[n - 1:n + 1])[1]
+        out[n] = e
+        return _continue(out, high, low, close, n, e, atr_ema_steady, n=n)
+    tr = _true_ranges(high[:n], low[:n], close[:n])
     e = None
-    for i in range(len(tr)):
-        if i <= n - 2:
-            xi = fill
-        elif i == n - 1:
-            xi = ((n - 1) * fill + tr[i]) / n
-        else:
-            xi = tr[i]
+    for i in range(min(size, n)):
+        xi = fill if i <= n - 2 else ((n - 1) * fill + tr[i]) / n
         e = xi if e is None else e + a * (xi - e)
         out[i] = e
-    return (out,)
+    if size < n:
+        return (out,), None
+    return _continue(out, high, low, close, n - 1, e, atr_ema_steady, n=n)
 
 
-def atr_wilder_kernel(high, low, close, n: int = 14, zero_warmup: bool = False):
+def atr_wilder_full(high, low, close, n: int = 14, zero_warmup: bool = False):
     """Wilder average true range, ``atr += (TR - atr) / n``.
 
     With ``zero_warmup`` the first TR is ``H - L``, rows before ``n-1`` hold 0
     and the seed at ``n-1`` is the mean of TR[0..n-1].  Otherwise rows before
     ``n`` are NULL and the seed at ``n`` is the mean of TR[1..n].
     """
-    tr = _true_ranges(high, low, close)
-    size = len(tr)
+    size = len(close)
     if zero_warmup:
-        if size:
-            tr[0] = float(high[0]) - float(low[0])
         out = np.zeros(size)
         if size < n:
-            return (out,)
+            return (out,), None
+        tr = _true_ranges(high[:n], low[:n], close[:n])
+        tr[0] = float(high[0]) - float(low[0])
         atr = _mean(tr[0:n])
         out[n - 1] = atr
-        for i in range(n, size):
-            atr = atr + (tr[i] - atr) / n
-            out[i] = atr
-        return (out,)
-    out = np.full(size, NAN)
+        return _continue(out, high, low, close, n - 1, atr, atr_wilder_steady, n=n)
+    (out,) = _nans(size)
     if size <= n:
-        return (out,)
-    atr = _mean(tr[1:n + 1])
+        return (out,), None
+    atr = _mean(_true_ranges(high[:n + 1], low[:n + 1], close[:n + 1])[1:n + 1])
     out[n] = atr
-    for i in range(n + 1, size):
-        atr = atr + (tr[i] - atr) / n
-        out[i] = atr
-    return (out,)
+    return _continue(out, high, low, close, n, atr, atr_wilder_steady, n=n)
+
+
+@dataclass(frozen=True)
+class Kernel:
+    """A recurrence: whole-series run, steady continuation, state size and carried inputs.
+
+    ``carry`` lists, per carried value, the input index and whether it is the
+    input's last value (``"last"``) or its last present value (``"present"``)
+    in the preceding rows.
+    """
+
+    full: object
+    steady: object
+    state_size: int
+    carry: tuple = ()
+
+    def __call__(self, *arrays, **params):
+        return self.full(*arrays, **params)[0]
 
 
 KERNELS = {
-    "ema": ema_kernel,
-    "macd": macd_kernel,
-    "rsi": rsi_kernel,
-    "force": force_kernel,
-    "atr_ema": atr_ema_kernel,
-    "atr_wilder": atr_wilder_kernel,
+    "ema": Kernel(ema_full, ema_steady, 1),
+    "macd": Kernel(macd_full, macd_steady, 3),
+    "rsi": Kernel(rsi_full, rsi_steady, 2, ((0, "present"),)),
+    "force": Kernel(force_full, force_steady, 1, ((0, "last"),)),
+    "atr_ema": Kernel(atr_ema_full, atr_ema_steady, 1, ((2, "last"),)),
+    "atr_wilder": Kernel(atr_wilder_full, atr_wilder_steady, 1, ((2, "last"),)),
 }
 
 
+def ema_kernel(x, n: int = 14):
+    return KERNELS["ema"](x, n=n)
+
+
+def macd_kernel(x, fast: int = 12, slow: int = 26, signal: int = 9):
+    return KERNELS["macd"](x, fast=fast, slow=slow, signal=signal)
+
+
+def rsi_kernel(x, n: int = 14):
+    return KERNELS["rsi"](x, n=n)
+
+
+def force_kernel(close, volume, n: int = 13):
+    return KERNELS["force"](close, volume, n=n)
+
+
+def atr_ema_kernel(high, low, close, n: int = 14, fill: float | None = None):
+    return KERNELS["atr_ema"](high, low, close, n=n, fill=fill)
+
+
+def atr_wilder_kernel(high, low, close, n: int = 14, zero_warmup: bool = False):
+    return KERNELS["atr_wilder"](high, low, close, n=n, zero_warmup=zero_warmup)
+
+
 @dataclass(frozen=True)
 class Recurrence:
     """One recursive indicator: kernel name, input columns, output columns, parameters."""
@@ -354,12 +490,19 @@ class Recurrence:
     params: dict = field(default_factory=dict)
 
 
-def scan(df: DataFrame, recurrences: list[Recurrence], spec: Series = BARS) -> DataFrame:
+def scan(df: DataFrame, recurrences: list[Recurrence], spec: Series = BARS,
+         max_rows: int | None = None) -> DataFrame:
     """Add every recurrence's outputs in one ordered pass per series.
 
     All input columns pass through unchanged.  Placed after window operators on
-    the same keys, the pass reuses their shuffle and sort.
+    the same keys, the pass reuses their shuffle and sort.  A whole series is
+    one task here; with ``max_rows`` set, series are cut into segments of at
+    most that many rows (see :mod:`seriesworks.operators.segmented`).
     """
+    if max_rows:
+        from seriesworks.operators.segmented import segmented_scan
+
+        return segmented_scan(df, recurrences, spec, max_rows)
     outputs = [T.StructField(o, T.DoubleType(), True) for r in recurrences for o in r.outputs]
     schema = T.StructType(list(df.schema.fields) + outputs)
     order_by = spec.order_by
@@ -397,7 +540,7 @@ INDICATOR_COLUMNS = [
 ]
 
 
-def indicator_table(bars: DataFrame, spec: Series = BARS) -> DataFrame:
+def indicator_table(bars: DataFrame, spec: Series = BARS, max_rows: int | None = None) -> DataFrame:
     """Every bar with Bollinger, MACD, RSI, vortex, awesome, force and choppiness columns.
 
     All frames share one window partitioning; the recurrences follow in one
@@ -405,5 +548,5 @@ def indicator_table(bars: DataFrame, spec: Series = BARS) -> DataFrame:
     """
     base = stage_terms(bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume"), spec)
     framed = choppiness(awesome_oscillator(vortex(bollinger_bands(base, spec), spec), spec), spec)
-    scanned = scan(framed.drop(*STAGED), [MACD, RSI, FORCE], spec)
+    scanned = scan(framed.drop(*STAGED), [MACD, RSI, FORCE], spec, max_rows)
     return scanned.select(*INDICATOR_COLUMNS)

@@ -72,14 +72,15 @@ def select_history(spark: SparkSession, tables_dir: str, exchange: str = "ALPHA"
 # ---------------------------------------------------------------------------
 
 def write_indicator_table(spark: SparkSession, raw_path: str, out_path: str,
-                          symbols: list[str] | None = None) -> None:
+                          symbols: list[str] | None = None, max_rows_per_task: int | None = None) -> None:
     """Compute indicators from raw bar files and write UTF-8 CSV, one folder per symbol.
 
     Rows are in trade_date order within each symbol's file.  Only the symbols
-    present in this run are replaced.
+    present in this run are replaced.  ``max_rows_per_task`` cuts very long
+    series into segments for the recurrences (see ``operators.segmented``).
     """
     bars = src.clean_bars(src.read_raw_bars(spark, raw_path, symbols))
-    table = ind.indicator_table(bars)
+    table = ind.indicator_table(bars, max_rows=max_rows_per_task)
     src.write_by_symbol(table, out_path, fmt="csv", header=True, encoding="UTF-8")
 
 
