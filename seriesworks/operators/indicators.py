@@ -540,13 +540,30 @@ INDICATOR_COLUMNS = [
 ]
 
 
+def _indicator_frames(df: DataFrame, spec: Series) -> DataFrame:
+    base = stage_terms(df, spec)
+    framed = choppiness(awesome_oscillator(vortex(bollinger_bands(base, spec), spec), spec), spec)
+    return framed.drop(*STAGED)
+
+
+# Rows an indicator-table frame reaches back: 33 for the 34-row awesome mean.
+INDICATOR_LOOKBACK = 34
+
+
 def indicator_table(bars: DataFrame, spec: Series = BARS, max_rows: int | None = None) -> DataFrame:
     """Every bar with Bollinger, MACD, RSI, vortex, awesome, force and choppiness columns.
 
     All frames share one window partitioning; the recurrences follow in one
     ordered pass on the same partitioning, so the bars are shuffled once.
+    With ``max_rows``, frames and recurrences both run per segment of at most
+    that many rows, so no task holds a whole long series.
     """
-    base = stage_terms(bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume"), spec)
-    framed = choppiness(awesome_oscillator(vortex(bollinger_bands(base, spec), spec), spec), spec)
-    scanned = scan(framed.drop(*STAGED), [MACD, RSI, FORCE], spec, max_rows)
+    base = bars.select("symbol", "trade_date", "open", "high", "low", "close", "volume")
+    if max_rows:
+        from seriesworks.operators.segmented import segmented_frames
+
+        framed = segmented_frames(base, spec, max_rows, INDICATOR_LOOKBACK, _indicator_frames)
+    else:
+        framed = _indicator_frames(base, spec)
+    scanned = scan(framed, [MACD, RSI, FORCE], spec, max_rows)
     return scanned.select(*INDICATOR_COLUMNS)

@@ -185,3 +185,25 @@ def segmented_scan(df: DataFrame, recurrences: list[Recurrence], spec: Series, m
 
     return staged.groupBy(*keys, "_seg").cogroup(entering.groupBy(*keys, "_seg")).applyInPandas(
         replay, schema=result_schema)
+
+
+def segmented_frames(df: DataFrame, spec: Series, max_rows: int, lookback: int, build) -> DataFrame:
+    """Apply frame operators to long series one segment at a time, exactly.
+
+    ``build(df, spec)`` adds window columns using ``spec.window()`` and
+    ``spec.frame(n)``; it receives a spec whose keys include the segment.  Each
+    segment also gets a copy of the previous segment's last ``lookback`` rows,
+    so every frame reaching back at most ``lookback`` rows (lags included) sees
+    the same rows as over the whole series; the copies are dropped afterwards.
+    """
+    if lookback >= max_rows:
+        raise ValueError("lookback must be smaller than max_rows")
+    positioned = series_positions(df, spec).withColumn(
+        "_seg", F.floor(F.col("_pos") / F.lit(max_rows)).cast("long"))
+    own = positioned.withColumn("_copy", F.lit(False))
+    tail = positioned.where(F.pmod(F.col("_pos"), F.lit(max_rows)) >= F.lit(max_rows - lookback))
+    copies = tail.withColumn("_seg", F.col("_seg") + 1).withColumn("_copy", F.lit(True))
+    extended = own.unionByName(copies)
+    seg_spec = Series(tuple(spec.keys) + ("_seg",), spec.order_by)
+    built = build(extended, seg_spec)
+    return built.where(~F.col("_copy")).drop("_pos", "_seg", "_copy")

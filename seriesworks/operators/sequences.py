@@ -15,21 +15,34 @@ from pyspark.sql import functions as F
 from seriesworks.operators.series import Series
 
 
-def with_steps(df: DataFrame, spec: Series, width: int, step: Column, name: str = "_steps") -> DataFrame:
-    """Keep rows that end a full window of ``width`` rows; add the steps as an array."""
-    steps = F.collect_list(step).over(spec.frame(width))
-    return df.withColumn(name, steps).where(F.size(F.col(name)) == F.lit(width))
+def with_steps(df: DataFrame, spec: Series, width: int, step: Column, name: str = "_steps",
+               max_rows: int | None = None) -> DataFrame:
+    """Keep rows that end a full window of ``width`` rows; add the steps as an array.
+
+    With ``max_rows``, long series are windowed one segment at a time, each
+    segment carrying the previous segment's last ``width - 1`` rows.
+    """
+    def build(d: DataFrame, s: Series) -> DataFrame:
+        return d.withColumn(name, F.collect_list(step).over(s.frame(width)))
+
+    if max_rows:
+        from seriesworks.operators.segmented import segmented_frames
+
+        built = segmented_frames(df, spec, max_rows, width - 1, build)
+    else:
+        built = build(df, spec)
+    return built.where(F.size(F.col(name)) == F.lit(width))
 
 
 def sliding_windows(df: DataFrame, spec: Series, value: str, width: int,
-                    out_col: str = "values") -> DataFrame:
+                    out_col: str = "values", max_rows: int | None = None) -> DataFrame:
     """All ``N - w + 1`` windows of ``width`` consecutive values per series, stride 1.
 
     Returns the keys, ``start_{order}`` and ``end_{order}`` and the values in order.
     """
     order = spec.order_by
     step = F.struct(F.col(order).alias("k"), F.col(value).alias("v"))
-    rows = with_steps(df, spec, width, step)
+    rows = with_steps(df, spec, width, step, max_rows=max_rows)
     return rows.select(
         *spec.keys,
         F.col("_steps")[0]["k"].alias(f"start_{order}"),
@@ -51,6 +64,7 @@ def supervised_windows(
     in_len: int,
     out_len: int = 1,
     supplements: list[str] | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Windows of ``in_len + out_len`` steps: inputs ``x``, targets ``y``.
 
@@ -64,7 +78,7 @@ def supervised_windows(
     if supplements:
         parts["s"] = F.struct(*[F.col(c) for c in supplements])
     step = F.struct(*[v.alias(k) for k, v in parts.items()])
-    rows = with_steps(df, spec, width, step)
+    rows = with_steps(df, spec, width, step, max_rows=max_rows)
     out = [
         F.col("_steps")[0]["k"].alias(f"start_{spec.order_by}"),
         F.col(spec.order_by).alias(f"end_{spec.order_by}"),
@@ -90,6 +104,7 @@ def masked_windows(
     supplements: list[str] | None = None,
     supplement_count: int = 1,
     where_last: str | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Windows of ``width`` steps with the tail replaced, then masked.
 
@@ -118,7 +133,7 @@ def masked_windows(
         parts.append(feature_array(replace_with).alias("r"))
     if supplements:
         parts.append(F.struct(*[F.col(c) for c in supplements]).alias("s"))
-    rows = with_steps(df, spec, width, F.struct(*parts))
+    rows = with_steps(df, spec, width, F.struct(*parts), max_rows=max_rows)
     if where_last:
         rows = rows.where(F.col(where_last))
 

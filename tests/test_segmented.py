@@ -71,9 +71,20 @@ def test_indicator_table_segmented(spark):
     b = {(r.symbol, r.trade_date): r for r in ind.indicator_table(bars, max_rows=150).collect()}
     assert a.keys() == b.keys()
     for k in a:
-        for c in ("macd", "macd_signal", "rsi", "force", "bb_2_mid", "choppiness"):
+        for c in ("bb_2_upper", "bb_2_mid", "bb_2_lower", "vortex_pos", "vortex_neg", "awesome", "choppiness"):
+            assert b[k][c] == a[k][c], (k, c)
+        for c in ("macd", "macd_signal", "rsi", "force"):
             if a[k][c] is None:
                 assert b[k][c] is None
             else:
                 assert b[k][c] == pytest.approx(a[k][c], rel=1e-9, abs=1e-9)
     assert F is not None
+
+
+def test_segmented_windows_equal_whole_series(spark):
+    from seriesworks.operators.sequences import sliding_windows
+
+    bars = _long_bars(spark)
+    whole = sorted(tuple(r) for r in sliding_windows(bars, BARS, "close", 20).collect())
+    parts = sorted(tuple(r) for r in sliding_windows(bars, BARS, "close", 20, max_rows=100).collect())
+    assert whole == parts
