@@ -2,7 +2,7 @@
 
 The vocabulary is the sorted distinct values of a column (NULL last); category
 ``j`` of ``k`` gets id ``j`` and a vector with its single 1 at position
-``k-1-j``, the layout of the original encoder.  Applying it is a broadcast
+``k-1-j`` (a reversed positional layout).  Applying it is a broadcast
 left join on null-safe equality, after the vocabulary's size is checked.
 """
 
@@ -84,8 +84,8 @@ def onehot_columns(df: DataFrame, col: str, categories: list[tuple[str, int]], p
     """One integer column ``{prefix}_{j}`` per category id ``j``.
 
     Column ``j`` is 1 for the category whose id is ``j``; with ``positional``
-    it is 1 for the category whose id is ``k-1-j``, the reversed layout of the
-    original encoder.  NULL and unknown values give all zeros.
+    it is 1 for the category whose id is ``k-1-j``, the reversed positional
+    layout of the vocabulary vectors.  NULL and unknown values give all zeros.
     """
     prefix = prefix or col
     k = len(categories)
