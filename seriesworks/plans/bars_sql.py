@@ -267,3 +267,108 @@ WITH x AS ({RSI_SQL})
 SELECT symbol, trade_date, rsi, CASE WHEN rsi > 70 THEN 'overbought' ELSE 'oversold' END AS zone
 FROM x WHERE rsi > 70 OR rsi < 30
 """
+
+MACD_SQL = f"""{_POSITIONED},
+seed AS (
+  SELECT symbol, avg(close) FILTER (WHERE i <= 25) AS es, avg(close) FILTER (WHERE i BETWEEN 14 AND 25) AS ef
+  FROM t GROUP BY symbol HAVING count(*) >= 34
+),
+r AS MATERIALIZED (
+  WITH RECURSIVE e(symbol, i, ef, es) AS (
+    SELECT symbol, 25, ef, es FROM seed
+    UNION ALL
+    SELECT t.symbol, t.i, e.ef + (CAST(2 AS DOUBLE) / 13) * (t.close - e.ef),
+           e.es + (CAST(2 AS DOUBLE) / 27) * (t.close - e.es)
+    FROM e JOIN t ON t.symbol = e.symbol AND t.i = e.i + 1
+  ) SELECT symbol, i, ef - es AS m FROM e
+),
+sig_seed AS (SELECT symbol, avg(m) AS s FROM r WHERE i BETWEEN 25 AND 33 GROUP BY symbol HAVING count(*) = 9),
+sg AS MATERIALIZED (
+  WITH RECURSIVE q(symbol, i, s) AS (
+    SELECT symbol, 33, s FROM sig_seed
+    UNION ALL
+    SELECT r.symbol, r.i, q.s + (CAST(2 AS DOUBLE) / 10) * (r.m - q.s)
+    FROM q JOIN r ON r.symbol = q.symbol AND r.i = q.i + 1
+  ) SELECT * FROM q
+)
+SELECT t.symbol, t.trade_date, t.close,
+  CASE WHEN sg.s IS NOT NULL THEN r.m END AS macd, sg.s AS macd_signal,
+  CASE WHEN sg.s IS NOT NULL THEN r.m - sg.s END AS macd_hist
+FROM t LEFT JOIN sg ON sg.symbol = t.symbol AND sg.i = t.i LEFT JOIN r ON r.symbol = t.symbol AND r.i = t.i
+"""
+
+MACD_CROSSOVERS_SQL = f"""
+WITH x AS ({MACD_SQL}),
+y AS (SELECT *, lag(macd_hist) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM x)
+SELECT symbol, trade_date, macd, macd_signal,
+  CASE WHEN prev <= 0 AND macd_hist > 0 THEN 'up' ELSE 'down' END AS direction
+FROM y WHERE (prev <= 0 AND macd_hist > 0) OR (prev >= 0 AND macd_hist < 0)
+"""
+
+FORCE_INDEX_SQL = f"""{_POSITIONED},
+f AS (SELECT *, CASE WHEN i >= 1 THEN (close - pc) * volume END AS p FROM t),
+r AS MATERIALIZED (
+  WITH RECURSIVE e(symbol, i, v, k) AS (
+    SELECT symbol, 0, CAST(NULL AS DOUBLE), 0 FROM f WHERE i = 0
+    UNION ALL
+    SELECT f.symbol, f.i,
+      CASE WHEN f.p IS NULL THEN e.v WHEN e.v IS NULL THEN f.p
+           ELSE e.v + (CAST(2 AS DOUBLE) / 14) * (f.p - e.v) END,
+      e.k + CASE WHEN f.p IS NULL THEN 0 ELSE 1 END
+    FROM e JOIN f ON f.symbol = e.symbol AND f.i = e.i + 1
+  ) SELECT * FROM e
+)
+SELECT f.symbol, f.trade_date, CASE WHEN f.p IS NOT NULL AND r.k >= 13 THEN r.v END AS force
+FROM f JOIN r ON r.symbol = f.symbol AND r.i = f.i
+"""
+
+ATR_EMA_FILLED_SQL = f"""{_POSITIONED},
+x AS (
+  SELECT *, CASE WHEN i <= 12 THEN CAST(0 AS DOUBLE) WHEN i = 13 THEN (13 * CAST(0 AS DOUBLE) + tr) / 14
+                 ELSE tr END AS xv
+  FROM t
+),
+r AS MATERIALIZED (
+  WITH RECURSIVE e(symbol, i, v) AS (
+    SELECT symbol, 0, xv FROM x WHERE i = 0
+    UNION ALL
+    SELECT x.symbol, x.i, e.v + (CAST(2 AS DOUBLE) / 15) * (x.xv - e.v)
+    FROM e JOIN x ON x.symbol = e.symbol AND x.i = e.i + 1
+  ) SELECT * FROM e
+)
+SELECT x.symbol, x.trade_date, r.v AS atr_ema_filled FROM x JOIN r ON r.symbol = x.symbol AND r.i = x.i
+"""
+
+ATR_WILDER_ZERO_SQL = f"""{_POSITIONED},
+z AS (SELECT *, CASE WHEN i = 0 THEN high - low ELSE tr END AS tz FROM t),
+seed AS (SELECT symbol, avg(tz) AS v FROM z WHERE i <= 13 GROUP BY symbol HAVING count(*) = 14),
+r AS MATERIALIZED (
+  WITH RECURSIVE a(symbol, i, v) AS (
+    SELECT symbol, 13, v FROM seed
+    UNION ALL
+    SELECT z.symbol, z.i, a.v + (z.tz - a.v) / 14
+    FROM a JOIN z ON z.symbol = a.symbol AND z.i = a.i + 1
+  ) SELECT * FROM a
+)
+SELECT z.symbol, z.trade_date, CASE WHEN z.i < 13 THEN CAST(0 AS DOUBLE) ELSE r.v END AS atr_wilder_zero
+FROM z LEFT JOIN r ON r.symbol = z.symbol AND r.i = z.i
+"""
+
+ATR_VARIANTS_SQL = f"""
+WITH a AS ({TRUE_RANGE_SQL}), b AS ({ATR_EMA_SQL}), c AS ({ATR_WILDER_ZERO_SQL}), d AS ({ATR_WILDER_SQL})
+SELECT a.symbol, a.trade_date, a.true_range, b.atr_ema, c.atr_wilder_zero, d.atr_wilder
+FROM a JOIN b USING (symbol, trade_date) JOIN c USING (symbol, trade_date) JOIN d USING (symbol, trade_date)
+"""
+
+INDICATOR_TABLE_SQL = f"""
+WITH base AS ({CLEAN_BARS_SQL}), bb AS ({BOLLINGER_BANDS_SQL}), mc AS ({MACD_SQL}), rs AS ({RSI_SQL}),
+vx AS ({VORTEX_SQL}), aw AS ({AWESOME_OSCILLATOR_SQL}), fi AS ({FORCE_INDEX_SQL}), ch AS ({CHOPPINESS_SQL})
+SELECT base.symbol, base.trade_date, base.open, base.high, base.low, base.close, base.volume,
+  bb.bb_2_upper, bb.bb_2_mid, bb.bb_2_lower, mc.macd, mc.macd_signal, mc.macd_hist, rs.rsi,
+  vx.vortex_pos, vx.vortex_neg, aw.awesome, fi.force, ch.choppiness
+FROM base JOIN bb USING (symbol, trade_date) JOIN mc USING (symbol, trade_date) JOIN rs USING (symbol, trade_date)
+  JOIN vx USING (symbol, trade_date) JOIN aw USING (symbol, trade_date) JOIN fi USING (symbol, trade_date)
+  JOIN ch USING (symbol, trade_date)
+"""
+
+REFRESH_INDICATORS_SQL = INDICATOR_TABLE_SQL

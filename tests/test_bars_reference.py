@@ -30,6 +30,13 @@ CASES = [
     ("atr_ema", bars.atr_ema, Q.ATR_EMA_SQL, ["symbol", "trade_date"]),
     ("rsi", bars.rsi, Q.RSI_SQL, ["symbol", "trade_date"]),
     ("rsi_extremes", bars.rsi_extremes, Q.RSI_EXTREMES_SQL, ["symbol", "trade_date"]),
+    ("macd", bars.macd, Q.MACD_SQL, ["symbol", "trade_date"]),
+    ("macd_crossovers", bars.macd_crossovers, Q.MACD_CROSSOVERS_SQL, ["symbol", "trade_date"]),
+    ("force_index", bars.force_index, Q.FORCE_INDEX_SQL, ["symbol", "trade_date"]),
+    ("atr_ema_filled", bars.atr_ema_filled, Q.ATR_EMA_FILLED_SQL, ["symbol", "trade_date"]),
+    ("atr_wilder_zero", bars.atr_wilder_zero, Q.ATR_WILDER_ZERO_SQL, ["symbol", "trade_date"]),
+    ("atr_variants", bars.atr_variants, Q.ATR_VARIANTS_SQL, ["symbol", "trade_date"]),
+    ("indicator_table", bars.indicator_table, Q.INDICATOR_TABLE_SQL, ["symbol", "trade_date"]),
 ]
 
 
