@@ -112,3 +112,15 @@ SELECT w.station_id, w.start_date,
 FROM w JOIN f ON f.station_id = w.station_id AND f.obs_date = w.obs_date
 WHERE w.n >= 7
 """
+
+# Every forecast row (re-issues included) scaled and encoded with the state fitted on observations.
+STREAM_REPLAY_FEATURES_SQL = f"""
+WITH {_STATE.strip()},
+src AS (SELECT fcst_id, station_id, obs_date, {_NORM} AS weather, humidity, max_temp, min_temp FROM weather_fcst)
+SELECT s.fcst_id, s.station_id, s.obs_date,
+  CASE WHEN b.h_hi <> b.h_lo THEN (s.humidity - b.h_lo) / (b.h_hi - b.h_lo) END AS humidity_scaled,
+  CASE WHEN b.x_hi <> b.x_lo THEN (s.max_temp - b.x_lo) / (b.x_hi - b.x_lo) END AS max_temp_scaled,
+  CASE WHEN b.n_hi <> b.n_lo THEN (s.min_temp - b.n_lo) / (b.n_hi - b.n_lo) END AS min_temp_scaled,
+  coalesce(v.onehot, list_transform(range((SELECT count(*) FROM vocab)), lambda p: 0)::INT[]) AS weather_onehot
+FROM src s CROSS JOIN bounds b LEFT JOIN vec v ON s.weather IS NOT DISTINCT FROM v.cat_name
+"""
