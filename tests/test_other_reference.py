@@ -45,6 +45,8 @@ CASES = [
     ("shuffle_rows", images.shuffle_rows, IQ.SHUFFLE_ROWS_SQL, ["image_id"]),
     ("minibatches", images.minibatches, IQ.MINIBATCHES_SQL, ["image_id"]),
     ("minibatches_drop_last", images.minibatches_drop_last, IQ.MINIBATCHES_DROP_LAST_SQL, ["image_id"]),
+    ("score_classifier", images.score_classifier, IQ.SCORE_CLASSIFIER_SQL, ["model_name", "image_id"]),
+    ("test_saved_classifier", images.test_saved_classifier, IQ.TEST_SAVED_CLASSIFIER_SQL, ["model_name", "split"]),
     ("vector_slice", checkpoints.vector_slice, CQ.VECTOR_SLICE_SQL, ["ckpt_id", "tensor_name", "chunk"]),
     ("vector_set", checkpoints.vector_set, CQ.VECTOR_SET_SQL, ["ckpt_id", "tensor_name", "chunk"]),
     ("vector_concat", checkpoints.vector_concat, CQ.VECTOR_CONCAT_SQL, FTC),
