@@ -33,3 +33,13 @@ def from_epoch_seconds(seconds: Column) -> Column:
 def parse_day(text: Column) -> Column:
     """A ``%Y-%m-%d`` date."""
     return F.to_date(text, "yyyy-MM-dd")
+
+
+def convert_offset(ts: Column, from_hours: int, to_hours: int) -> Column:
+    """The same instant as wall-clock time at another fixed offset (UTC is 0, +09:00 is 9)."""
+    return shift_hours(ts, to_hours - from_hours)
+
+
+def relabel(ts: Column) -> Column:
+    """Keep the wall-clock time as it is and read it at another offset (no shift)."""
+    return ts

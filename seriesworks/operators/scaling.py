@@ -98,3 +98,21 @@ def minmax_scale_by_group(df: DataFrame, keys: list[str], col: str, result: str)
 
 def union_bounds(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def minmax_scale(df: DataFrame, col: str, result: str | None = None, lo: float | None = None,
+                 hi: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Scale one column; each bound is used as supplied or fitted when not given.
+
+    Returns the scaled table and the bounds table ``(column, min, max)`` that
+    was applied, so it can be saved and replayed with :func:`apply_minmax`.
+    """
+    result = result or f"{col}_scaled"
+    fitted = fit_minmax(df, [col])
+    bounds = fitted.select(
+        "column",
+        (F.lit(float(lo)) if lo is not None else F.col("min")).alias("min"),
+        (F.lit(float(hi)) if hi is not None else F.col("max")).alias("max"),
+    )
+    scaled = apply_minmax(df, bounds, [col], suffix="__scaled").withColumnRenamed(f"{col}__scaled", result)
+    return scaled, bounds

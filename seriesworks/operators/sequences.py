@@ -169,3 +169,14 @@ def masked_windows(
         tail = F.slice("_steps", width - supplement_count + 1, supplement_count)
         out.append(F.transform(tail, lambda s: s["s"]).alias("supplements"))
     return rows.select(*out)
+
+
+def assemble_features(df: DataFrame, features: list[str], target: str | None = None,
+                      out_col: str = "features") -> DataFrame:
+    """One ``array<double>`` of the features in the stated order, the target last.
+
+    Columns not named are left out of the array; the target is moved to the
+    end even when it is also listed among the features.
+    """
+    cols = [c for c in features if c != target] + ([target] if target else [])
+    return df.withColumn(out_col, feature_array(cols))

@@ -182,3 +182,23 @@ def test_local_time_does_not_depend_on_session_zone(spark):
             assert r.local == dt.datetime(2024, 1, 2, 5, 0) and r.e == 1704139200
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_supplied_and_fitted_bounds(spark):
+    df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 30.0)], "id long, x double")
+    out, bounds = S.minmax_scale(df, "x", lo=0.0)
+    assert [tuple(r) for r in bounds.collect()] == [("x", 0.0, 30.0)]
+    assert sorted(r.x_scaled for r in out.collect()) == [pytest.approx(1 / 3), pytest.approx(2 / 3), 1.0]
+
+
+def test_assemble_features_puts_target_last(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 3.0, "x")], "a double, t double, b double, note string")
+    row = Q.assemble_features(df, ["t", "a", "b"], target="t").first()
+    assert row.features == [1.0, 3.0, 2.0]
+
+
+def test_offsets_convert_both_ways(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 5, 0),)], "ts timestamp_ntz")
+    back = df.select(TM.convert_offset(F.col("ts"), 9, 0).alias("u"), TM.relabel(F.col("ts")).alias("r")).first()
+    assert back.u == dt.datetime(2024, 1, 1, 20, 0) and back.r == dt.datetime(2024, 1, 2, 5, 0)
+    assert df.select(TM.from_epoch_seconds(F.lit(1704139200)).alias("t")).first().t == dt.datetime(2024, 1, 1, 20, 0)
