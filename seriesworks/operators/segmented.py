@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from seriesworks.operators.indicators import KERNELS, Recurrence
 from seriesworks.operators.series import Series
-from seriesworks.session import shared_dir
+from seriesworks.session import cut_lineage, shared_dir
 
 MIN_SEGMENT_ROWS = 100
 
@@ -94,7 +94,7 @@ def segmented_scan(df: DataFrame, recurrences: list[Recurrence], spec: Series, m
             part = positioned[k].eqNullSafe(shifted[f"_k_{k}"])
             cond = part if cond is None else cond & part
         positioned = positioned.join(shifted, cond, "left").drop(*[f"_k_{k}" for k in keys + ["_seg"]])
-    staged = positioned.repartition(*keys, "_seg").checkpoint(eager=True)
+    staged = cut_lineage(positioned.repartition(*keys, "_seg"))
     carry_cols = {ri: [f"_c{ri}_{ci}" for ci in range(len(k.carry))] for ri, k in enumerate(kernels)}
 
     def arrays_of(pdf, r):

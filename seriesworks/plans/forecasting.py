@@ -25,7 +25,7 @@ from seriesworks.operators import batching as B
 from seriesworks.operators import forecaster as FM
 from seriesworks.plans import weather as W
 from seriesworks.plans.training import CHUNK
-from seriesworks.session import fresh_dir
+from seriesworks.session import cut_lineage, fresh_dir
 
 CONFIG = {
     "input_size": 3, "dec_seq_len": 2, "out_seq_len": 1, "dim_val": 10, "dim_attn": 5, "n_heads": 3,
@@ -51,7 +51,7 @@ def station_training_windows(spark: SparkSession, tables_dir: str, in_len: int =
 
 def _draws(spark, windows: DataFrame, steps: int, batch: int, seed: int | None):
     keyed = windows.withColumn("_key", F.concat_ws(":", "station_id", F.col("start_date").cast("string")))
-    ranked = B.seeded_rank(keyed, "_key", seed=0, epoch=0).drop("_key").checkpoint(eager=True)
+    ranked = cut_lineage(B.seeded_rank(keyed, "_key", seed=0, epoch=0).drop("_key"))
     n = ranked.count()
     if n == 0:
         raise ValueError("no complete training windows")
@@ -90,7 +90,7 @@ def fit_forecaster(spark: SparkSession, windows: DataFrame, cfg: dict = CONFIG,
                 rows.append(("weights", None, name, list(t.shape), c // CHUNK, flat[c:c + CHUNK]))
         return pd.DataFrame(rows, columns=["kind", "step", "name", "shape", "chunk", "values"])
 
-    result = drawn.groupBy("_model").applyInPandas(train, schema=schema).checkpoint(eager=True)
+    result = cut_lineage(drawn.groupBy("_model").applyInPandas(train, schema=schema))
     params = load_params(result.where(F.col("kind") == "weights").select("name", "shape", "chunk", "values"))
     losses = result.where(F.col("kind") == "loss").select("step", F.col("values")[0].alias("loss"))
     return params, losses
@@ -177,7 +177,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a forecaster, then add its one-step forecast to every complete station window."""
     model = fresh_dir(spark, "forecaster")
-    windows = station_training_windows(spark, tables_dir).checkpoint(eager=True)
+    windows = cut_lineage(station_training_windows(spark, tables_dir))
     forecaster_job(spark, tables_dir, model, "train", seed=0, windows=windows)
     scored = forecaster_job(spark, tables_dir, model, "predict", windows=windows)
     return scored.select("station_id", "start_date", "target_date", "forecast",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seriesworks.operators import indicators as ind
 from seriesworks.plans.bars import CLEAN_SCHEMA, read_indicator_csv
-from seriesworks.session import fresh_dir, shared_dir
+from seriesworks.session import cut_lineage, fresh_dir, shared_dir
 from seriesworks.sources import bars as src
 from seriesworks.sources.tables import table_path
 
@@ -58,7 +58,7 @@ def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: s
     else:
         changed = fresh.select("symbol").distinct()
     # Materialise the new rows of changed symbols before their folders are replaced.
-    rows = fresh.join(changed, "symbol", "left_semi").checkpoint(eager=True)
+    rows = cut_lineage(fresh.join(changed, "symbol", "left_semi"))
     n_changed = rows.select("symbol").distinct().count()
     if n_changed:
         src.write_by_symbol(rows, clean_path)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from seriesworks.functions import vectors as V
 from seriesworks.operators import batching as B
 from seriesworks.operators import classifier as C
-from seriesworks.session import fresh_dir
+from seriesworks.session import cut_lineage, fresh_dir
 from seriesworks.sources import images as I
 from seriesworks.sources.tables import read_table
 
@@ -92,7 +92,7 @@ def fit_classifier(
     ranked = B.rank_by_ranges(train.select("image_id", "features", "label"), "image_id")
     ranked = ranked.withColumn("batch", F.floor(F.col("pos") / batch_size).cast("long"))
     ranked = ranked.withColumn("shard", F.floor(F.col("batch") / batches_per_shard).cast("long"))
-    ranked = ranked.checkpoint(eager=True)
+    ranked = cut_lineage(ranked)
     n_params = sum(i * o + o for i, o in zip(widths[:-1], widths[1:]))
     layers = C.init_layers(widths, seed)
     logs: list[tuple] = []
@@ -103,7 +103,7 @@ def fit_classifier(
     for epoch in range(1, epochs + 1):
         train_shard = _shard_trainer(_flatten(layers), widths, lr, batch_size, log_every)
         result = ranked.groupBy("shard").applyInPandas(train_shard, schema=out_schema)
-        result = result.checkpoint(eager=True)
+        result = cut_lineage(result)
         avg = result.where(F.col("kind") == "weights").groupBy("idx").agg(
             F.aggregate(
                 F.collect_list(F.struct("n", "values")),

@@ -55,3 +55,13 @@ def join_small(
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on=on, how=how)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before a table is rewritten from itself and between training rounds,
+    so a lost executor recomputes from the checkpoint rather than from the start.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

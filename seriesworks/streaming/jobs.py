@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesworks.session import cut_lineage
 from seriesworks.functions import vectors as V
 from seriesworks.operators import classifier as C
 from seriesworks.operators import metrics as M
@@ -117,7 +118,7 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
                                                           if c not in ("symbol", "trade_date", "downloaded_at",
                                                                        "src_file")])).alias("w"))
         merged = best.select("symbol", "trade_date", *[F.col(f"w.{c}").alias(c) for c in src.BAR_COLUMNS[2:]])
-        merged = merged.checkpoint(eager=True)
+        merged = cut_lineage(merged)
         src.write_by_symbol(merged, clean_path)
         bad = src.quarantined_bars(batch).withColumn("batch_id", F.lit(batch_id))
         q_path = os.path.join(quarantine_path, f"batch_id={batch_id}")
