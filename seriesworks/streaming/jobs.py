@@ -30,10 +30,30 @@ from seriesworks.functions.text import normalize_category
 QUARANTINE_SCHEMA = "symbol string, src_file string, line_no int, trade_date date, reason string, batch_id long"
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; a stateful one fixes its number of state partitions here.
+
+    The number of state-store partitions is taken from the shuffle setting when
+    a query first starts and is kept in its checkpoint, so it is set only for
+    the start (the running query works on its own copy of the session) and
+    restored afterwards.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if spark is None or not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, old)
+
+
+def _state_partitions(spark: SparkSession, state_partitions: int | None) -> int:
+    return state_partitions or spark.sparkContext.defaultParallelism
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -71,7 +91,8 @@ def replay_features_stream(spark: SparkSession, source: str, bounds: DataFrame,
 # ---------------------------------------------------------------------------
 
 def forecast_accuracy_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                             rate: float = 0.1, available_now: bool = True) -> StreamingQuery:
+                             rate: float = 0.1, available_now: bool = True,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Tolerance accuracy per (model, target) and overall, kept current as forecasts arrive.
 
     Seen ``forecast_id`` values are kept in the streaming state, so a repeat,
@@ -91,7 +112,7 @@ def forecast_accuracy_stream(spark: SparkSession, source: str, output: str, chec
         result.write.mode("overwrite").parquet(output)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, spark, _state_partitions(spark, state_partitions))
 
 
 def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quarantine_path: str,
@@ -133,7 +154,8 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
 
 
 def score_images_stream(spark: SparkSession, source: str, models: dict, classes: DataFrame, output: str,
-                        quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                        quarantine: str, checkpoint: str, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Score each arriving image once per model; malformed images are quarantined once.
 
     Seen ``image_id`` values are kept in the streaming state, so repeats and
@@ -152,4 +174,4 @@ def score_images_stream(spark: SparkSession, source: str, models: dict, classes:
         bad.select("image_id", "reason").write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
 
     writer = rows.writeStream.foreachBatch(score)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, spark, _state_partitions(spark, state_partitions))
