@@ -81,7 +81,9 @@ def write_indicator_table(spark: SparkSession, raw_path: str, out_path: str,
     """
     bars = src.clean_bars(src.read_raw_bars(spark, raw_path, symbols))
     table = ind.indicator_table(bars, max_rows=max_rows_per_task)
-    src.write_by_symbol(table, out_path, fmt="csv", header=True, encoding="UTF-8")
+    # Unsegmented, the table comes out of the per-symbol scan already partitioned by symbol.
+    src.write_by_symbol(table, out_path, fmt="csv", clustered=not max_rows_per_task, header=True,
+                        encoding="UTF-8")
 
 
 def read_indicator_csv(spark: SparkSession, path: str) -> DataFrame:

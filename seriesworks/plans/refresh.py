@@ -62,7 +62,8 @@ def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: s
     n_changed = rows.select("symbol").distinct().count()
     if n_changed:
         src.write_by_symbol(rows, clean_path)
-        src.write_by_symbol(ind.indicator_table(rows), out_path, fmt="csv", header=True, encoding="UTF-8")
+        src.write_by_symbol(ind.indicator_table(rows), out_path, fmt="csv", clustered=True, header=True,
+                            encoding="UTF-8")
     new_files.write.mode("append").parquet(ledger_path)
     return n_changed
 

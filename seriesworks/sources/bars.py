@@ -102,12 +102,22 @@ def read_raw_bars(spark: SparkSession, path: str, symbols: list[str] | None = No
 
 
 def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet", order_by: str = "trade_date",
-                    **options) -> None:
-    """Write one folder per symbol, replacing only the symbols present in ``df``."""
+                    clustered: bool = False, **options) -> None:
+    """Write one folder per symbol, replacing only the symbols present in ``df``.
+
+    ``clustered=True`` states that ``df`` is already partitioned by symbol (as
+    the output of a per-symbol window or scan is): rows are only sorted within
+    their partitions, no shuffle is added, and each symbol gets one file in
+    ``order_by`` order.  Otherwise rows are range-partitioned by
+    (symbol, ``order_by``), which spreads a large symbol over several tasks and
+    numbers its part files in ``order_by`` order.
+    """
+    if clustered:
+        staged = df.sortWithinPartitions("symbol", order_by)
+    else:
+        staged = df.repartitionByRange("symbol", order_by).sortWithinPartitions("symbol", order_by)
     (
-        df.repartition("symbol")
-        .sortWithinPartitions("symbol", order_by)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
         .partitionBy("symbol")
