@@ -87,3 +87,8 @@ def logsumexp(v: Column) -> Column:
 def cross_entropy(logits: Column, label: Column) -> Column:
     """``logsumexp(z) - z[label]`` with a 0-based label; NULL when either is NULL."""
     return logsumexp(logits) - F.get(logits, label)
+
+
+def to_columns(v: Column, n: int, prefix: str) -> list[Column]:
+    """The first ``n`` components as columns ``{prefix}_0 .. {prefix}_{n-1}`` (NULL past the end)."""
+    return [F.get(v, j).alias(f"{prefix}_{j}") for j in range(n)]

@@ -55,13 +55,29 @@ def vocabulary_from_ids(spark, categories: list[tuple[str | None, int]]) -> Data
     return df.select("cat_name", "cat_id", _vector(k, F.lit(k - 1) - F.col("cat_id")).alias("onehot"))
 
 
+def vocabulary_from_map(spark, entries: list[tuple[str | None, int | None]]) -> DataFrame:
+    """A supplied vocabulary whose ids may be blank.
+
+    When every id is given they are used as given (and must be 0..k-1, each
+    once); when any id is blank, all ids are reassigned in ascending name order
+    with NULL last, as a fitted vocabulary would number them.
+    """
+    if any(i is None for _, i in entries):
+        names = [n for n, _ in entries]
+        ordered = sorted(n for n in names if n is not None) + ([None] if None in names else [])
+        entries = [(n, j) for j, n in enumerate(ordered)]
+    return vocabulary_from_ids(spark, entries)
+
+
 def onehot_array(df: DataFrame, col: str, vocabulary: DataFrame, out_col: str | None = None,
-                 unseen: str = "zeros", max_categories: int = MAX_CATEGORIES) -> DataFrame:
+                 unseen: str = "zeros", max_categories: int = MAX_CATEGORIES,
+                 replace: bool = False) -> DataFrame:
     """Add the vocabulary vector of ``col`` as ``out_col`` (default ``{col}_onehot``).
 
     ``unseen="zeros"`` gives an all-zero vector for a value outside the
     vocabulary; ``unseen="error"`` fails the job.  A NULL value takes the
-    vocabulary's NULL entry when it has one.
+    vocabulary's NULL entry when it has one.  With ``replace`` the vector takes
+    the place of the source column.
     """
     out_col = out_col or f"{col}_onehot"
     k = vocabulary.count()
@@ -76,16 +92,21 @@ def onehot_array(df: DataFrame, col: str, vocabulary: DataFrame, out_col: str |
         value = F.coalesce(F.col("__vec"), value.cast("array<int>"))
     else:
         value = F.coalesce(F.col("__vec"), F.array_repeat(F.lit(0), k))
-    return joined.withColumn(out_col, value).drop("__cat", "__vec")
+    out = joined.withColumn(out_col, value).drop("__cat", "__vec")
+    if replace:
+        cols = [out_col if c == col else c for c in df.columns]
+        out = out.select(*cols) if out_col != col else out
+    return out
 
 
 def onehot_columns(df: DataFrame, col: str, categories: list[tuple[str, int]], prefix: str | None = None,
-                   positional: bool = False) -> DataFrame:
+                   positional: bool = False, replace: bool = False) -> DataFrame:
     """One integer column ``{prefix}_{j}`` per category id ``j``.
 
     Column ``j`` is 1 for the category whose id is ``j``; with ``positional``
     it is 1 for the category whose id is ``k-1-j``, the reversed positional
     layout of the vocabulary vectors.  NULL and unknown values give all zeros.
+    With ``replace`` the source column is dropped.
     """
     prefix = prefix or col
     k = len(categories)
@@ -94,4 +115,5 @@ def onehot_columns(df: DataFrame, col: str, categories: list[tuple[str, int]], p
     for j in range(k):
         name = by_id[k - 1 - j] if positional else by_id[j]
         cols[f"{prefix}_{j}"] = F.col(col).eqNullSafe(F.lit(name)).cast("int")
-    return df.withColumns(cols)
+    out = df.withColumns(cols)
+    return out.drop(col) if replace else out

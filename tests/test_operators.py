@@ -202,3 +202,21 @@ def test_offsets_convert_both_ways(spark):
     back = df.select(TM.convert_offset(F.col("ts"), 9, 0).alias("u"), TM.relabel(F.col("ts")).alias("r")).first()
     assert back.u == dt.datetime(2024, 1, 1, 20, 0) and back.r == dt.datetime(2024, 1, 2, 5, 0)
     assert df.select(TM.from_epoch_seconds(F.lit(1704139200)).alias("t")).first().t == dt.datetime(2024, 1, 1, 20, 0)
+
+
+def test_onehot_replace_and_blank_ids(spark):
+    df = spark.createDataFrame([(1, "b"), (2, "a")], "id long, category string")
+    vocab = E.vocabulary_from_map(spark, [("b", None), ("a", 7)])
+    assert sorted((r.cat_name, r.cat_id) for r in vocab.collect()) == [("a", 0), ("b", 1)]
+    out = E.onehot_array(df, "category", vocab, "category_onehot", replace=True)
+    assert out.columns == ["id", "category_onehot"]
+    cols = E.onehot_columns(df, "category", [("a", 0), ("b", 1)], replace=True)
+    assert cols.columns == ["id", "category_0", "category_1"]
+
+
+def test_vector_to_columns_and_back(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.0])], "id long, v array<double>")
+    wide = df.select("id", *V.to_columns(F.col("v"), 2, "v"))
+    assert wide.columns == ["id", "v_0", "v_1"]
+    back = Q.assemble_features(wide, ["v_0", "v_1"], out_col="v")
+    assert sorted((r.id, r.v) for r in back.collect()) == [(0, [1.0, 2.0]), (1, [3.0, 4.0])]
