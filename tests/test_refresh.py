@@ -32,13 +32,22 @@ def test_second_run_without_news_changes_nothing(spark):
 
 
 def test_untouched_symbols_are_not_rewritten(spark):
+    from pyspark.sql import functions as F
+
+    from seriesworks.sources import bars as src
+    from seriesworks.sources.tables import read_table
+
     tables = data_dir("sf0.01")
     base = fresh_dir(spark, "refresh-test")
     raw = table_path(tables, "quote_bars")
-    refresh.refresh_indicators_job(spark, raw, f"{base}/state", f"{base}/out", before="2022-03-02 00:00:00")
+    cutoff = "2022-03-02 00:00:00"
+    refresh.refresh_indicators_job(spark, raw, f"{base}/state", f"{base}/out", before=cutoff)
     before = _files(f"{base}/out")
-    changed = refresh.refresh_indicators_job(spark, raw, f"{base}/state", f"{base}/out")
+    refresh.refresh_indicators_job(spark, raw, f"{base}/state", f"{base}/out")
     after = _files(f"{base}/out")
-    kept = [p for p in before if p in after and after[p] == before[p]]
-    assert changed >= 0
-    assert len(kept) + changed >= len({os.path.dirname(p) for p in before})
+    late = read_table(spark, tables, "quote_bars").where(F.col("downloaded_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    touched = {r.s for r in late.select(src.symbol_from_file(F.col("src_file")).alias("s")).distinct().collect()}
+    untouched = [p for p in before if os.path.basename(os.path.dirname(p)).split("=", 1)[1] not in touched]
+    assert untouched, "the test needs symbols without new downloads"
+    for p in untouched:
+        assert p in after and after[p] == before[p]
