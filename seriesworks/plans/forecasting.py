@@ -29,7 +29,7 @@ from seriesworks.session import cut_lineage, fresh_dir
 
 CONFIG = {
     "input_size": 3, "dec_seq_len": 2, "out_seq_len": 1, "dim_val": 10, "dim_attn": 5, "n_heads": 3,
-    "n_encoder_layers": 3, "n_decoder_layers": 3,
+    "n_encoder_layers": 3, "n_decoder_layers": 3, "dropout_enc": 0.5, "dropout_dec": 0.2,
 }
 TRAINING = {"lr": 0.002, "steps": 200, "batch_size": 15, "enc_seq_len": 6}
 WEIGHT_SCHEMA = "name string, shape array<int>, chunk int, values array<double>"

@@ -11,27 +11,34 @@ CFG = {"input_size": 2, "dec_seq_len": 2, "out_seq_len": 1, "dim_val": 4, "dim_a
        "n_encoder_layers": 2, "n_decoder_layers": 2}
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("dropout", [None, (0.5, 0.2)])
+def test_gradients_match_finite_differences(dropout):
+    cfg = dict(CFG) if dropout is None else dict(CFG, dropout_enc=dropout[0], dropout_dec=dropout[1])
     rng = np.random.default_rng(0)
-    p = FM.init_params(CFG, seed=1)
+    p = FM.init_params(cfg, seed=1)
     x = rng.normal(size=(3, 5, 2))
     y = rng.normal(size=(3, 1))
-    _, g = FM.mse_and_grads(p, CFG, x, y)
+
+    def masks():
+        # The same dropout masks for every evaluation, so the loss is one smooth function.
+        return None if dropout is None else np.random.default_rng(42)
+
+    _, g = FM.mse_and_grads(p, cfg, x, y, masks())
     eps = 1e-6
     for name in ["enc_input_fc.weight", "encs.0.attn.heads.1.query.weight", "encs.1.norm2.weight",
                  "decs.0.attn2.heads.0.key.weight", "decs.1.attn1.fc.weight", "decs.1.fc1.bias",
                  "dec_input_fc.weight", "out_fc.bias", "encs.0.attn.heads.0.value.weight"]:
         idx = tuple(0 for _ in p[name].shape)
         p[name][idx] += eps
-        up = FM.mse_and_grads(p, CFG, x, y)[0]
+        up = FM.mse_and_grads(p, cfg, x, y, masks())[0]
         p[name][idx] -= 2 * eps
-        down = FM.mse_and_grads(p, CFG, x, y)[0]
+        down = FM.mse_and_grads(p, cfg, x, y, masks())[0]
         p[name][idx] += eps
         assert (up - down) / (2 * eps) == pytest.approx(g[name][idx], rel=1e-4, abs=1e-8), name
 
 
 def test_loss_falls_on_sigmoid_windows():
-    cfg = dict(CFG, input_size=1, dim_val=10, dim_attn=5, n_heads=3)
+    cfg = dict(CFG, input_size=1, dim_val=10, dim_attn=5, n_heads=3, dropout_enc=0.5, dropout_dec=0.2)
     rng = np.random.default_rng(2)
 
     def batch():
@@ -45,7 +52,7 @@ def test_loss_falls_on_sigmoid_windows():
 
 
 def test_rollout_grows_the_context():
-    cfg = dict(CFG, input_size=1)
+    cfg = dict(CFG, input_size=1, dropout_enc=0.5, dropout_dec=0.2)
     p = FM.init_params(cfg, seed=4)
     ctx = np.linspace(0, 1, 7).reshape(1, 7, 1)
     out = FM.rollout(p, cfg, ctx, 5)
