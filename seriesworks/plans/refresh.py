@@ -22,25 +22,18 @@ from pyspark.sql import functions as F
 
 from seriesworks.operators import indicators as ind
 from seriesworks.plans.bars import CLEAN_SCHEMA, read_indicator_csv
-from seriesworks.session import cut_lineage, fresh_dir, shared_dir
+from seriesworks.session import cut_lineage, fresh_dir, path_exists, shared_dir
 from seriesworks.sources import bars as src
 from seriesworks.sources.tables import table_path
 
 LEDGER_SCHEMA = "src_file string, downloaded_at timestamp_ntz"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: str) -> int:
     """One incremental run over the raw bar rows visible now; returns how many symbols changed."""
     ledger_path = os.path.join(state_dir, "ledger")
     clean_path = os.path.join(state_dir, "clean")
-    if _exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("src_file")
         new_raw = raw.join(ledger, "src_file", "left_anti")
     else:
@@ -50,7 +43,7 @@ def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: s
     tagged_raw = raw.withColumn("_symbol", src.symbol_from_file(F.col("src_file")))
     affected_raw = tagged_raw.join(touched, tagged_raw["_symbol"] == touched["symbol"], "left_semi").drop("_symbol")
     fresh = src.clean_bars(affected_raw)
-    if _exists(spark, clean_path):
+    if path_exists(spark, clean_path):
         stored = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*src.BAR_COLUMNS)
         stored = stored.join(touched, "symbol", "left_semi")
         diff = fresh.exceptAll(stored).unionByName(stored.exceptAll(fresh))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesworks.session import cut_lineage
+from seriesworks.session import cut_lineage, path_exists
 from seriesworks.functions import vectors as V
 from seriesworks.operators import classifier as C
 from seriesworks.operators import metrics as M
@@ -56,12 +56,6 @@ def _state_partitions(spark: SparkSession, state_partitions: int | None) -> int:
     return state_partitions or spark.sparkContext.defaultParallelism
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # ---------------------------------------------------------------------------
 # Stateless streams
 # ---------------------------------------------------------------------------
@@ -131,7 +125,7 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
         touched = tagged.select("symbol").distinct()
         incoming = src.clean_bars(batch)
         merged_input = incoming
-        if _exists(spark, clean_path):
+        if path_exists(spark, clean_path):
             stored = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*src.BAR_COLUMNS)
             merged_input = stored.join(touched, "symbol", "left_semi").unionByName(incoming)
         best = merged_input.groupBy("symbol", "trade_date").agg(
@@ -143,7 +137,7 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
         src.write_by_symbol(merged, clean_path)
         bad = src.quarantined_bars(batch).withColumn("batch_id", F.lit(batch_id))
         q_path = os.path.join(quarantine_path, f"batch_id={batch_id}")
-        if _exists(spark, quarantine_path):
+        if path_exists(spark, quarantine_path):
             earlier = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
             earlier = earlier.where(F.col("batch_id") < batch_id)
             bad = bad.join(earlier.select("src_file", "line_no"), ["src_file", "line_no"], "left_anti")
