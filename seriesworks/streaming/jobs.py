@@ -1,5 +1,8 @@
 """Structured Streaming jobs: each reads a folder of arriving Parquet files.
 
+``max_files_per_trigger`` bounds how many new files one micro-batch takes, so a
+large backlog is worked off in batches of a known size.
+
 Every job keeps its progress in a checkpoint folder and can be stopped and
 started again from it.  Sinks are written per micro-batch with the batch id in
 the path or by idempotent upserts, so a batch that is replayed after a failure
@@ -61,9 +64,10 @@ def _state_partitions(spark: SparkSession, state_partitions: int | None) -> int:
 # ---------------------------------------------------------------------------
 
 def predicted_labels_stream(spark: SparkSession, source: str, classes: DataFrame, output: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                            checkpoint: str, available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Predicted class of each arriving score row, appended to a Parquet table."""
-    scores = read_stream(spark, source, "model_scores")
+    scores = read_stream(spark, source, "model_scores", max_files_per_trigger)
     names = classes.select(F.col("label").alias("pred_label"), F.col("class_name").alias("pred_class"))
     out = scores.withColumn("pred_label", V.argmax(F.col("logits"))).join(F.broadcast(names), "pred_label", "left")
     out = out.select("score_id", "run_id", "image_id", "pred_label", "pred_class")
@@ -71,9 +75,11 @@ def predicted_labels_stream(spark: SparkSession, source: str, classes: DataFrame
 
 
 def replay_features_stream(spark: SparkSession, source: str, bounds: DataFrame, vocabulary: DataFrame,
-                           output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                           output: str, checkpoint: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Scale and encode each arriving forecast row with state fitted beforehand."""
-    rows = read_stream(spark, source, "weather_fcst").withColumn("weather", normalize_category(F.col("weather")))
+    rows = read_stream(spark, source, "weather_fcst", max_files_per_trigger)
+    rows = rows.withColumn("weather", normalize_category(F.col("weather")))
     cols = ["fcst_id", "station_id", "obs_date", "humidity_scaled", "max_temp_scaled", "min_temp_scaled",
             "weather_onehot"]
     out = apply_state(rows.select("fcst_id", *WEATHER_COLUMNS), bounds, vocabulary, cols)
@@ -86,14 +92,16 @@ def replay_features_stream(spark: SparkSession, source: str, bounds: DataFrame,
 
 def forecast_accuracy_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                              rate: float = 0.1, available_now: bool = True,
-                             state_partitions: int | None = None) -> StreamingQuery:
+                             state_partitions: int | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Tolerance accuracy per (model, target) and overall, kept current as forecasts arrive.
 
     Seen ``forecast_id`` values are kept in the streaming state, so a repeat,
     also one arriving after a restart, counts once; no row is dropped for
     lateness.  Each batch overwrites the output with the complete result.
     """
-    rows = read_stream(spark, source, "forecasts").select("forecast_id", "model_name", "target_name", "truth", "pred")
+    rows = read_stream(spark, source, "forecasts", max_files_per_trigger)
+    rows = rows.select("forecast_id", "model_name", "target_name", "truth", "pred")
     unique = rows.dropDuplicates(["forecast_id"])
     flags = M.tolerance_flags(unique, "truth", "pred", rate)
     counts = flags.groupingSets(
@@ -110,7 +118,8 @@ def forecast_accuracy_stream(spark: SparkSession, source: str, output: str, chec
 
 
 def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quarantine_path: str,
-                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                     checkpoint: str, available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Land bar files as they arrive, upserting the clean table by (symbol, trade_date).
 
     Each batch's valid rows are merged with the stored rows of the symbols it
@@ -118,7 +127,7 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
     and those symbols' folders are replaced.  Invalid rows are written per
     batch, leaving out rows already quarantined by an earlier batch.
     """
-    rows = read_stream(spark, source, "quote_bars")
+    rows = read_stream(spark, source, "quote_bars", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tagged = src.tag_raw_bars(batch)
@@ -149,13 +158,14 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
 
 def score_images_stream(spark: SparkSession, source: str, models: dict, classes: DataFrame, output: str,
                         quarantine: str, checkpoint: str, available_now: bool = True,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score each arriving image once per model; malformed images are quarantined once.
 
     Seen ``image_id`` values are kept in the streaming state, so repeats and
     rows replayed after a restart add nothing.
     """
-    rows = read_stream(spark, source, "image_samples").dropDuplicates(["image_id"])
+    rows = read_stream(spark, source, "image_samples", max_files_per_trigger).dropDuplicates(["image_id"])
     names = classes.select(F.col("label").alias("pred_label"), F.col("class_name").alias("pred_class"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
