@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesworks.operators import indicators as ind
-from seriesworks.operators.scaling import minmax_scale_by_group
+from seriesworks.operators.scaling import apply_minmax_by_group, fit_minmax_by_group, minmax_scale_by_group
 from seriesworks.operators.sequences import sliding_windows as _sliding, supervised_windows
 from seriesworks.operators.series import BARS
 from seriesworks.session import fresh_dir
@@ -221,18 +221,26 @@ def rsi_extremes(spark: SparkSession, tables_dir: str, high: float = 70.0, low:
 # Windows for models
 # ---------------------------------------------------------------------------
 
-def sliding_windows(spark: SparkSession, tables_dir: str, width: int = 20) -> DataFrame:
+def sliding_windows(spark: SparkSession, tables_dir: str, width: int = 20,
+                    max_rows_per_task: int | None = None) -> DataFrame:
     """Every run of ``width`` consecutive clean closes per symbol."""
-    df = _sliding(_bars(spark, tables_dir), BARS, "close", width, out_col="closes")
+    df = _sliding(_bars(spark, tables_dir), BARS, "close", width, out_col="closes", max_rows=max_rows_per_task)
     return df.select("symbol", F.col("start_trade_date").alias("start_date"),
                      F.col("end_trade_date").alias("end_date"), "closes")
 
 
-def stock_training_windows(spark: SparkSession, tables_dir: str, in_len: int = 6, out_len: int = 1) -> DataFrame:
+def stock_training_windows(spark: SparkSession, tables_dir: str, in_len: int = 6, out_len: int = 1,
+                           max_rows_per_task: int | None = None) -> DataFrame:
     """Six-in one-out windows of per-symbol scaled volume and close, close last."""
     bars = _bars(spark, tables_dir)
-    scaled = minmax_scale_by_group(bars, ["symbol"], "volume", "volume_scaled")
-    scaled = minmax_scale_by_group(scaled, ["symbol"], "close", "close_scaled")
-    win = supervised_windows(scaled, BARS, ["volume_scaled", "close_scaled"], "close_scaled", in_len, out_len)
+    if max_rows_per_task:
+        # Long series: per-symbol bounds by a partial aggregate and a join, not a whole-series window.
+        bounds = fit_minmax_by_group(bars, ["symbol"], ["volume", "close"])
+        scaled = apply_minmax_by_group(bars, bounds, ["symbol"], ["volume", "close"])
+    else:
+        scaled = minmax_scale_by_group(bars, ["symbol"], "volume", "volume_scaled")
+        scaled = minmax_scale_by_group(scaled, ["symbol"], "close", "close_scaled")
+    win = supervised_windows(scaled, BARS, ["volume_scaled", "close_scaled"], "close_scaled", in_len, out_len,
+                             max_rows=max_rows_per_task)
     return win.select("symbol", F.col("end_trade_date").alias("target_date"), "x", "y")
 

@@ -29,8 +29,12 @@ from seriesworks.sources.tables import table_path
 LEDGER_SCHEMA = "src_file string, downloaded_at timestamp_ntz"
 
 
-def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: str) -> int:
-    """One incremental run over the raw bar rows visible now; returns how many symbols changed."""
+def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: str,
+                max_rows_per_task: int | None = None) -> int:
+    """One incremental run over the raw bar rows visible now; returns how many symbols changed.
+
+    ``max_rows_per_task`` computes indicators of very long series in segments.
+    """
     ledger_path = os.path.join(state_dir, "ledger")
     clean_path = os.path.join(state_dir, "clean")
     if path_exists(spark, ledger_path):
@@ -55,19 +59,20 @@ def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: s
     n_changed = rows.select("symbol").distinct().count()
     if n_changed:
         src.write_by_symbol(rows, clean_path)
-        src.write_by_symbol(ind.indicator_table(rows), out_path, fmt="csv", clustered=True, header=True,
+        table = ind.indicator_table(rows, max_rows=max_rows_per_task)
+        src.write_by_symbol(table, out_path, fmt="csv", clustered=not max_rows_per_task, header=True,
                             encoding="UTF-8")
     new_files.write.mode("append").parquet(ledger_path)
     return n_changed
 
 
 def refresh_indicators_job(spark: SparkSession, raw_path: str, state_dir: str, out_path: str,
-                           before: str | None = None) -> int:
+                           before: str | None = None, max_rows_per_task: int | None = None) -> int:
     """Run the incremental job over raw bar files, optionally only downloads before a time."""
     raw = src.read_raw_bars(spark, raw_path)
     if before:
         raw = raw.where(F.col("downloaded_at") < F.lit(before).cast("timestamp_ntz"))
-    return refresh_run(spark, raw, state_dir, out_path)
+    return refresh_run(spark, raw, state_dir, out_path, max_rows_per_task)
 
 
 def refresh_indicators(spark: SparkSession, tables_dir: str, first_cutoff: str = "2022-03-04 00:00:00") -> DataFrame:

@@ -146,7 +146,7 @@ WINDOW_FEATURES = ["humidity_scaled", "min_temp_scaled", "max_temp_scaled"]
 
 
 def station_windows(spark: SparkSession, tables_dir: str, in_len: int = 6, out_len: int = 1,
-                    mask_value: float | None = -1.0) -> DataFrame:
+                    mask_value: float | None = -1.0, max_rows_per_task: int | None = None) -> DataFrame:
     """Six-in one-out station windows; the last step replaced by the forecast, its target masked.
 
     Forecast features are joined onto each observation row before windowing,
@@ -168,6 +168,7 @@ def station_windows(spark: SparkSession, tables_dir: str, in_len: int = 6, out_l
         replace_with=[f"f_{c}" for c in WINDOW_FEATURES], replace_count=out_len,
         mask_value=mask_value, mask_count=out_len, mask_features=[2], hidden_feature=2,
         supplements=["obs_date"], supplement_count=out_len, where_last="_has_fcst",
+        max_rows=max_rows_per_task,
     )
 
 

@@ -88,3 +88,19 @@ def test_segmented_windows_equal_whole_series(spark):
     whole = sorted(tuple(r) for r in sliding_windows(bars, BARS, "close", 20).collect())
     parts = sorted(tuple(r) for r in sliding_windows(bars, BARS, "close", 20, max_rows=100).collect())
     assert whole == parts
+
+
+def test_plan_jobs_in_segments_equal_whole_series(spark):
+    from seriesworks.plans import bars as plan_bars
+    from seriesworks.plans import weather as plan_weather
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.01")
+    for job in (plan_bars.sliding_windows, plan_bars.stock_training_windows):
+        whole = job(spark, tables)
+        parts = job(spark, tables, max_rows_per_task=150)
+        assert whole.count() == parts.count()
+        assert whole.exceptAll(parts).count() == 0
+    whole = plan_weather.station_windows(spark, tables)
+    parts = plan_weather.station_windows(spark, tables, max_rows_per_task=150)
+    assert whole.count() == parts.count() and whole.exceptAll(parts).count() == 0
