@@ -28,27 +28,24 @@ def fit_minmax(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.selectExpr(f"stack({len(cols)}, {rows}) as (column, min, max)")
 
 
-def _wide_bounds(bounds: DataFrame, cols: list[str]) -> DataFrame:
-    aggs = []
-    for c in cols:
-        hit = F.col("column") == F.lit(c)
-        aggs += [F.max(F.when(hit, F.col("min"))).alias(f"{c}__min"),
-                 F.max(F.when(hit, F.col("max"))).alias(f"{c}__max")]
-    return bounds.agg(*aggs)
-
-
 def apply_minmax(df: DataFrame, bounds: DataFrame, cols: list[str], suffix: str = "_scaled") -> DataFrame:
     """Add ``{c}{suffix}`` for each column using a bounds table from :func:`fit_minmax`.
 
-    The bounds collapse to one row, which is joined to every row by broadcast.
+    The bounds table holds one row per column, so it is read once and its
+    values enter the plan as literals: applying is a plain projection, with no
+    join and no exchange, and the values are replayed exactly.
     """
-    wide = _wide_bounds(bounds, cols)
-    joined = df.crossJoin(F.broadcast(wide))
-    scaled = {
-        f"{c}{suffix}": minmax_expr(F.col(c).cast("double"), F.col(f"{c}__min"), F.col(f"{c}__max"))
-        for c in cols
-    }
-    return joined.withColumns(scaled).drop(*[f"{c}__{b}" for c in cols for b in ("min", "max")])
+    rows = bounds.where(F.col("column").isin(cols)).select("column", "min", "max").collect()
+    found = {r["column"]: (r["min"], r["max"]) for r in rows}
+
+    def lit(v):
+        return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+    scaled = {}
+    for c in cols:
+        lo, hi = found.get(c, (None, None))
+        scaled[f"{c}{suffix}"] = minmax_expr(F.col(c).cast("double"), lit(lo), lit(hi))
+    return df.withColumns(scaled)
 
 
 def fit_minmax_by_group(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

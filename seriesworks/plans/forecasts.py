@@ -75,7 +75,9 @@ def worst_forecast_symbols(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def mean_squared_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _forecasts(spark, tables_dir, ["run_id", "model_name", "target_name", "truth", "pred"])
-    out = M.mean_squared_error(base, ["run_id"], carry=["model_name", "target_name"])
+    # A run has one model and one target, so grouping by all three gives one row per run
+    # and keeps the aggregate hash-based.
+    out = M.mean_squared_error(base, ["run_id", "model_name", "target_name"])
     return out.select("run_id", "model_name", "target_name", "n_used", "mse")
 
 
