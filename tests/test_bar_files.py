@@ -19,7 +19,7 @@ def test_round_trip_through_csv(spark):
     files = glob.glob(os.path.join(root, "all", "file=*", "*.csv"))
     assert files
     raw = read_bars_csv(spark, os.path.join(root, "all", "file=*", "*.csv"))
-    raw = raw.withColumn("src_file", F.regexp_replace("src_file", r"file=([^/]*)/[^/]*$", "$1"))
+    assert raw.where(~F.col("src_file").rlike(r"/bars_[^/]*_daily_20220301\.csv$")).count() == 0
     landed = src.clean_bars(raw)
     cols = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "currency"]
     got, exp = landed.select(*cols), clean.select(*cols)
@@ -46,3 +46,19 @@ def test_lines_keep_their_numbers_and_bad_rows_are_rejected(spark, tmp_path):
     assert tagged == {1: None, 2: "null trade_date", 3: "non-positive price"}
     clean = src.clean_bars(raw).collect()
     assert [(c.symbol, c.currency) for c in clean] == [("ABC", "USD")]
+
+
+def test_land_csv_files_entry_point(spark):
+    from seriesworks.plans.bars import CLEAN_SCHEMA
+    from seriesworks.sources.bar_files import land_bar_csv_files
+
+    clean = bars.clean(spark, data_dir("sf0.001"))
+    root = fresh_dir(spark, "bar-files")
+    write_bars_csv(clean, root, "20220301")
+    out = fresh_dir(spark, "landed-csv")
+    land_bar_csv_files(spark, os.path.join(root, "all", "file=*", "*.csv"), f"{out}/clean", f"{out}/quarantine")
+    cols = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "currency"]
+    got = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean").select(*cols)
+    exp = clean.select(*cols)
+    assert got.count() == exp.count()
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
