@@ -87,9 +87,9 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 def quarantined_bars(raw: DataFrame) -> DataFrame:
     """Invalid raw rows, once per (src_file, line_no), with the rejection reason."""
     bad = tag_raw_bars(raw).where(F.col("reason").isNotNull())
-    return bad.dropDuplicates(["src_file", "line_no"]).select(
-        "symbol", "src_file", "line_no", "trade_date", "reason"
-    )
+    # Rows sharing (src_file, line_no) are whole copies, so a distinct over the
+    # output columns keeps one of each and runs as a hash aggregate.
+    return bad.select("symbol", "src_file", "line_no", "trade_date", "reason").distinct()
 
 
 def read_raw_bars(spark: SparkSession, path: str, symbols: list[str] | None = None) -> DataFrame:
@@ -155,12 +155,11 @@ def bar_quality_report(raw: DataFrame) -> DataFrame:
     distinct valid row either wins its (symbol, date) or is superseded, and
     every (symbol, date) with a valid row has exactly one winner.
     """
-    tagged = tag_raw_bars(raw)
-    per_row = tagged.groupBy("src_file", "line_no").agg(
+    tagged = tag_raw_bars(raw).withColumn("valid", F.col("reason").isNull())
+    # Copies of a (src_file, line_no) agree on every column, so grouping by the
+    # columns needed gives one group per distinct row, as a hash aggregate.
+    per_row = tagged.groupBy("src_file", "line_no", "symbol", "valid", "trade_date").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("symbol").alias("symbol"),
-        F.first(F.col("reason").isNull()).alias("valid"),
-        F.first("trade_date").alias("trade_date"),
     )
     valid_date = F.when(F.col("valid"), F.col("trade_date"))
     agg = per_row.groupBy("symbol").agg(

@@ -41,3 +41,5 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<forecast_id:bigint,run_id:bigint,model_name:string,target_name:string," \
            "truth:double,pred:double>" in plan
     assert "SortAggregate" not in plan
+    for job in (bars.bar_quality_report, bars.bar_quarantine):
+        assert "SortAggregate" not in _plan(job(spark, data_dir("sf0.01")))
