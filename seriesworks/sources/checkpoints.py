@@ -17,8 +17,12 @@ def role(ckpt_name: Column) -> Column:
 
 
 def chunk_vectors(raw: DataFrame) -> DataFrame:
-    """One row per (ckpt_id, tensor_name, chunk), with ``family``, ``role`` and ``v``."""
-    dedup = raw.dropDuplicates(["ckpt_id", "tensor_name", "chunk"])
+    """One row per (ckpt_id, tensor_name, chunk), with ``family``, ``role`` and ``v``.
+
+    Rows sharing that key are whole copies, so a distinct (a hash aggregate)
+    keeps one of each.
+    """
+    dedup = raw.select("ckpt_id", "ckpt_name", "tensor_name", "shape", "chunk", "values").distinct()
     return dedup.select(
         "ckpt_id", "ckpt_name", "tensor_name", "shape", "chunk",
         family(F.col("ckpt_name")).alias("family"), role(F.col("ckpt_name")).alias("role"),

@@ -28,8 +28,12 @@ def pixel_features(pixels: Column, scale: float = 255.0) -> Column:
 
 
 def unique_images(df: DataFrame) -> DataFrame:
-    """One row per ``image_id``; its repeats are identical copies."""
-    return df.dropDuplicates(["image_id"])
+    """One row per ``image_id``; its repeats are identical copies.
+
+    A distinct over whole rows keeps one of each copy and runs as a hash
+    aggregate (arrays are valid grouping keys).
+    """
+    return df.distinct()
 
 
 def image_features(images: DataFrame) -> DataFrame:
