@@ -180,3 +180,22 @@ def build_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+def weather_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: days with both a forecast and an observed maximum temperature, and the
+    forecast's mean error (bias), mean absolute error and root mean squared error.
+
+    Both sides are the latest row per (station, day); the comparison is an
+    equi-join on those keys followed by one aggregate per station.
+    """
+    obs = observations(spark, tables_dir).select("station_id", "obs_date", F.col("max_temp").alias("observed"))
+    fc = forecasts(spark, tables_dir).select("station_id", "obs_date", F.col("max_temp").alias("forecast"))
+    both = obs.join(fc, ["station_id", "obs_date"]).where(F.col("observed").isNotNull() & F.col("forecast").isNotNull())
+    err = F.col("forecast") - F.col("observed")
+    return both.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg(err).alias("bias"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )

@@ -124,3 +124,14 @@ SELECT s.fcst_id, s.station_id, s.obs_date,
   coalesce(v.onehot, list_transform(range((SELECT count(*) FROM vocab)), lambda p: 0)::INT[]) AS weather_onehot
 FROM src s CROSS JOIN bounds b LEFT JOIN vec v ON s.weather IS NOT DISTINCT FROM v.cat_name
 """
+
+WEATHER_FORECAST_ERROR_SQL = f"""
+WITH o AS ({LATEST_OBSERVATIONS_SQL}), f AS ({LATEST_FORECASTS_SQL}),
+b AS (
+  SELECT o.station_id, f.max_temp - o.max_temp AS e
+  FROM o JOIN f ON f.station_id = o.station_id AND f.obs_date = o.obs_date
+  WHERE o.max_temp IS NOT NULL AND f.max_temp IS NOT NULL
+)
+SELECT station_id, count(*)::BIGINT AS n_days, avg(e) AS bias, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
+FROM b GROUP BY station_id
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("onehot_columns_positional", weather.onehot_columns_positional, WQ.ONEHOT_COLUMNS_POSITIONAL_SQL, SD),
     ("build_training_windows", weather.build_training_windows, WQ.BUILD_TRAINING_WINDOWS_SQL,
      ["station_id", "start_date"]),
+    ("weather_forecast_error", weather.weather_forecast_error, WQ.WEATHER_FORECAST_ERROR_SQL, ["station_id"]),
     ("predicted_labels", scores.predicted_labels, SQ.PREDICTED_LABELS_SQL, ["score_id"]),
     ("evaluate_classifier", scores.evaluate_classifier, SQ.EVALUATE_CLASSIFIER_SQL, ["run_id"]),
     ("confusion_matrix", scores.confusion_matrix, SQ.CONFUSION_MATRIX_SQL, ["run_id", "label", "pred_label"]),

@@ -15,6 +15,7 @@ NATIVE = [
     forecasts.mean_squared_error, forecasts.to_local_time, forecasts.forecast_error_by_horizon,
     weather.replay_weather_features, weather.minmax_fit_by_group, weather.minmax_scale_by_group,
     weather.replay_station_bounds, weather.onehot_columns, weather.build_training_windows,
+    weather.weather_forecast_error,
     scores.predicted_labels, scores.evaluate_classifier, scores.confusion_matrix, scores.per_class_accuracy,
     scores.score_probabilities,
     checkpoints.vector_slice, checkpoints.vector_set, checkpoints.vector_concat, checkpoints.vector_arithmetic,
