@@ -22,6 +22,7 @@ from seriesworks.llm.tokens import encoder
 
 END_OF_DOCUMENT = 0
 SLICE_ROWS = 1_000_000
+PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 def length_patterns(counts: np.ndarray, size: int, partners: int = 6) -> list[tuple[int, ...]]:
@@ -124,8 +125,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, size: int) -> Da
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-    return documents.select("doc_id", "text").mapInPandas(cut, schema)
+    return documents.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 2048) -> DataFrame:
@@ -161,7 +161,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 2048)
             yield batch.assign(sequence_id=sequence[at] + rank - first[at], offset=offset[at])
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return ranked.select(*columns, "rank").mapInPandas(place, pieces.select(columns).schema.add("sequence_id", "bigint").add("offset", "bigint"))
+    return ranked.select(*columns, "rank").mapInPandas(place, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
