@@ -92,7 +92,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
                 rows.append((int(gone.sum()), _digest(kept), edges.reshape(-1, 2).tolist()))
             yield pd.DataFrame(rows, columns=["cut", "left_sha256", "intervals"]).assign(doc_id=batch["doc_id"].to_numpy())
 
-    cuts = possible.select("doc_id", "text").join(repeated, "doc_id").mapInPandas(cut, "doc_id bigint, cut bigint, left_sha256 string, intervals array<array<bigint>>")
+    cuts = possible.select("doc_id", "text").join(repeated, "doc_id").mapInPandas(cut, "doc_id bigint, cut bigint, left_sha256 string, intervals array<array<bigint>>").dropDuplicates(["doc_id"])
     copy = F.col("first_id") < F.col("doc_id")
     whole = F.array(F.array(F.lit(0).cast("bigint"), F.col("n_words")))
     none = F.array().cast("array<array<bigint>>")

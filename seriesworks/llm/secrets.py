@@ -78,7 +78,7 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str =
     judged = spans.select("doc_id", "span", F.col("span.value").alias("value")).join(copied, "value", "left")
     judged = judged.withColumn("example", F.coalesce("example", F.lit(False))).where("span.kind != 'opaque' OR NOT example")
     secret = F.struct("span.start", "span.rank", "span.kind", "span.end", "example")
-    secrets = judged.groupBy("doc_id").agg(F.array_sort(F.collect_list(secret)).alias("secrets"))
+    secrets = judged.groupBy("doc_id").agg(F.array_sort(F.collect_set(secret)).alias("secrets"))
     none = F.array().cast(secrets.schema["secrets"].dataType)
     return found.select("doc_id").join(secrets, "doc_id", "left").select("doc_id", F.coalesce("secrets", none).alias("secrets"))
 
