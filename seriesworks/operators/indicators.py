@@ -80,10 +80,14 @@ def _staged(df: DataFrame, spec: Series) -> tuple[DataFrame, bool]:
 
 def bollinger_bands(df: DataFrame, spec: Series = BARS, col: str = "close", n: int = 20,
                     k: float = 2.0, prefix: str = "bb_2") -> DataFrame:
-    """Mean of the last ``n`` values and mean plus or minus ``k`` population deviations."""
+    """Mean of the last ``n`` values and mean plus or minus ``k`` population deviations.
+
+    Over equal values the bands are that value itself, free of rounding.
+    """
     x = F.col(col)
-    mid = full_frame(F.avg(x), x, spec, n)
-    dev = full_frame(F.stddev_pop(x), x, spec, n)
+    low, high = full_frame(F.min(x), x, spec, n), full_frame(F.max(x), x, spec, n)
+    mid = F.when(low == high, low).otherwise(full_frame(F.avg(x), x, spec, n))
+    dev = F.when(low == high, F.lit(0.0)).otherwise(full_frame(F.stddev_pop(x), x, spec, n))
     return df.withColumns({
         f"{prefix}_mid": mid,
         f"{prefix}_upper": mid + F.lit(k) * dev,
@@ -182,15 +186,14 @@ def _nans(size: int, k: int = 1) -> list[np.ndarray]:
     return [np.full(size, NAN) for _ in range(k)]
 
 
+def smooth(x: np.ndarray, seed: float, alpha: float) -> tuple[np.ndarray, float]:
+    """``e += alpha * (x - e)`` from ``seed``; a missing value gives NaN and keeps the state."""
+    levels = pd.Series(np.concatenate([[seed], x])).ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
+    return np.where(np.isnan(x), NAN, levels[1:]), float(levels[-1])
+
+
 def ema_steady(x, state, carry, n: int = 14):
-    a = 2.0 / (n + 1)
-    (out,) = _nans(len(x))
-    e = state[0]
-    for i, v in enumerate(x.tolist()):
-        if v != v:
-            continue
-        e = e + a * (v - e)
-        out[i] = e
+    out, e = smooth(x, state[0], 2.0 / (n + 1))
     return (out,), [e]
 
 
@@ -211,18 +214,11 @@ def ema_full(x, n: int = 14):
 
 
 def macd_steady(x, state, carry, fast: int = 12, slow: int = 26, signal: int = 9):
-    af, aslow, asig = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
-    line, sig_out, hist = _nans(len(x), 3)
-    e_fast, e_slow, s = state
-    for i, v in enumerate(x.tolist()):
-        if v != v:
-            continue
-        e_fast = e_fast + af * (v - e_fast)
-        e_slow = e_slow + aslow * (v - e_slow)
-        m = e_fast - e_slow
-        s = s + asig * (m - s)
-        line[i], sig_out[i], hist[i] = m, s, m - s
-    return (line, sig_out, hist), [e_fast, e_slow, s]
+    quick, e_fast = smooth(x, state[0], 2.0 / (fast + 1))
+    slack, e_slow = smooth(x, state[1], 2.0 / (slow + 1))
+    line = quick - slack
+    sig_out, s = smooth(line, state[2], 2.0 / (signal + 1))
+    return (line, sig_out, line - sig_out), [e_fast, e_slow, s]
 
 
 def macd_full(x, fast: int = 12, slow: int = 26, signal: int = 9):
@@ -263,16 +259,12 @@ def _rsi_value(g: float, lo: float) -> float:
 
 def rsi_steady(x, state, carry, n: int = 14):
     (out,) = _nans(len(x))
-    g, lo = state
-    prev = carry[0]
-    for i, v in enumerate(x.tolist()):
-        if v != v:
-            continue
-        d = v - prev
-        g = g + ((d if d > 0 else 0.0) - g) / n
-        lo = lo + ((-d if d < 0 else 0.0) - lo) / n
-        prev = v
-        out[i] = _rsi_value(g, lo)
+    present = ~np.isnan(x)
+    change = np.diff(x[present], prepend=carry[0])
+    gains, g = smooth(np.maximum(change, 0.0), state[0], 1.0 / n)
+    losses, lo = smooth(np.maximum(-change, 0.0), state[1], 1.0 / n)
+    total = gains + losses
+    out[present] = np.divide(100.0 * gains, total, out=np.zeros(len(total)), where=total != 0)
     return (out,), [g, lo]
 
 
@@ -296,18 +288,7 @@ def rsi_full(x, n: int = 14):
 
 
 def force_steady(close, volume, state, carry, n: int = 13):
-    a = 2.0 / (n + 1)
-    c, v = close.tolist(), volume.tolist()
-    (out,) = _nans(len(c))
-    e = state[0]
-    prev = carry[0]
-    for i in range(len(c)):
-        p = (c[i] - prev) * v[i]
-        prev = c[i]
-        if p != p:
-            continue
-        e = e + a * (p - e)
-        out[i] = e
+    out, e = smooth(np.diff(close, prepend=carry[0]) * volume, state[0], 2.0 / (n + 1))
     return (out,), [e]
 
 
@@ -341,16 +322,9 @@ def _true_range(h: float, lo: float, prev: float) -> float:
 
 def _atr_steady(high, low, close, state, carry, n: int, wilder: bool):
     """EMA (``atr += a*(TR - atr)``) or Wilder (``atr += (TR - atr)/n``) steps of true range."""
-    a = 2.0 / (n + 1)
-    h, lo, c = high.tolist(), low.tolist(), close.tolist()
-    (out,) = _nans(len(c))
-    atr = state[0]
-    prev = carry[0]
-    for i in range(len(c)):
-        tr = _true_range(h[i], lo[i], prev)
-        prev = c[i]
-        atr = atr + (tr - atr) / n if wilder else atr + a * (tr - atr)
-        out[i] = atr
+    previous = np.concatenate([[carry[0]], close[:-1]])[: len(close)]
+    ranges = np.maximum(high - low, np.maximum(np.abs(high - previous), np.abs(low - previous)))
+    out, atr = smooth(ranges, state[0], 1.0 / n if wilder else 2.0 / (n + 1))
     return (out,), [atr]
 
 
