@@ -9,8 +9,9 @@ State lives in one folder:
 A run finds raw rows of files not in the ledger, recomputes the clean rows of
 the symbols they touch over all of those symbols' raw rows (a newer download
 may or may not win), compares them with the stored clean rows, and rewrites
-the clean and indicator folders only of symbols whose clean rows changed.  The
-ledger is appended last, so a run that dies midway is simply repeated.
+the indicator and clean folders, in this order, only of symbols whose clean rows
+changed.  The ledger is appended last.  A run that dies after any of these
+writes is simply repeated.
 """
 
 from __future__ import annotations
@@ -38,15 +39,16 @@ def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: s
     ledger_path = os.path.join(state_dir, "ledger")
     clean_path = os.path.join(state_dir, "clean")
     if path_exists(spark, ledger_path):
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("src_file")
-        new_raw = raw.join(ledger, "src_file", "left_anti")
+        # A file downloaded again under its old name is new.
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+        new_raw = raw.join(ledger, ["src_file", "downloaded_at"], "left_anti")
     else:
         new_raw = raw
-    new_files = new_raw.groupBy("src_file").agg(F.max("downloaded_at").alias("downloaded_at"))
+    new_files = new_raw.select("src_file", "downloaded_at").distinct()
     touched = new_raw.select(src.symbol_from_file(F.col("src_file")).alias("symbol")).distinct()
     tagged_raw = raw.withColumn("_symbol", src.symbol_from_file(F.col("src_file")))
     affected_raw = tagged_raw.join(touched, tagged_raw["_symbol"] == touched["symbol"], "left_semi").drop("_symbol")
-    fresh = src.clean_bars(affected_raw)
+    fresh = cut_lineage(src.clean_bars(affected_raw))
     if path_exists(spark, clean_path):
         stored = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*src.BAR_COLUMNS)
         stored = stored.join(touched, "symbol", "left_semi")
@@ -58,10 +60,12 @@ def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: s
     rows = cut_lineage(fresh.join(changed, "symbol", "left_semi"))
     n_changed = rows.select("symbol").distinct().count()
     if n_changed:
-        src.write_by_symbol(rows, clean_path)
+        # Clean rows decide what counts as changed, so they are written after the
+        # indicators: a run that stops in between finds the same symbols again.
         table = ind.indicator_table(rows, max_rows=max_rows_per_task)
         src.write_by_symbol(table, out_path, fmt="csv", clustered=not max_rows_per_task, header=True,
                             encoding="UTF-8")
+        src.write_by_symbol(rows, clean_path)
     new_files.write.mode("append").parquet(ledger_path)
     return n_changed
 

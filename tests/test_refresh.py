@@ -51,3 +51,39 @@ def test_untouched_symbols_are_not_rewritten(spark):
     assert untouched, "the test needs symbols without new downloads"
     for p in untouched:
         assert p in after and after[p] == before[p]
+
+
+def test_interrupted_run_is_completed_by_the_next(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from seriesworks.sources import bars as src
+    from seriesworks.sources.tables import read_table
+
+    tables = data_dir("sf0.001")
+    raw = src.read_raw_bars(spark, table_path(tables, "quote_bars"))
+    middle = raw.selectExpr("CAST(percentile(unix_micros(CAST(downloaded_at AS timestamp)), 0.5) AS bigint) AS m").first().m
+    early = raw.where(F.unix_micros(F.col("downloaded_at").cast("timestamp")) < middle)
+    want = bars.indicator_frame(spark, tables)
+    write = src.write_by_symbol
+    for writes in (0, 1, 2):
+        base, left = fresh_dir(spark, "refresh-test"), [writes]
+        refresh.refresh_run(spark, early, f"{base}/state", f"{base}/out")
+
+        def stop(*args, left=left, **options):
+            if not left[0]:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            write(*args, **options)
+
+        monkeypatch.setattr(src, "write_by_symbol", stop)
+        if writes < 2:
+            try:
+                refresh.refresh_run(spark, raw, f"{base}/state", f"{base}/out")
+                raise AssertionError("the run was to stop")
+            except RuntimeError:
+                pass
+        monkeypatch.setattr(src, "write_by_symbol", write)
+        refresh.refresh_run(spark, raw, f"{base}/state", f"{base}/out")
+        got = bars.read_indicator_csv(spark, f"{base}/out")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert read_table(spark, tables, "quote_bars").count() > early.count() > 0
