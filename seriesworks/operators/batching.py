@@ -10,6 +10,9 @@ so no bucket is hot.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,17 +58,17 @@ def minibatches(ranked: DataFrame, batch_size: int, pos_col: str = "pos", drop_l
     return out
 
 
-def rank_by_ranges(df: DataFrame, order_col: str, buckets: int = 1024, out_col: str = "pos") -> DataFrame:
+def rank_by_ranges(df: DataFrame, order_col: str, buckets: int = 256, out_col: str = "pos") -> DataFrame:
     """0-based rank by a numeric column (unique), without a single-partition window.
 
-    Rows are bucketed by equal ranges of the column between its minimum and
-    maximum (a one-row aggregate), then ranked as in :func:`seeded_rank`.
+    Rows are bucketed between approximate quantiles of the column, so buckets
+    are of like size whatever its distribution, then ranked as in
+    :func:`seeded_rank`.
     """
-    bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    staged = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", F.floor((F.col(order_col) - F.col("_lo")).cast("double") * F.lit(buckets) / span).cast("int")
-    ).drop("_lo", "_hi")
+    cuts = df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 0.25 / buckets)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    bucket = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep")
+    staged = bucket.transform(df)
     counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

@@ -1,7 +1,7 @@
 """Dense ReLU image classifiers: loading saved weights, scoring and fitting.
 
 Weights are stored as chunked tensors ``(name, shape, chunk, values)``.  A model
-is a small payload: its size is checked before it is gathered, validated once
+is as large as its file, whatever the number of images: it is validated once
 on the driver, and shipped to every task with the task function.  Images stay
 distributed; each Arrow batch is scored with NumPy for every model at once.
 """
@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_MODEL_VALUES = 20_000_000
 _LAYER = re.compile(r"^layer(\d+)\.(weight|bias)$")
 
 
-def load_dense_models(weights: DataFrame, name_col: str = "model_name",
-                      max_values: int = MAX_MODEL_VALUES) -> dict[str, list[tuple[np.ndarray, np.ndarray]]]:
+def load_dense_models(weights: DataFrame, name_col: str = "model_name") -> dict[str, list[tuple[np.ndarray, np.ndarray]]]:
     """Assemble and validate each model's layers from chunked tensors.
 
     Each tensor's chunks are joined in chunk order and reshaped row-major by its
@@ -29,9 +27,6 @@ def load_dense_models(weights: DataFrame, name_col: str = "model_name",
     ``[out]``, chain in width, and hold exactly ``prod(shape)`` values.
     """
     chunks = weights.dropDuplicates([name_col, "tensor_name", "chunk"])
-    size = chunks.agg(F.sum(F.size("values")).alias("n")).first()["n"] or 0
-    if size > max_values:
-        raise ValueError(f"model tables hold {size} values, more than {max_values}")
     tensors = chunks.groupBy(name_col, "tensor_name").agg(
         F.first("shape").alias("shape"),
         F.sort_array(F.collect_list(F.struct("chunk", "values"))).alias("parts"),

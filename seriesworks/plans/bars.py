@@ -64,7 +64,10 @@ def select_history(spark: SparkSession, tables_dir: str, exchange: str = "ALPHA"
                    start: str = "2019-01-01", end: str = "2020-12-31") -> DataFrame:
     """Clean bars of one exchange's symbols over a date range."""
     symbols = read_table(spark, tables_dir, "symbols")
-    return src.select_history(clean(spark, tables_dir), symbols, exchange, start, end)
+    listed = symbols.where(F.col("exchange") == exchange).select("symbol")
+    raw = read_table(spark, tables_dir, "quote_bars").withColumn("_symbol", src.symbol_from_file(F.col("src_file")))
+    raw = raw.join(listed, F.col("_symbol") == F.col("symbol"), "left_semi").drop("_symbol")
+    return src.select_history(src.clean_bars(raw), symbols, exchange, start, end)
 
 
 # ---------------------------------------------------------------------------

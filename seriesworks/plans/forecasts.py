@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesworks.functions.times import epoch_seconds, shift_hours
+from seriesworks.functions.times import convert_offset, epoch_seconds, from_epoch_seconds, shift_hours
 from seriesworks.operators import metrics as M
 from seriesworks.session import fresh_dir
 from seriesworks.sources.forecasts import unique_forecasts
@@ -107,3 +107,24 @@ def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sqrt(F.avg(err * err)).alias("rmse"),
     )
     return out
+
+
+def parse_local_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each forecast's day and issue time written as text, and read again as times at UTC+09:00."""
+    rows = read_table(spark, tables_dir, "forecasts").select("forecast_id", "target_date", "issued_at").distinct()
+    texts = rows.select(
+        "forecast_id", F.date_format("target_date", "yyyy-MM-dd").alias("day_text"),
+        epoch_seconds(F.col("issued_at")).cast("string").alias("epoch_text"))
+    return read_local_times(texts)
+
+
+def read_local_times(texts: DataFrame) -> DataFrame:
+    """Times at UTC+09:00 and in UTC from ``day_text`` and ``epoch_text``, and the seconds between.
+
+    A day starts at its local midnight. Text that can't be read gives NULL.
+    """
+    seconds = F.expr("try_cast(epoch_text AS bigint)")
+    local = convert_offset(from_epoch_seconds(seconds), 0, 9)
+    day = F.expr("CAST(try_cast(day_text AS date) AS timestamp_ntz)")
+    return texts.withColumn("issued_local", local).withColumn("issued_utc", convert_offset(F.col("issued_local"), 9, 0)).withColumn(
+        "day_start_utc", convert_offset(day, 9, 0)).withColumn("lead_seconds", F.timestamp_diff("SECOND", "issued_utc", "day_start_utc"))

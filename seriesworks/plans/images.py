@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seriesworks.functions import vectors as V
 from seriesworks.operators import batching as B
 from seriesworks.operators import classifier as C
-from seriesworks.session import fresh_dir, join_small
+from seriesworks.session import fresh_dir
 from seriesworks.sources import images as I
 from seriesworks.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def pixels_to_features(spark: SparkSession, tables_dir: str, quarantine: bool =
 
 
 def _train_images(spark, tables_dir):
-    feats = I.image_features(read_table(spark, tables_dir, "image_samples"))
-    return feats.where(F.col("split") == F.lit("train")).select("image_id", "label")
+    labels = I.image_labels(read_table(spark, tables_dir, "image_samples"))
+    return labels.where(F.col("split") == F.lit("train")).select("image_id", "label")
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str, seed: int = 0, epoch: int = 0) -> DataFrame:
@@ -50,12 +50,12 @@ def _models(spark, tables_dir):
 
 
 def score_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logits and predicted class of every well-formed image from every saved model."""
-    feats = I.image_features(read_table(spark, tables_dir, "image_samples"))
+    """Logits and predicted class of every well-formed image; malformed ids written with a reason."""
+    feats = pixels_to_features(spark, tables_dir)
     scored = C.score_dense(feats, _models(spark, tables_dir), keep=["image_id"])
     classes = read_table(spark, tables_dir, "image_classes").select(
         F.col("label").alias("pred_label"), "class_name")
-    out = join_small(scored, classes, "pred_label", "left")
+    out = scored.join(classes, "pred_label", "left")
     return out.select("model_name", "image_id", "logits", "pred_label",
                       F.col("class_name").alias("pred_class"))
 

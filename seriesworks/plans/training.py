@@ -1,25 +1,24 @@
 """Fitting a dense ReLU image classifier by minibatch gradient descent on Spark.
 
-Each epoch: the current weights go to every task; the training rows, in file
-order (``image_id``), are cut into shards of consecutive minibatches; each
-shard runs plain gradient descent over its batches in ``applyInPandas``; the
-shards' weights are averaged in Spark, weighted by rows (parameter averaging,
-as in Zinkevich et al., 2010).  With one shard this is exactly sequential
-minibatch training.  Test loss and accuracy are computed by scoring the test
-rows with the averaged weights.
+Each epoch: the current weights go to every task; the training rows stream
+through in file order (``image_id``), one minibatch after the other. By default
+that is one sequential run at every size of input. With more ``shards``, equal
+runs of consecutive minibatches are trained side by side and their weights
+averaged in Spark, weighted by rows (parameter averaging, as in Zinkevich et
+al., 2010). Test loss and accuracy are computed by scoring the test rows.
 """
 
 from __future__ import annotations
 
+import functools
 import json
-import math
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seriesworks.functions import vectors as V
 from seriesworks.operators import batching as B
@@ -59,21 +58,41 @@ def weight_rows(layers, chunk: int = CHUNK) -> list[tuple]:
 
 
 def _shard_trainer(flat: np.ndarray, widths: list[int], lr: float, batch_size: int, log_every: int):
-    """Task function: gradient descent over one shard's batches from the broadcast weights."""
-
-    def train_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="mergesort")
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
-        y = pdf["label"].to_numpy(dtype=np.int64)
-        first_batch = int(pdf["batch"].iloc[0])
-        new, logged = C.sgd_epoch(x, y, _unflatten(flat.copy(), widths), lr, batch_size, 1)
-        rows = [("loss", first_batch + bi, 1, [loss]) for bi, loss in logged
-                if (first_batch + bi) % log_every == 0]
-        w = _flatten(new)
-        rows += [("weights", c // CHUNK, len(pdf), w[c:c + CHUNK].tolist()) for c in range(0, len(w), CHUNK)]
-        return pd.DataFrame(rows, columns=["kind", "idx", "n", "values"])
-
-    return train_shard
+    """Task function: gradient descent over the ordered rows of each shard, one minibatch at a time."""
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, shard, layers, seen = pd.DataFrame(), None, None, 0
+
+        def steps(upto: int) -> list[tuple]:
+            nonlocal rows, layers, seen
+            x = np.stack(rows["features"].to_numpy()[:upto]).astype(np.float64)
+            first = int(rows["pos"].iloc[0]) // batch_size
+            layers, losses = C.sgd_epoch(x, rows["label"].to_numpy(np.int64)[:upto], layers, lr, batch_size, 1)
+            rows, seen = rows.iloc[upto:], seen + upto
+            return [("loss", first + i, 1, [loss]) for i, loss in losses if (first + i) % log_every == 0]
+
+        def finished() -> list[tuple]:
+            out = steps(len(rows)) if len(rows) else []
+            w = _flatten(layers)
+            return out + [("weights", c // CHUNK, seen, w[c:c + CHUNK].tolist()) for c in range(0, len(w), CHUNK)]
+
+        out: list[tuple] = []
+        for batch in batches:
+            for number, part in batch.groupby("shard", sort=True):
+                if number != shard:
+                    if shard is not None:
+                        out += finished()
+                    rows, shard, layers, seen = part, number, _unflatten(flat.copy(), widths), 0
+                else:
+                    rows = pd.concat([rows, part])
+                if len(rows) >= batch_size:
+                    out += steps(len(rows) // batch_size * batch_size)
+            yield pd.DataFrame(out, columns=["kind", "idx", "n", "values"])
+            out = []
+        if shard is not None:
+            yield pd.DataFrame(finished(), columns=["kind", "idx", "n", "values"])
+
+    return train
 
 
 def fit_classifier(
@@ -85,50 +104,33 @@ def fit_classifier(
     lr: float = 1e-3,
     batch_size: int = 64,
     log_every: int = 100,
-    batches_per_shard: int = 200,
+    shards: int = 1,
     seed: int = 0,
 ):
     """Fit on ``train`` (``image_id``, ``features``, ``label``); return (layers, log DataFrame)."""
     ranked = B.rank_by_ranges(train.select("image_id", "features", "label"), "image_id")
-    ranked = ranked.withColumn("batch", F.floor(F.col("pos") / batch_size).cast("long"))
-    ranked = ranked.withColumn("shard", F.floor(F.col("batch") / batches_per_shard).cast("long"))
-    ranked = cut_lineage(ranked)
-    n_params = sum(i * o + o for i, o in zip(widths[:-1], widths[1:]))
+    shard_rows = -(-train.count() // (batch_size * shards)) * batch_size
+    ranked = ranked.withColumn("shard", F.floor(F.col("pos") / max(shard_rows, 1)).cast("long"))
+    ranked = cut_lineage(ranked).repartition(shards, "shard").sortWithinPartitions("shard", "pos")
     layers = C.init_layers(widths, seed)
-    logs: list[tuple] = []
-    out_schema = T.StructType([
-        T.StructField("kind", T.StringType()), T.StructField("idx", T.LongType()),
-        T.StructField("n", T.LongType()), T.StructField("values", T.ArrayType(T.DoubleType())),
-    ])
+    logs = []
     for epoch in range(1, epochs + 1):
-        train_shard = _shard_trainer(_flatten(layers), widths, lr, batch_size, log_every)
-        result = ranked.groupBy("shard").applyInPandas(train_shard, schema=out_schema)
-        result = cut_lineage(result)
-        avg = result.where(F.col("kind") == "weights").groupBy("idx").agg(
-            F.aggregate(
-                F.collect_list(F.struct("n", "values")),
-                F.array_repeat(F.lit(0.0), 0),
-                lambda acc, s: F.when(F.size(acc) == 0, F.transform(s["values"], lambda v: v * s["n"]))
-                .otherwise(F.zip_with(acc, s["values"], lambda a, v: a + v * s["n"])),
-            ).alias("total"),
-            F.sum("n").alias("n"),
-        ).select("idx", F.transform("total", lambda v: v / F.col("n")).alias("values"))
-        parts = sorted(avg.collect(), key=lambda r: r["idx"])
-        flat = np.array([v for r in parts for v in r["values"]], dtype=np.float64)
-        if flat.size != n_params:
-            raise RuntimeError("averaged weights have the wrong size")
-        layers = _unflatten(flat, widths)
-        for r in result.where(F.col("kind") == "loss").collect():
-            logs.append((epoch, "train_loss", int(r["idx"]), float(r["values"][0])))
-        scored = C.score_dense(test.select("image_id", "features", "label"), {"m": layers},
-                               keep=["image_id", "label"])
+        step = _shard_trainer(_flatten(layers), widths, lr, batch_size, log_every)
+        result = cut_lineage(ranked.mapInPandas(step, "kind string, idx long, n long, values array<double>"))
+        value = F.get("values", F.lit(0))
+        logs.append(result.where("kind = 'loss'").select(F.lit(epoch).alias("epoch"), F.lit("train_loss").alias("metric"), F.col("idx").cast("int").alias("step"), value.alias("value")))
+        sums = [F.sum(F.get("values", F.lit(i)) * F.col("n")) / F.sum("n") for i in range(CHUNK)]
+        parts = result.where("kind = 'weights'").groupBy("idx").agg(F.array(*sums).alias("values")).orderBy("idx").collect()
+        if parts:
+            layers = _unflatten(np.array([v for r in parts for v in r["values"] if v is not None]), widths)
+        scored = C.score_dense(test.select("image_id", "features", "label"), {"m": layers}, keep=["image_id", "label"])
         stats = scored.agg(
-            F.avg(V.cross_entropy(F.col("logits"), F.col("label"))).alias("loss"),
-            F.avg((F.col("pred_label") == F.col("label")).cast("double")).alias("acc"),
+            F.avg(V.cross_entropy(F.col("logits"), F.col("label"))).alias("test_loss"),
+            F.avg((F.col("pred_label") == F.col("label")).cast("double")).alias("test_accuracy"),
         ).first()
-        logs.append((epoch, "test_loss", 0, float(stats["loss"]) if stats["loss"] is not None else math.nan))
-        logs.append((epoch, "test_accuracy", 0, float(stats["acc"]) if stats["acc"] is not None else math.nan))
-    return layers, spark.createDataFrame(logs, LOG_SCHEMA)
+        rows = [(epoch, name, 0, float("nan") if value is None else float(value)) for name, value in stats.asDict().items()]
+        logs.append(spark.createDataFrame(rows, LOG_SCHEMA))
+    return layers, functools.reduce(DataFrame.union, logs)
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, int] = (512, 512)) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked small-side joins."""
+"""Session-level helpers: the shared work folder and cutting lineage."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small sides joined by broadcast are first counted; above this many rows the
-# join is left to the planner (sort-merge, with adaptive skew handling).
-DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="seriesworks-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -40,23 +37,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``small`` into ``big``, broadcasting it only after counting its rows.
-
-    Beyond ``max_rows`` the join is planned normally, so a side that grows with
-    the data never has to fit in one executor's memory.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on=on, how=how)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

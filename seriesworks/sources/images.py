@@ -38,11 +38,17 @@ def unique_images(df: DataFrame) -> DataFrame:
 
 def image_features(images: DataFrame) -> DataFrame:
     """Well-formed images as ``(image_id, split, label, features)``."""
-    ok = unique_images(images).where(well_formed(F.col("pixels")))
+    ok = unique_images(images.where(well_formed(F.col("pixels"))))
     return ok.select("image_id", "split", "label", pixel_features(F.col("pixels")).alias("features"))
 
 
 def quarantined_images(images: DataFrame) -> DataFrame:
     """Malformed images as ``(image_id, reason)``."""
-    bad = unique_images(images).withColumn("reason", malformed_reason(F.col("pixels")))
-    return bad.where(F.col("reason").isNotNull()).select("image_id", "reason")
+    bad = images.select("image_id", malformed_reason(F.col("pixels")).alias("reason"))
+    return unique_images(bad.where(F.col("reason").isNotNull()))
+
+
+def image_labels(images: DataFrame) -> DataFrame:
+    """Well-formed images as ``(image_id, split, label)``; no pixels are shuffled."""
+    ok = images.where(well_formed(F.col("pixels")))
+    return unique_images(ok.select("image_id", "split", "label"))

@@ -69,7 +69,7 @@ def predicted_labels_stream(spark: SparkSession, source: str, classes: DataFrame
     """Predicted class of each arriving score row, appended to a Parquet table."""
     scores = read_stream(spark, source, "model_scores", max_files_per_trigger)
     names = classes.select(F.col("label").alias("pred_label"), F.col("class_name").alias("pred_class"))
-    out = scores.withColumn("pred_label", V.argmax(F.col("logits"))).join(F.broadcast(names), "pred_label", "left")
+    out = scores.withColumn("pred_label", V.argmax(F.col("logits"))).join(names, "pred_label", "left")
     out = out.select("score_id", "run_id", "image_id", "pred_label", "pred_class")
     return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now)
 
@@ -171,7 +171,7 @@ def score_images_stream(spark: SparkSession, source: str, models: dict, classes:
     def score(batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(I.well_formed(F.col("pixels")))
         feats = ok.select("image_id", I.pixel_features(F.col("pixels")).alias("features"))
-        scored = C.score_dense(feats, models, keep=["image_id"]).join(F.broadcast(names), "pred_label", "left")
+        scored = C.score_dense(feats, models, keep=["image_id"]).join(names, "pred_label", "left")
         scored.select("model_name", "image_id", "logits", "pred_label", "pred_class") \
             .write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
         bad = batch.withColumn("reason", I.malformed_reason(F.col("pixels"))).where(F.col("reason").isNotNull())

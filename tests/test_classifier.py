@@ -61,3 +61,15 @@ def test_one_shard_equals_sequential_training_and_loss_falls(spark):
     losses = {(r.epoch, r.metric, r.step): r.value for r in log.collect()}
     assert losses[(3, "test_loss", 0)] < losses[(1, "test_loss", 0)]
     assert {k[2] for k in losses if k[1] == "train_loss"} == {0, 5, 10}
+
+
+def test_several_shards_average_their_weights(spark):
+    df, x, y = _toy(spark)
+    train, test = df.where(F.col("image_id") < 200), df.where(F.col("image_id") >= 200)
+    layers, _ = training.fit_classifier(spark, train, test, [6, 8, 2], epochs=1, lr=0.2, batch_size=16, shards=3)
+    start, parts = C.init_layers([6, 8, 2], 0), [(0, 80), (80, 160), (160, 200)]
+    runs = [C.sgd_epoch(x[a:b], y[a:b], [(w.copy(), c.copy()) for w, c in start], 0.2, 16, 5)[0] for a, b in parts]
+    for k, (w, b) in enumerate(layers):
+        for got, i in ((w, 0), (b, 1)):
+            want = sum(run[k][i] * (hi - lo) for run, (lo, hi) in zip(runs, parts)) / 200
+            assert np.allclose(got, want, rtol=1e-9, atol=1e-12)
