@@ -9,11 +9,11 @@ shingle sets. Only group memberships are shuffled, never all pairs of a group.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks.llm.components import connected_components
@@ -24,6 +24,7 @@ SHINGLE_WORDS = 5
 # 24 bands of 5 values miss a pair of similarity 0.85 about once in a million.
 BANDS, BAND_VALUES = 24, 5
 BLOCK_DOCUMENTS = 2000
+MARK_BITS = 1 << 23
 _UNSET = np.uint64((1 << 64) - 1)
 
 
@@ -169,7 +170,7 @@ def _confirmed(documents: DataFrame, loose: DataFrame, min_percent: int) -> Data
     placed = members.join(blocks, "grp").select(F.col("node").alias("doc_id"), "grp", "blocks", block.alias("block"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "doc_id", "grp", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-    sets = documents.join(placed, "doc_id").mapInPandas(_with_shingles, "grp bigint, left int, right int, doc_id bigint, shingles array<bigint>")
+    sets = documents.where(_marked(members)("doc_id")).join(placed, "doc_id").mapInPandas(_with_shingles, "grp bigint, left int, right int, doc_id bigint, shingles array<bigint>")
 
     def connect(group: pd.DataFrame) -> pd.DataFrame:
         labels = linked_labels(group["shingles"].tolist(), min_percent)
@@ -179,6 +180,25 @@ def _confirmed(documents: DataFrame, loose: DataFrame, min_percent: int) -> Data
     return sets.groupBy("grp", "left", "right").applyInPandas(connect, "a bigint, b bigint")
 
 
+def _marked(members: DataFrame) -> Callable[[str], Column]:
+    """A test of ids that passes all ``node`` ids and few others.
+
+    Keeps most texts out of the shuffle. The bits are of a fixed number, so with
+    very many members the test passes more ids, never fewer.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(MARK_BITS)) + 1
+    rows = members.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    parts = {r["part"]: np.frombuffer(r["bits"], np.uint8) for r in rows}
+    marks = np.concatenate([parts.get(i, np.zeros(4096, np.uint8)) for i in range(1, MARK_BITS // 32768 + 1)])
+
+    @F.pandas_udf("boolean")
+    def marked(at: pd.Series) -> pd.Series:
+        place = at.to_numpy()
+        return pd.Series((marks[place >> 3] >> (place & 7) & 1).astype(bool))
+
+    return lambda doc_id: marked(F.pmod(F.xxhash64(doc_id), F.lit(MARK_BITS)))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents, at a similarity of 0.85."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
