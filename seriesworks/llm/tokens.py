@@ -53,7 +53,8 @@ def _byte_level_ranks(model: dict) -> dict[bytes, int] | None:
     merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if merged != sorted(merged) or any(c not in vocab for c in byte):
         return None
-    tokens = [t for t, i in vocab.items() if i <= max(merged) and all(c in byte for c in t)]
+    last = max(merged)
+    tokens = [t for t, i in vocab.items() if i <= last and all(c in byte for c in t)]
     return {bytes(byte[c] for c in t): vocab[t] for t in tokens}
 
 
