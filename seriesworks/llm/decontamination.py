@@ -147,5 +147,5 @@ def index_hits(index: BenchmarkIndex, shingles: np.ndarray) -> np.ndarray:
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the items."""
-    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
     return benchmark_matches(read("documents"), read("benchmark"))

@@ -74,7 +74,7 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.9, missed: fl
     placed = placed.withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        stack = lambda c: np.stack(group[c].to_numpy())
+        stack = lambda c: np.stack(group[c].to_numpy())
         ids, copies, side = (group[c].to_numpy() for c in ("first_id", "copies", "side"))
         if group["low"].iat[0] != group["high"].iat[0] and side.min() == side.max():
             return pd.DataFrame({"vec_id": [], "links": [], "low_id": []})

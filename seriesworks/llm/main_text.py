@@ -160,10 +160,10 @@ def article_nodes(nodes: list[Node], margins: np.ndarray) -> list[bool]:
 
 def _layout(draws: np.random.Generator) -> str:
     """A made-up page for training; its article words are in capitals."""
-    words = lambda n: " ".join("".join(draws.choice(list("aeinorst"), draws.integers(2, 9))) for _ in range(n))
-    prose = lambda n: ". ".join(words(draws.integers(2, 15)) for _ in range(n)) + "."
-    pick = lambda *options: str(draws.choice(options))
-    links = lambda n: "<ul>" + "".join(f'<li><a href="/x">{words(draws.integers(1, 3))}</a></li>' for _ in range(n)) + "</ul>"
+    words = lambda n: " ".join("".join(draws.choice(list("aeinorst"), draws.integers(2, 9))) for _ in range(n))
+    prose = lambda n: ". ".join(words(draws.integers(2, 15)) for _ in range(n)) + "."
+    pick = lambda *options: str(draws.choice(options))
+    links = lambda n: "<ul>" + "".join(f'<li><a href="/x">{words(draws.integers(1, 3))}</a></li>' for _ in range(n)) + "</ul>"
 
     def furniture(*kinds: str) -> str:
         kind = pick(*kinds)

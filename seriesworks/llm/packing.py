@@ -31,7 +31,7 @@ def length_patterns(counts: np.ndarray, size: int, partners: int = 6) -> list[tu
     For every length, its best-filling partners, and for each pair the best third.
     """
     present = np.flatnonzero(counts)
-    fitting = lambda space: present[: np.searchsorted(present, space, "right")]
+    fitting = lambda space: present[: np.searchsorted(present, space, "right")]
     patterns = {(size,)} if counts[size] else set()
     for longest in present[::-1]:
         for second in fitting(min(longest, size - longest))[::-1][:partners]:

@@ -154,5 +154,5 @@ def _ridge(known: DataFrame, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from the labels table."""
-    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
     return score_quality(read("documents"), read("labels"))

@@ -69,7 +69,7 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str =
     apart = F.filter("spans", lambda s: (s["kind"] != "opaque") | ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     spans = spans.select("doc_id", "repository", "owner", F.explode(apart).alias("span"))
 
-    name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     users = spans.groupBy(F.col("span.value").alias("value"), name("repository").alias("repository"), name("owner").alias("owner")).agg(F.lit(1).alias("one"))
     repositories = users.groupBy("value", "repository").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias("n_repositories"))
     owners = users.groupBy("value", "owner").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias("n_owners"))
@@ -109,8 +109,8 @@ def mask_secrets(documents: DataFrame, **options) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts, positions and position digest of credentials."""
     secrets = find_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"].isin(BASE_KINDS))
     examples = F.size(F.filter("secrets", lambda s: s["example"])).alias("n_examples")
     return secrets.select("doc_id", *map(count, BASE_KINDS), F.sha2(line(base), 256).alias("base_sha256"), line(F.col("secrets")).alias("spans"), examples)

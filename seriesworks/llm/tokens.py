@@ -76,7 +76,7 @@ def encoder(path: str) -> Callable[[str], bytes]:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -88,7 +88,7 @@ def encoder(path: str) -> Callable[[str], bytes]:
         return lambda text: np.array(whole(text), "<u4").tobytes()
 
     ordinary = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    piece_ids = lambda piece: ordinary(piece) if piece.isascii() or max(piece) <= LAST_STABLE else whole(piece)
+    piece_ids = lambda piece: ordinary(piece) if piece.isascii() or max(piece) <= LAST_STABLE else whole(piece)
     words, pieces = _PieceIds(piece_ids, " "), _PieceIds(piece_ids)
     added = [t["content"] for t in spec.get("added_tokens", [])]
 

@@ -9,7 +9,7 @@ def made_up_texts(n: int = 60, seed: int = 5) -> dict[int, str | None]:
     """Texts of random words with exact copies, near copies, shared passages and odd ones."""
     draw = random.Random(seed)
     words = ["".join(draw.choices("abcdeiorst", k=draw.randint(1, 8))) for _ in range(400)]
-    prose = lambda k: " ".join(draw.choices(words, k=k))
+    prose = lambda k: " ".join(draw.choices(words, k=k))
     passage, texts = prose(70), {}
     for i in range(n):
         text = prose(draw.choice([1, 3, 5, 40, 120, 300]))
