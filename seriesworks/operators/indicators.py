@@ -402,6 +402,11 @@ def atr_wilder_full(high, low, close, n: int = 14, zero_warmup: bool = False):
     return _continue(out, high, low, close, n, atr, atr_wilder_steady, n=n)
 
 
+def previous_full(x):
+    """The value of the row before."""
+    return (np.concatenate([[NAN], x])[:-1],), None
+
+
 @dataclass(frozen=True)
 class Kernel:
     """A recurrence: whole-series run, steady continuation, state size and carried inputs.
@@ -427,6 +432,7 @@ KERNELS = {
     "force": Kernel(force_full, force_steady, 1, ((0, "last"),)),
     "atr_ema": Kernel(atr_ema_full, atr_ema_steady, 1, ((2, "last"),)),
     "atr_wilder": Kernel(atr_wilder_full, atr_wilder_steady, 1, ((2, "last"),)),
+    "previous": Kernel(previous_full, None, 0),
 }
 
 
@@ -497,6 +503,8 @@ def scan(df: DataFrame, recurrences: list[Recurrence], spec: Series = BARS,
 # Recurrences of the indicator table and the standalone indicators.
 MACD = Recurrence("macd", ("close",), ("macd", "macd_signal", "macd_hist"),
                   {"fast": 12, "slow": 26, "signal": 9})
+# Takes an output of MACD, so it must follow it in a scan.
+PREVIOUS_HIST = Recurrence("previous", ("macd_hist",), ("previous_hist",))
 RSI = Recurrence("rsi", ("close",), ("rsi",), {"n": 14})
 FORCE = Recurrence("force", ("close", "volume"), ("force",), {"n": 13})
 EMA_14 = Recurrence("ema", ("close",), ("ema_14",), {"n": 14})

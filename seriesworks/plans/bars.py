@@ -8,7 +8,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,11 @@ def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.bar_quality_report(read_table(spark, tables_dir, "quote_bars"))
 
 
+def missing_bar_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of trading days on which a listed symbol has no clean bar, to be downloaded again."""
+    return src.missing_bar_ranges(read_table(spark, tables_dir, "quote_bars"), read_table(spark, tables_dir, "symbols"))
+
+
 def select_history(spark: SparkSession, tables_dir: str, exchange: str = "ALPHA",
                    start: str = "2019-01-01", end: str = "2020-12-31") -> DataFrame:
     """Clean bars of one exchange's symbols over a date range."""
@@ -103,6 +108,13 @@ def indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_indicator_csv(spark, out)
 
 
+def indicator_table_symbol(spark: SparkSession, tables_dir: str, symbol: str = "ZX500") -> DataFrame:
+    """The indicator job for one symbol, in any letter case: only its folder is written."""
+    out = fresh_dir(spark, "indicators")
+    write_indicator_table(spark, table_path(tables_dir, "quote_bars"), out, symbols=[symbol])
+    return read_indicator_csv(spark, out)
+
+
 def indicator_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The indicator table as a lazy DataFrame, without writing it."""
     return ind.indicator_table(clean(spark, tables_dir))
@@ -192,32 +204,65 @@ def atr_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Signals
 # ---------------------------------------------------------------------------
 
+def breakout_side() -> Column:
+    """Side on which a close lies strictly outside its Bollinger band, or NULL."""
+    return (F.when(F.col("close") > F.col("bb_2_upper"), F.lit("above"))
+            .when(F.col("close") < F.col("bb_2_lower"), F.lit("below")))
+
+
+def crossover_direction() -> Column:
+    """Direction in which the MACD line crosses its signal line, or NULL."""
+    previous, hist = F.col("previous_hist"), F.col("macd_hist")
+    return (F.when((previous <= 0) & (hist > 0), F.lit("up"))
+            .when((previous >= 0) & (hist < 0), F.lit("down")))
+
+
+def rsi_zone(high: float = 70.0, low: float = 30.0) -> Column:
+    """Overbought or oversold zone of an RSI strictly beyond its limits, or NULL."""
+    return (F.when(F.col("rsi") > high, F.lit("overbought"))
+            .when(F.col("rsi") < low, F.lit("oversold")))
+
+
 def bollinger_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days that closed strictly outside the 20-day two-deviation band."""
-    df = bollinger_bands(spark, tables_dir)
-    side = (F.when(F.col("close") > F.col("bb_2_upper"), F.lit("above"))
-            .when(F.col("close") < F.col("bb_2_lower"), F.lit("below")))
-    return (df.withColumn("side", side).where(F.col("side").isNotNull())
-            .select("symbol", "trade_date", "close", "bb_2_upper", "bb_2_lower", "side"))
+    df = bollinger_bands(spark, tables_dir).withColumn("side", breakout_side()).where("side IS NOT NULL")
+    return df.select("symbol", "trade_date", "close", "bb_2_upper", "bb_2_lower", "side")
 
 
 def macd_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which the MACD histogram changes sign, with the direction."""
-    df = macd(spark, tables_dir)
-    prev = F.lag("macd_hist").over(BARS.window())
-    hist = F.col("macd_hist")
-    direction = (F.when((prev <= 0) & (hist > 0), F.lit("up"))
-                 .when((prev >= 0) & (hist < 0), F.lit("down")))
-    return (df.withColumn("direction", direction).where(F.col("direction").isNotNull())
-            .select("symbol", "trade_date", "macd", "macd_signal", "direction"))
+    df = ind.scan(_bars(spark, tables_dir), [ind.MACD, ind.PREVIOUS_HIST])
+    df = df.withColumn("direction", crossover_direction()).where("direction IS NOT NULL")
+    return df.select("symbol", "trade_date", "macd", "macd_signal", "direction")
 
 
 def rsi_extremes(spark: SparkSession, tables_dir: str, high: float = 70.0, low: float = 30.0) -> DataFrame:
     """Days with RSI strictly above ``high`` (overbought) or below ``low`` (oversold)."""
-    df = rsi(spark, tables_dir)
-    zone = (F.when(F.col("rsi") > high, F.lit("overbought"))
-            .when(F.col("rsi") < low, F.lit("oversold")))
-    return df.withColumn("zone", zone).where(F.col("zone").isNotNull()).select("symbol", "trade_date", "rsi", "zone")
+    df = rsi(spark, tables_dir).withColumn("zone", rsi_zone(high, low)).where("zone IS NOT NULL")
+    return df.select("symbol", "trade_date", "rsi", "zone")
+
+
+SIGNALS = ["above", "below", "up", "down", "overbought", "oversold", "any"]
+
+
+def signal_outcomes(spark: SparkSession, tables_dir: str, ahead: int = 5) -> DataFrame:
+    """Return over the ``ahead`` bars that follow each kind of signal, beside that of any bar.
+
+    One row per signal, also for a signal that never occurs. All signals come
+    from one pass over each series; a bar with several counts under each.
+    """
+    bars = ind.bollinger_bands(_bars(spark, tables_dir))
+    bars = bars.withColumn("outcome", F.lead("close", ahead).over(BARS.window()) / F.col("close") - 1)
+    scanned = ind.scan(bars, [ind.MACD, ind.PREVIOUS_HIST, ind.RSI])
+    kinds = F.array_compact(F.array(breakout_side(), crossover_direction(), rsi_zone(), F.lit("any")))
+    found = scanned.select(F.explode(kinds).alias("signal"), "outcome").groupBy("signal").agg(
+        F.count("*").alias("n_signals"),
+        F.count("outcome").alias("n_known"),
+        F.avg("outcome").alias("mean_return"),
+        F.avg((F.col("outcome") > 0).cast("double")).alias("share_up"),
+    )
+    every = spark.createDataFrame([(s,) for s in SIGNALS], "signal string")
+    return every.join(found, "signal", "left").fillna(0, ["n_signals", "n_known"])
 
 
 # ---------------------------------------------------------------------------

@@ -372,3 +372,43 @@ FROM base JOIN bb USING (symbol, trade_date) JOIN mc USING (symbol, trade_date)
 """
 
 REFRESH_INDICATORS_SQL = INDICATOR_TABLE_SQL
+
+# Runs of an exchange's trading days on which a listed symbol has no clean bar.
+MISSING_BAR_RANGES_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+days AS (
+  SELECT exchange, trade_date, row_number() OVER (PARTITION BY exchange ORDER BY trade_date) AS n
+  FROM (SELECT DISTINCT s.exchange, c.trade_date FROM clean c JOIN symbols s ON s.symbol = c.symbol)
+),
+missing AS (
+  SELECT s.symbol, s.exchange, d.trade_date,
+    d.n - row_number() OVER (PARTITION BY s.symbol ORDER BY d.trade_date) AS run
+  FROM symbols s JOIN days d ON d.exchange = s.exchange
+    AND d.trade_date BETWEEN s.listed_on AND coalesce(s.delisted_on, DATE '9999-12-31')
+  WHERE (s.symbol, d.trade_date) NOT IN (SELECT (symbol, trade_date) FROM clean)
+)
+SELECT symbol, exchange, min(trade_date) AS from_date, max(trade_date) AS to_date, count(*) AS n_days
+FROM missing GROUP BY symbol, exchange, run
+"""
+
+INDICATOR_TABLE_SYMBOL_SQL = f"""
+SELECT * FROM ({INDICATOR_TABLE_SQL}) WHERE symbol = 'ZX500'
+"""
+
+# Return over the five bars after each signal, and after any bar.
+SIGNAL_OUTCOMES_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+outcomes AS (SELECT symbol, trade_date, lead(close, 5) OVER ({_W}) / close - 1 AS outcome FROM clean),
+found AS (
+  SELECT symbol, trade_date, side AS signal FROM ({BOLLINGER_BREAKOUTS_SQL})
+  UNION ALL SELECT symbol, trade_date, direction FROM ({MACD_CROSSOVERS_SQL})
+  UNION ALL SELECT symbol, trade_date, zone FROM ({RSI_EXTREMES_SQL})
+  UNION ALL SELECT symbol, trade_date, 'any' FROM clean
+),
+names AS (SELECT unnest(['above', 'below', 'up', 'down', 'overbought', 'oversold', 'any']) AS signal)
+SELECT n.signal, count(f.symbol) AS n_signals, count(o.outcome) AS n_known, avg(o.outcome) AS mean_return,
+  avg(CASE WHEN o.outcome > 0 THEN 1.0 WHEN o.outcome <= 0 THEN 0.0 END) AS share_up
+FROM names n LEFT JOIN found f ON f.signal = n.signal
+LEFT JOIN outcomes o ON o.symbol = f.symbol AND o.trade_date = f.trade_date
+GROUP BY n.signal
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seriesworks.functions import vectors as V
 from seriesworks.operators.blending import blend_tables
+from seriesworks.operators.comparison import tensor_changes
 from seriesworks.session import fresh_dir
 from seriesworks.sources import checkpoints as CK
 from seriesworks.sources.tables import read_table
@@ -67,6 +68,11 @@ def merge_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("family", "tensor_name", "chunk", "shape", "values", "source")
 
 
+def compare_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tensor, how far each fine-tuned checkpoint moved from its base, to see before blending them."""
+    return tensor_changes(_chunks(spark, tables_dir), "base", ["tuned-a", "tuned-b"])
+
+
 def vector_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chunks(spark, tables_dir).select(
         "ckpt_id", "tensor_name", "chunk",

@@ -57,6 +57,42 @@ SELECT a.ckpt_id, a.tensor_name, a.chunk AS chunk_a, b.chunk AS chunk_b,
 FROM c a JOIN c b ON a.ckpt_id = b.ckpt_id AND a.tensor_name = b.tensor_name AND len(a.v) = len(b.v)
 """
 
+COMPARE_CHECKPOINTS_SQL = f"""
+WITH c AS ({CHUNK_VECTORS_SQL}),
+whole AS (
+  SELECT family, role, tensor_name, any_value(shape) AS shape, flatten(list(v ORDER BY chunk)) AS v
+  FROM c GROUP BY family, role, tensor_name
+),
+pairs AS (
+  SELECT DISTINCT a.family, b.role AS tuned FROM whole a JOIN whole b ON a.family = b.family
+  WHERE a.role = 'base' AND b.role IN ('tuned-a', 'tuned-b')
+),
+names AS (
+  SELECT DISTINCT p.family, p.tuned, w.tensor_name
+  FROM pairs p JOIN whole w ON w.family = p.family AND (w.role = 'base' OR w.role = p.tuned)
+),
+both_sides AS (
+  SELECT n.*, a.v AS a, b.v AS b,
+    CASE WHEN b.v IS NULL THEN 'base only' WHEN a.v IS NULL THEN 'tuned only'
+         WHEN a.shape <> b.shape OR len(a.v) <> len(b.v) THEN 'shape differs'
+         WHEN a.v = b.v THEN 'same' ELSE 'changed' END AS status
+  FROM names n
+  LEFT JOIN whole a ON a.family = n.family AND a.tensor_name = n.tensor_name AND a.role = 'base'
+  LEFT JOIN whole b ON b.family = n.family AND b.tensor_name = n.tensor_name AND b.role = n.tuned
+),
+changes AS (
+  SELECT *, CASE WHEN status IN ('same', 'changed')
+    THEN list_transform(range(1, len(a) + 1), lambda j: b[j] - a[j]) END AS d
+  FROM both_sides
+)
+SELECT family, tuned, tensor_name, status,
+  sqrt(list_sum(list_transform(d, lambda x: x * x))) AS l2_change,
+  list_max(list_transform(d, lambda x: abs(x))) AS max_change,
+  sqrt(list_sum(list_transform(d, lambda x: x * x)))
+    / nullif(sqrt(list_sum(list_transform(a, lambda x: x * x))), 0) AS relative_change
+FROM changes
+"""
+
 APPEND_ROWS_SQL = """
 SELECT CASE WHEN regexp_extract(ckpt_name, '^(.*)-[^-]*$', 1) = 'tuned-a' THEN 0 ELSE 1 END AS source,
   ckpt_id, tensor_name, chunk, "values"

@@ -9,7 +9,7 @@ combines map-side before the shuffle, so repeated rows cost no extra pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesworks.functions.text import normalize_code
@@ -143,9 +143,26 @@ def land_bars(
     write_by_symbol(quarantined_bars(raw), quarantine_path, order_by="src_file")
 
 
-def read_landed(spark: SparkSession, clean_path: str) -> DataFrame:
-    """Read a clean table written by :func:`land_bars`, in the usual column order."""
-    return spark.read.parquet(clean_path).select(*BAR_COLUMNS)
+def missing_bar_ranges(raw: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Unbroken runs of trading days on which a listed symbol has no valid bar.
+
+    An exchange trades on the days on which any of its symbols has a valid bar.
+    A run goes on while the exchange's next trading day is missing too, so
+    weekends and holidays do not split it.
+    """
+    valid = tag_raw_bars(raw).where(F.col("reason").isNull()).select("symbol", "trade_date").distinct()
+    listed = symbols.select("symbol", "exchange", "listed_on", "delisted_on")
+    days = valid.join(listed, "symbol").select("exchange", "trade_date").distinct()
+    # One exchange's calendar is a few thousand days at most.
+    days = days.withColumn("day_no", F.row_number().over(Window.partitionBy("exchange").orderBy("trade_date")))
+    due = listed.join(days, "exchange").where(
+        (F.col("trade_date") >= F.col("listed_on"))
+        & (F.col("delisted_on").isNull() | (F.col("trade_date") <= F.col("delisted_on"))))
+    missing = due.join(valid, ["symbol", "trade_date"], "left_anti")
+    run = F.col("day_no") - F.row_number().over(Window.partitionBy("symbol").orderBy("trade_date"))
+    return missing.withColumn("run", run).groupBy("symbol", "exchange", "run").agg(
+        F.min("trade_date").alias("from_date"), F.max("trade_date").alias("to_date"), F.count("*").alias("n_days"),
+    ).drop("run")
 
 
 def bar_quality_report(raw: DataFrame) -> DataFrame:

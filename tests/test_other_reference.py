@@ -54,6 +54,8 @@ CASES = [
     ("vector_arithmetic", checkpoints.vector_arithmetic, CQ.VECTOR_ARITHMETIC_SQL, FTC),
     ("vector_total", checkpoints.vector_total, CQ.VECTOR_TOTAL_SQL, ["ckpt_id"]),
     ("pairwise_dot", checkpoints.pairwise_dot, CQ.PAIRWISE_DOT_SQL, ["ckpt_id", "tensor_name", "chunk_a", "chunk_b"]),
+    ("compare_checkpoints", checkpoints.compare_checkpoints, CQ.COMPARE_CHECKPOINTS_SQL,
+     ["family", "tuned", "tensor_name"]),
     ("append_rows", checkpoints.append_rows, CQ.APPEND_ROWS_SQL, []),
     ("merge_checkpoints", checkpoints.merge_checkpoints, CQ.MERGE_CHECKPOINTS_SQL, FTC),
 ]
