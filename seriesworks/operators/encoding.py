@@ -2,44 +2,43 @@
 
 The vocabulary is the sorted distinct values of a column (NULL last); category
 ``j`` of ``k`` gets id ``j`` and a vector with its single 1 at position
-``k-1-j`` (a reversed positional layout).  Applying it is a broadcast
-left join on null-safe equality, after the vocabulary's size is checked.
+``k-1-j`` (a reversed positional layout).  The vocabulary is an ordinary table
+of any length: vectors are built from its ids where they are needed, and
+applying it is a left join on null-safe equality.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
+from seriesworks.session import cut_lineage
 
 
-def _vector(k: int, hot_position: Column) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda p: F.when(p == hot_position, F.lit(1)).otherwise(F.lit(0)),
-    )
+def _vector(k: int, cat_id: Column) -> Column:
+    """``k`` zeros with a 1 at position ``k-1-cat_id``."""
+    return F.concat(F.array_repeat(F.lit(0), F.lit(k - 1) - cat_id), F.array(F.lit(1)), F.array_repeat(F.lit(0), cat_id))
 
 
-def fit_vocabulary(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def fit_vocabulary(df: DataFrame, col: str) -> DataFrame:
     """Vocabulary ``(cat_name, cat_id, onehot)`` of the distinct values of ``col``.
 
-    The distinct values are gathered once, at most ``max_categories + 1`` of
-    them, so a column with too many categories fails with a clear error
-    instead of building vectors quadratic in its size.  The fitted vocabulary
-    is a small local table, so replaying it never recomputes the fit.
+    The values are sorted across tasks and numbered by their partition's start
+    and their place in it, so none passes through the driver.  The numbered
+    table is kept in the checkpoint folder: replaying it never repeats the fit.
     """
-    distinct = df.select(F.col(col).alias("cat_name")).distinct()
-    values = [r["cat_name"] for r in distinct.limit(max_categories + 1).collect()]
-    if len(values) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories")
-    if not values:
+    names = df.select(F.col(col).alias("cat_name")).distinct().orderBy(F.col("cat_name").asc_nulls_last())
+    # The id holds the partition above its lowest 33 bits and the row's place below.
+    placed = cut_lineage(names.withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.select("cat_name", F.shiftright("_at", 33).alias("_part"), F.col("_at").bitwiseAND((1 << 33) - 1).alias("_row"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    starts = placed.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    numbered = placed.join(starts, "_part").select("cat_name", (F.col("_start") + F.col("_row")).cast("int").alias("cat_id"))
+    vocabulary = cut_lineage(numbered)
+    k = vocabulary.count()
+    if not k:
         raise ValueError(f"{col} has no values to encode")
-    # Ascending with NULL last; Python's string order equals Spark's binary UTF-8 order.
-    ordered = sorted(v for v in values if v is not None) + ([None] if None in values else [])
-    k = len(ordered)
-    rows = [(name, j, [1 if p == k - 1 - j else 0 for p in range(k)]) for j, name in enumerate(ordered)]
-    return df.sparkSession.createDataFrame(rows, "cat_name string, cat_id int, onehot array<int>")
+    return vocabulary.withColumn("onehot", _vector(k, F.col("cat_id")))
 
 
 def vocabulary_from_ids(spark, categories: list[tuple[str | None, int]]) -> DataFrame:
@@ -52,7 +51,7 @@ def vocabulary_from_ids(spark, categories: list[tuple[str | None, int]]) -> Data
         raise ValueError("category names must be unique")
     k = len(categories)
     df = spark.createDataFrame(categories, "cat_name string, cat_id int")
-    return df.select("cat_name", "cat_id", _vector(k, F.lit(k - 1) - F.col("cat_id")).alias("onehot"))
+    return df.select("cat_name", "cat_id", _vector(k, F.col("cat_id")).alias("onehot"))
 
 
 def vocabulary_from_map(spark, entries: list[tuple[str | None, int | None]]) -> DataFrame:
@@ -70,10 +69,10 @@ def vocabulary_from_map(spark, entries: list[tuple[str | None, int | None]]) ->
 
 
 def onehot_array(df: DataFrame, col: str, vocabulary: DataFrame, out_col: str | None = None,
-                 unseen: str = "zeros", max_categories: int = MAX_CATEGORIES,
-                 replace: bool = False) -> DataFrame:
+                 unseen: str = "zeros", replace: bool = False) -> DataFrame:
     """Add the vocabulary vector of ``col`` as ``out_col`` (default ``{col}_onehot``).
 
+    ``vocabulary`` needs ``cat_name`` and ``cat_id``, ids 0..k-1, each once.
     ``unseen="zeros"`` gives an all-zero vector for a value outside the
     vocabulary; ``unseen="error"`` fails the job.  A NULL value takes the
     vocabulary's NULL entry when it has one.  With ``replace`` the vector takes
@@ -81,18 +80,15 @@ def onehot_array(df: DataFrame, col: str, vocabulary: DataFrame, out_col: str |
     """
     out_col = out_col or f"{col}_onehot"
     k = vocabulary.count()
-    if k > max_categories:
-        raise ValueError(f"vocabulary of {k} categories exceeds the limit of {max_categories}")
-    voc = vocabulary.select(F.col("cat_name").alias("__cat"), F.col("onehot").alias("__vec"))
-    voc = F.broadcast(voc)
+    voc = vocabulary.select(F.col("cat_name").alias("__cat"), F.col("cat_id").alias("__id"))
     joined = df.join(voc, df[col].eqNullSafe(voc["__cat"]), "left")
     if unseen == "error":
-        value = F.when(F.col("__vec").isNull(),
-                       F.raise_error(F.concat(F.lit("unseen category: "), F.col(col).cast("string"))))
-        value = F.coalesce(F.col("__vec"), value.cast("array<int>"))
+        name = F.coalesce(F.col(col).cast("string"), F.lit("NULL"))
+        missing = F.raise_error(F.concat(F.lit("unseen category: "), name)).cast("array<int>")
     else:
-        value = F.coalesce(F.col("__vec"), F.array_repeat(F.lit(0), k))
-    out = joined.withColumn(out_col, value).drop("__cat", "__vec")
+        missing = F.array_repeat(F.lit(0), k)
+    value = F.when(F.col("__id").isNull(), missing).otherwise(_vector(k, F.col("__id")))
+    out = joined.withColumn(out_col, value).drop("__cat", "__id")
     if replace:
         cols = [out_col if c == col else c for c in df.columns]
         out = out.select(*cols) if out_col != col else out

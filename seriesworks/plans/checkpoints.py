@@ -115,19 +115,28 @@ def vector_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def pairwise_dot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dot products of every ordered pair of equal-length chunks within each tensor.
+def chunk_dots(chunks: DataFrame, block_chunks: int = 64) -> DataFrame:
+    """Dot products of every ordered pair of equal-length chunks of a tensor.
 
-    An equi-join on (checkpoint, tensor, vector length); the output itself has
-    one row per pair.
+    ``chunks`` has ``ckpt_id, tensor_name, chunk, v``.  A tensor's chunks are cut
+    into blocks and joined block by block, so a large tensor spreads over many
+    tasks; one of a single block is joined as it is.
     """
-    chunks = _chunks(spark, tables_dir).select("ckpt_id", "tensor_name", "chunk", "v",
-                                                F.size("v").alias("n"))
-    left = chunks.select("ckpt_id", "tensor_name", "n", F.col("chunk").alias("chunk_a"), F.col("v").alias("va"))
-    right = chunks.select("ckpt_id", "tensor_name", "n", F.col("chunk").alias("chunk_b"), F.col("v").alias("vb"))
-    pairs = left.join(right, ["ckpt_id", "tensor_name", "n"], "inner")
-    return pairs.select("ckpt_id", "tensor_name", "chunk_a", "chunk_b",
-                        V.dot(F.col("va"), F.col("vb")).alias("dot"))
+    tensor = ["ckpt_id", "tensor_name"]
+    blocks = chunks.select(*tensor, "chunk", "v", F.size("v").alias("n"), F.floor(F.col("chunk") / block_chunks).alias("own"))
+    last = blocks.groupBy(*tensor).agg(F.max("own").alias("last"))
+    spread = blocks.join(last, tensor).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last"))))
+    left = spread.select(*tensor, "n", F.col("own").alias("block_a"), F.col("other").alias("block_b"),
+                         F.col("chunk").alias("chunk_a"), F.col("v").alias("va"))
+    right = spread.select(*tensor, "n", F.col("other").alias("block_a"), F.col("own").alias("block_b"),
+                          F.col("chunk").alias("chunk_b"), F.col("v").alias("vb"))
+    pairs = left.join(right, [*tensor, "n", "block_a", "block_b"])
+    return pairs.select(*tensor, "chunk_a", "chunk_b", V.dot(F.col("va"), F.col("vb")).alias("dot"))
+
+
+def pairwise_dot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dot products of every ordered pair of equal-length chunks within each tensor."""
+    return chunk_dots(_chunks(spark, tables_dir))
 
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

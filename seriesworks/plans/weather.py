@@ -12,12 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from seriesworks.operators import encoding as E
 from seriesworks.operators import scaling as S
 from seriesworks.operators.sequences import masked_windows
 from seriesworks.operators.series import Series
-from seriesworks.session import fresh_dir
+from seriesworks.session import cut_lineage, fresh_dir
 from seriesworks.sources.tables import read_table
 from seriesworks.sources.weather import latest_forecasts, latest_observations
 
@@ -40,12 +39,16 @@ def forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_forecasts(read_table(spark, tables_dir, "weather_fcst"))
 
 
+def stored_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest observations, chosen once for jobs that fit on them and use them again."""
+    return cut_lineage(observations(spark, tables_dir))
+
+
 def fit_state(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Global bounds ``(column, min, max)`` and the weather vocabulary, fitted once.
 
-    Both are small (three bound rows; a vocabulary checked against a size
-    limit), so they are gathered and kept as local tables: every later use
-    replays the same state without rescanning the observations.
+    The three bound rows become a local table and the vocabulary a checkpointed
+    one: every later use replays the same state without rescanning ``obs``.
     """
     bounds = S.fit_minmax(obs, SCALED).collect()
     spark = obs.sparkSession
@@ -63,7 +66,7 @@ def apply_state(df: DataFrame, bounds: DataFrame, vocabulary: DataFrame,
 
 def prepare_weather_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit bounds and vocabulary on observations and write bounds, vocabulary and features."""
-    obs = observations(spark, tables_dir)
+    obs = stored_observations(spark, tables_dir)
     bounds, vocabulary = fit_state(obs)
     out = fresh_dir(spark, "weather-features")
     bounds.write.parquet(f"{out}/bounds")
@@ -75,14 +78,14 @@ def prepare_weather_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation features as a lazy DataFrame (state fitted on the same rows)."""
-    obs = observations(spark, tables_dir)
+    obs = stored_observations(spark, tables_dir)
     bounds, vocabulary = fit_state(obs)
     return apply_state(obs, bounds, vocabulary)
 
 
 def replay_weather_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast features with the state fitted on observations, not refitted."""
-    bounds, vocabulary = fit_state(observations(spark, tables_dir))
+    bounds, vocabulary = fit_state(stored_observations(spark, tables_dir))
     return apply_state(forecasts(spark, tables_dir), bounds, vocabulary)
 
 
@@ -97,7 +100,7 @@ def save_state(bounds: DataFrame, vocabulary: DataFrame, columns: list[str], pat
 
 def load_state(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, list[str]]:
     bounds = spark.read.schema("column string, min double, max double").parquet(os.path.join(path, "bounds"))
-    vocabulary = spark.read.schema("cat_name string, cat_id int, onehot array<int>") \
+    vocabulary = spark.read.schema("cat_name string, cat_id int") \
         .parquet(os.path.join(path, "vocabulary"))
     params = json.loads(spark.read.text(os.path.join(path, "params")).first()["value"])
     return bounds, vocabulary, params["columns"]
@@ -105,8 +108,7 @@ def load_state(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, li
 
 def fitted_state_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save, reload in a new session and apply without refitting."""
-    obs = observations(spark, tables_dir)
-    bounds, vocabulary = fit_state(obs)
+    bounds, vocabulary = fit_state(stored_observations(spark, tables_dir))
     path = fresh_dir(spark, "weather-state")
     save_state(bounds, vocabulary, FEATURE_COLUMNS, path)
     fresh = spark.newSession()
@@ -152,7 +154,7 @@ def station_windows(spark: SparkSession, tables_dir: str, in_len: int = 6, out_l
     Forecast features are joined onto each observation row before windowing,
     so the replacement comes from the window's own last row.
     """
-    obs = observations(spark, tables_dir)
+    obs = stored_observations(spark, tables_dir)
     bounds, vocabulary = fit_state(obs)
     feats = apply_state(obs, bounds, vocabulary)
     fc = apply_state(forecasts(spark, tables_dir), bounds, vocabulary).select(
@@ -180,8 +182,6 @@ def build_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-
-
 def weather_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: days with both a forecast and an observed maximum temperature, and the
     forecast's mean error (bias), mean absolute error and root mean squared error.

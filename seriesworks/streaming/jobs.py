@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesworks.session import cut_lineage, path_exists
+from seriesworks.session import path_exists
 from seriesworks.functions import vectors as V
 from seriesworks.operators import classifier as C
 from seriesworks.operators import metrics as M
@@ -126,12 +126,32 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
     touches, the winner per (symbol, trade_date) chosen as in batch landing,
     and those symbols' folders are replaced.  Invalid rows are written per
     batch, leaving out rows already quarantined by an earlier batch.
+
+    The merged rows are kept beside the stream's progress until the next batch.
+    A batch that failed while it replaced folders starts from them when it runs
+    again, so rows of earlier batches survive a half-replaced folder.
     """
     rows = read_stream(spark, source, "quote_bars", max_files_per_trigger)
+    kept = os.path.join(checkpoint, "merged")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tagged = src.tag_raw_bars(batch)
-        touched = tagged.select("symbol").distinct()
+        if not is_kept(batch_id):
+            merge(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(kept)
+        src.write_by_symbol(spark.read.parquet(kept).drop("batch_id"), clean_path)
+        bad = src.quarantined_bars(batch).withColumn("batch_id", F.lit(batch_id))
+        q_path = os.path.join(quarantine_path, f"batch_id={batch_id}")
+        if path_exists(spark, quarantine_path):
+            earlier = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+            earlier = earlier.where(F.col("batch_id") < batch_id)
+            bad = bad.join(earlier.select("src_file", "line_no"), ["src_file", "line_no"], "left_anti")
+        bad.drop("batch_id").write.mode("overwrite").parquet(q_path)
+
+    def is_kept(batch_id: int) -> bool:
+        return path_exists(spark, os.path.join(kept, "_SUCCESS")) and \
+            not spark.read.parquet(kept).where(F.col("batch_id") == batch_id).isEmpty()
+
+    def merge(batch: DataFrame) -> DataFrame:
+        touched = src.tag_raw_bars(batch).select("symbol").distinct()
         incoming = src.clean_bars(batch)
         merged_input = incoming
         if path_exists(spark, clean_path):
@@ -141,16 +161,7 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
             F.max(F.struct("downloaded_at", "src_file", *[c for c in src.BAR_COLUMNS
                                                           if c not in ("symbol", "trade_date", "downloaded_at",
                                                                        "src_file")])).alias("w"))
-        merged = best.select("symbol", "trade_date", *[F.col(f"w.{c}").alias(c) for c in src.BAR_COLUMNS[2:]])
-        merged = cut_lineage(merged)
-        src.write_by_symbol(merged, clean_path)
-        bad = src.quarantined_bars(batch).withColumn("batch_id", F.lit(batch_id))
-        q_path = os.path.join(quarantine_path, f"batch_id={batch_id}")
-        if path_exists(spark, quarantine_path):
-            earlier = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-            earlier = earlier.where(F.col("batch_id") < batch_id)
-            bad = bad.join(earlier.select("src_file", "line_no"), ["src_file", "line_no"], "left_anti")
-        bad.drop("batch_id").write.mode("overwrite").parquet(q_path)
+        return best.select("symbol", "trade_date", *[F.col(f"w.{c}").alias(c) for c in src.BAR_COLUMNS[2:]])
 
     writer = rows.writeStream.foreachBatch(upsert)
     return _start(writer, checkpoint, available_now)

@@ -220,3 +220,31 @@ def test_vector_to_columns_and_back(spark):
     assert wide.columns == ["id", "v_0", "v_1"]
     back = Q.assemble_features(wide, ["v_0", "v_1"], out_col="v")
     assert sorted((r.id, r.v) for r in back.collect()) == [(0, [1.0, 2.0]), (1, [3.0, 4.0])]
+
+
+def test_vocabulary_of_many_categories(spark):
+    names = [f"c{i:05d}" for i in range(12_000)]
+    df = spark.createDataFrame([(n,) for n in names[::-1]] + [(None,)], "category string").repartition(7)
+    vocabulary = E.fit_vocabulary(df, "category")
+    ids = {r.cat_name: r.cat_id for r in vocabulary.select("cat_name", "cat_id").collect()}
+    assert ids == {n: i for i, n in enumerate([*names, None])}
+    row = E.onehot_array(df.where("category = 'c00007'"), "category", vocabulary).first()
+    assert len(row.category_onehot) == 12_001 and row.category_onehot.index(1) == 12_000 - 7 and sum(row.category_onehot) == 1
+
+
+def test_one_large_tensor_is_paired_in_several_tasks(spark):
+    from seriesworks.plans.checkpoints import chunk_dots
+
+    chunks = spark.createDataFrame([(1, "w", i, [float(i), 1.0] if i else [2.0]) for i in range(40)],
+                                   "ckpt_id long, tensor_name string, chunk int, v array<double>")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = chunk_dots(chunks, block_chunks=8).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(rows) == 39 * 39 + 1 and len({r.task for r in rows}) > 3
+    assert {(r.chunk_a, r.chunk_b): r.dot for r in rows} == {(a, b): a * b + 1.0 for a in range(1, 40) for b in range(1, 40)} | {(0, 0): 4.0}
