@@ -84,7 +84,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return range_hashes(hashes, starts, starts + size)
 
 
-def in_chunks(texts: list[str | None], limit: int = 2 << 20) -> Iterator[slice]:
+def in_chunks(texts: list[str | None], limit: int = 1 << 20) -> Iterator[slice]:
     """Slices of consecutive texts of about ``limit`` characters, a longer text alone.
 
     Bounds the memory of the arrays built per slice whatever the batch size.
