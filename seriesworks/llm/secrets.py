@@ -18,7 +18,7 @@ PATTERNS = [
     ("assign", ASSIGN, 2, 12),
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
-    ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Z+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,}", 0, 32),
+    ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,}", 0, 32),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
 MASK = "[secret]"
