@@ -24,10 +24,13 @@ from seriesworks.llm.boosting import BoostedTrees
 
 TRAINING_PAGES = 300
 
-# Elements whose content is never text of the page.
-HIDDEN = "script|style|template|noscript|textarea|select|iframe|svg|head"
+# Elements whose content is never text of the page. The head is none of them: its end
+# tag may be left out, and what it holds is hidden by itself.
+HIDDEN = "script|style|template|noscript|noframes|textarea|select|iframe|svg|title"
+# The rest of a start tag that closes itself; a slash may also end an unquoted value.
+SELF_CLOSED = r"(?>=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)|[^>=])*?/>"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|$)|<({HIDDEN})(?=[\s/>])(?:{SELF_CLOSED}|[^>]*>.*?(?:</\1\s*>|$))|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I)
 BLOCKS = frozenset("html body main article section header footer nav aside form div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure figcaption address details summary fieldset hr button label".split())
 VOID = frozenset({"hr"})
