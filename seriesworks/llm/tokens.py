@@ -106,12 +106,24 @@ def encoder(path: str) -> Callable[[str], bytes]:
     return encode
 
 
+def spread_by_bytes(texts: DataFrame, tasks: int) -> DataFrame:
+    """The rows dealt over ``tasks`` tasks that get about equal bytes of text.
+
+    ``texts`` needs ``doc_id``, ``text`` and ``n_bytes``. Each partition deals its
+    texts in order of size, so every task gets its share of long and short ones.
+    """
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    dealt = texts.sortWithinPartitions("n_bytes", "doc_id", "text").withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "task").drop("task")
+
+
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
     """Token count of every text, for budgets and length filters.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. Rows
     come back one for one, repeated ones too, as ``doc_id, n_bytes`` (UTF-8),
     ``n_tokens, over_limit``. A null text counts as empty: no bytes, no tokens.
+    Texts are spread over the session's number of shuffle partitions by their bytes.
     Only lengths leave the Python workers.
     """
 
@@ -125,7 +137,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
             })
 
     sized = documents.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-    counted = sized.mapInPandas(lengths, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = spread_by_bytes(sized, tasks).mapInPandas(lengths, "doc_id bigint, n_bytes bigint, n_tokens bigint")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
