@@ -23,7 +23,7 @@ from seriesworks.llm.words import BASE, in_chunks, mix, range_hashes, split_word
 SHINGLE_WORDS = 5
 # 24 bands of 5 values miss a pair of similarity 0.85 about once in a million.
 BANDS, BAND_VALUES = 24, 5
-BLOCK_DOCUMENTS = 2000
+BLOCK_SHINGLES = 1_000_000
 MARK_BITS = 1 << 23
 _UNSET = np.uint64((1 << 64) - 1)
 
@@ -105,25 +105,43 @@ def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def linked_labels(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
     """For each set the index of a set it is connected with, equal within a component.
 
-    Two sets are linked if 100 * intersection >= min_percent * union. Counts the
-    shared elements of one set with all others at a time, and stops once all
-    are connected.
+    Two sets are linked if 100 * intersection >= min_percent * union. Linked sets
+    share one of their rarest elements: so many of each set that the others alone
+    are too few for a link. Only sets that do, and whose sizes allow a link, are
+    compared in full, and none once they are connected.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(n), sizes)
-    _, element = np.unique(np.concatenate(sets), return_inverse=True)
-    by_element = np.argsort(element, kind="stable")
-    holders = owner[by_element]
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(element))])
     first = np.concatenate([[0], np.cumsum(sizes)])
-    labels = np.arange(n)
+    owner = np.repeat(np.arange(n), sizes)
+    _, element, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(uses), np.int64)
+    rarity[np.argsort(uses, kind="stable")] = np.arange(len(uses))
+    element = np.sort(owner << 32 | rarity[element]) & (1 << 32) - 1  # of each set, rarest first
+
+    rare = np.arange(len(element)) - first[owner] <= sizes[owner] - -(-min_percent * sizes[owner] // 100)
+    rare_element, rare_owner = element[rare], owner[rare]
+    by_element = np.argsort(rare_element, kind="stable")
+    holders = rare_owner[by_element]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(rare_element, minlength=len(uses)))])
+    labels, marked, near = np.arange(n), np.zeros(len(uses), bool), np.zeros(n, bool)
     for i in range(n):
         own = element[first[i]:first[i + 1]]
-        shared = np.bincount(np.concatenate([holders[a:b] for a, b in zip(bounds[own], bounds[own + 1])]), minlength=n)
-        joined = np.unique(labels[100 * shared >= min_percent * (sizes[i] + sizes - shared)])
-        if len(joined) > 1:
-            labels[np.isin(labels, joined)] = joined[0]
+        near[:] = False
+        own_rare = own[: np.count_nonzero(rare[first[i]:first[i + 1]])]
+        for e in own_rare[bounds[own_rare + 1] - bounds[own_rare] > 1]:
+            near[holders[bounds[e]:bounds[e + 1]]] = True
+        others = np.flatnonzero(near & (labels != labels[i]))
+        small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+        others = others[(others > i) & (100 * small >= min_percent * large)]
+        if not len(others):
+            continue
+        marked[own] = True
+        shared = np.array([np.count_nonzero(marked[element[first[j]:first[j + 1]]]) for j in others])
+        marked[own] = False
+        linked = others[100 * shared >= min_percent * (sizes[i] + sizes[others] - shared)]
+        if len(linked):
+            labels[np.isin(labels, labels[linked])] = labels[i]
             if (labels == labels[0]).all():
                 break
     return labels
@@ -149,7 +167,7 @@ def near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
     rows = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     loose = connected_components(rows.join(shared.select("band", "low"), "band").select("doc_id", "low"))
-    links = _confirmed(documents, loose, min_percent)
+    links = _confirmed(documents, loose, sketches, min_percent)
     confirmed = connected_components(links).select(F.col("node").alias("first_id"), "component")
 
     member = sketches.join(classes, "content", "left").join(confirmed, "first_id", "left")
@@ -157,15 +175,16 @@ def near_duplicates(documents: DataFrame, min_percent: int = 85) -> DataFrame:
     return member.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def _confirmed(documents: DataFrame, loose: DataFrame, min_percent: int) -> DataFrame:
+def _confirmed(documents: DataFrame, loose: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
     """Links that connect the members of each loose group as the full sets do.
 
-    A group of more than BLOCK_DOCUMENTS members is cut into blocks, and every
-    pair of blocks is compared in a task of its own.
+    A group with more than BLOCK_SHINGLES shingles is cut into blocks of about
+    that many, and every pair of blocks is compared in a task of its own.
     """
     loose = stored(loose)
     members = loose.select("node", F.col("component").alias("grp")).union(loose.select("component", "component").distinct())
-    blocks = loose.groupBy(F.col("component").alias("grp")).agg(F.ceil((F.count("*") + 1) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    sizes = members.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    blocks = sizes.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "grp").select(F.col("node").alias("doc_id"), "grp", "blocks", block.alias("block"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(

@@ -46,7 +46,7 @@ def text_statistics(texts: list[str | None]) -> np.ndarray:
             continue
         a, b, n = words.starts[start], words.ends[end - 1], end - start
         own = words.hashes[start:end]
-        grams = shingles[start:max(end - 2, start + 1)]
+        grams = shingles[start:max(end - 2, start)]
         shares = np.bincount(kinds[a:b], minlength=6) / (b - a)
         out[i] = [*shares[1:], shares[0], np.log(n), np.log((b - a) / n), len(np.unique(own)) / n,
                   len(np.unique(grams)) / max(1, len(grams)), np.mean(own[1:] == own[:-1]) if n > 1 else 0, lines[a:b].sum() / n]

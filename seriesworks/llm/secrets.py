@@ -89,8 +89,8 @@ def mask_secrets(documents: DataFrame, **options) -> DataFrame:
     Columns and rows stay as they are but for ``text`` and, if present,
     ``n_chars``. See ``find_secrets`` for the options and the odd cases.
     """
-    secrets = find_secrets(documents, **options)
     live = F.filter("secrets", lambda s: ~s["example"])
+    secrets = find_secrets(documents, **options).select("doc_id", live.alias("live")).where(F.size("live") > 0).dropDuplicates(["doc_id"])
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def mask(state: Column, span: Column) -> Column:
@@ -98,12 +98,13 @@ def mask_secrets(documents: DataFrame, **options) -> DataFrame:
         new = F.concat(state["done"], gap, F.when(span["start"] >= state["at"], F.lit(MASK)).otherwise(F.lit("")))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("done"))
 
-    masked = F.aggregate(live, begin, mask)
-    text = F.when(F.size(live) > 0, F.concat(masked["done"], F.substring(F.col("text"), masked["at"] + 1, F.length("text")))).otherwise(F.col("text"))
-    changed = documents.join(secrets.where(F.size(live) > 0), "doc_id", "left").withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(text))
-    if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return changed.select(documents.columns)
+    masked = F.aggregate("live", begin, mask)
+    text = F.concat(masked["done"], F.substring(F.col("text"), masked["at"] + 1, F.length("text")))
+    # The row goes along as one value, so that its columns may have any name.
+    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row")).join(secrets, "doc_id", "left")
+    rows = rows.select("row", F.when(F.col("live").isNotNull(), text).alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked")}
+    return rows.select(*[F.coalesce(changed[c], f"row.{c}").alias(c) if c in changed else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

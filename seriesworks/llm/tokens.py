@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 800_000  # about 170 MB in each Python worker
+CACHED_PIECES = 200_000  # about 45 MB in each Python worker
 # The split rule of byte-level BPE files, as the tokenizers library applies it.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Up to here, every Unicode version sorts characters into the same classes.

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import time
 
 import numpy as np
 
@@ -44,7 +45,7 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
     base = made_up_texts()[65].split(" ")[:80]
     texts = {i: " ".join([*base[:i], f"new{i}", *base[i + 1:]]) for i in range(30)} | {99: " ".join(base)}
     _, root = expected_components(texts)
@@ -101,3 +102,12 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicates(none).count() == 0
     assert repeated_passages.remove_repeated_passages(none).count() == 0
     assert embedding_duplicates.embedding_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+def test_many_similar_sets_below_the_threshold_take_little_time():
+    draws = np.random.default_rng(1)
+    common = np.arange(1500)
+    sets = [np.sort(np.concatenate([common, draws.integers(2000, 1 << 60, 350)])) for _ in range(2000)]
+    began = time.process_time()
+    labels = near_duplicates.linked_labels(sets, 85)
+    assert len(set(labels.tolist())) == 2000 and time.process_time() - began < 10
