@@ -27,12 +27,7 @@ INDICATOR_SCHEMA = T.StructType([
     *[T.StructField(c, T.DoubleType()) for c in ind.INDICATOR_COLUMNS[7:]],
 ])
 
-CLEAN_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("trade_date", T.DateType()),
-    *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")],
-    T.StructField("volume", T.LongType()), T.StructField("currency", T.StringType()),
-    T.StructField("src_file", T.StringType()), T.StructField("downloaded_at", T.TimestampNTZType()),
-])
+CLEAN_SCHEMA = src.CLEAN_SCHEMA
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +42,8 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all raw bar files, write clean and quarantined rows, return the clean table."""
     out = fresh_dir(spark, "landed-bars")
-    src.land_bars(spark, table_path(tables_dir, "quote_bars"), f"{out}/clean", f"{out}/quarantine")
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean").select(*src.BAR_COLUMNS)
+    src.land_bars(spark, table_path(tables_dir, "quote_bars"), out)
+    return src.landed_bars(spark, out)
 
 
 def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +60,11 @@ def missing_bar_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.missing_bar_ranges(read_table(spark, tables_dir, "quote_bars"), read_table(spark, tables_dir, "symbols"))
 
 
+def restated_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose prices a newer download changed."""
+    return src.restated_bars(read_table(spark, tables_dir, "quote_bars"))
+
+
 def select_history(spark: SparkSession, tables_dir: str, exchange: str = "ALPHA",
                    start: str = "2019-01-01", end: str = "2020-12-31") -> DataFrame:
     """Clean bars of one exchange's symbols over a date range."""

@@ -44,6 +44,23 @@ WHERE NOT (trade_date IS NOT NULL
   AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND low <= high)
 """
 
+# Valid rows whose prices differ from those of the row before, in the order of downloads.
+RESTATED_BARS_SQL = r"""
+WITH valid AS (
+  SELECT DISTINCT upper(regexp_extract(string_split(src_file, '/')[-1], 'bars_(.*?)_daily_', 1)) AS symbol,
+    trade_date, src_file, line_no, downloaded_at, open, high, low, close
+  FROM quote_bars
+  WHERE trade_date IS NOT NULL AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)
+    AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND low <= high
+), pairs AS (
+  SELECT *, lag(open) OVER w AS o, lag(high) OVER w AS h, lag(low) OVER w AS l, lag(close) OVER w AS c
+  FROM valid WINDOW w AS (PARTITION BY symbol, trade_date ORDER BY downloaded_at, src_file, line_no)
+)
+SELECT symbol, trade_date, src_file, line_no, downloaded_at, c AS old_close, close AS new_close,
+  greatest(abs(open / o - 1), abs(high / h - 1), abs(low / l - 1), abs(close / c - 1)) AS max_change
+FROM pairs WHERE open <> o OR high <> h OR low <> l OR close <> c
+"""
+
 BAR_QUALITY_REPORT_SQL = r"""
 WITH tagged AS (
   SELECT *,

@@ -11,15 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriesworks.functions.text import normalize_code
 from seriesworks.sources.tables import SCHEMAS
+from seriesworks.sources.versions import current_rows, replace_symbols
 
 BAR_COLUMNS = [
     "symbol", "trade_date", "open", "high", "low", "close", "volume", "currency",
     "src_file", "downloaded_at",
 ]
 
+_RAW = {f.name: f for f in SCHEMAS["quote_bars"].fields}
+CLEAN_SCHEMA = T.StructType([_RAW.get(c, T.StructField(c, T.StringType())) for c in BAR_COLUMNS])
+QUARANTINE_SCHEMA = T.StructType([_RAW.get(c, T.StructField(c, T.StringType())) for c in ("symbol", "src_file", "line_no", "trade_date", "reason")])
+
 # Pattern that finds the ticker in a landing file name such as bars_ABC_daily_20220301.csv.
 SYMBOL_IN_FILE = r"bars_(.*?)_daily_"
 
@@ -54,8 +60,12 @@ def reject_reason(df_cols=("open", "high", "low", "close")) -> Column:
 
 
 def tag_raw_bars(raw: DataFrame) -> DataFrame:
-    """Add ``symbol`` and ``reason`` (NULL when valid) to raw bar rows."""
-    return raw.withColumns({"symbol": symbol_from_file(F.col("src_file")), "reason": reject_reason()})
+    """Add ``symbol`` and ``reason`` (NULL when valid) to raw bar rows.
+
+    Rows read from files may bring a ``line_error``, which goes before other reasons.
+    """
+    reason = F.coalesce("line_error", reject_reason()) if "line_error" in raw.columns else reject_reason()
+    return raw.withColumns({"symbol": symbol_from_file(F.col("src_file")), "reason": reason})
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
@@ -94,11 +104,14 @@ def quarantined_bars(raw: DataFrame) -> DataFrame:
 
 def read_raw_bars(spark: SparkSession, path: str, symbols: list[str] | None = None) -> DataFrame:
     """Read raw bar files with their declared schema, optionally for some symbols only."""
-    raw = spark.read.schema(SCHEMAS["quote_bars"]).parquet(path)
-    if symbols:
-        wanted = [s.upper() for s in symbols]
-        raw = raw.where(symbol_from_file(F.col("src_file")).isin(wanted))
-    return raw
+    return only_symbols(spark.read.schema(SCHEMAS["quote_bars"]).parquet(path), symbols)
+
+
+def only_symbols(raw: DataFrame, symbols: list[str] | None) -> DataFrame:
+    """Raw rows of the named symbols in any letter case; all rows for None, none for an empty list."""
+    if symbols is None:
+        return raw
+    return raw.where(symbol_from_file(F.col("src_file")).isin([s.upper() for s in symbols]))
 
 
 def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet", order_by: str = "trade_date",
@@ -126,21 +139,29 @@ def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet", order_by: st
     )
 
 
-def land_bars(
-    spark: SparkSession,
-    raw_path: str,
-    clean_path: str,
-    quarantine_path: str,
-    symbols: list[str] | None = None,
-) -> None:
-    """Land raw bar files: write the clean table and the quarantined rows by symbol.
+def land_bars(spark: SparkSession, raw_path: str, root: str, symbols: list[str] | None = None) -> None:
+    """Land raw bar files: clean and quarantined rows by symbol, in versions under ``root``.
 
-    Only the symbols present in this input are replaced; other symbols' folders
-    stay as they are.  ``symbols`` restricts the run to some tickers.
+    Only the symbols present in this input are replaced. ``symbols`` restricts the
+    run to some tickers. Read the result with :func:`landed_bars` and :func:`landed_quarantine`.
     """
-    raw = read_raw_bars(spark, raw_path, symbols)
-    write_by_symbol(clean_bars(raw), clean_path)
-    write_by_symbol(quarantined_bars(raw), quarantine_path, order_by="src_file")
+    land_rows(read_raw_bars(spark, raw_path, symbols), root)
+
+
+def land_rows(raw: DataFrame, root: str) -> None:
+    """Replace what ``root`` holds of the symbols of ``raw`` by their clean and invalid rows."""
+    symbols = raw.select(symbol_from_file(F.col("src_file")).alias("symbol"))
+    replace_symbols(root, symbols, {"clean": clean_bars(raw), "quarantine": quarantined_bars(raw)})
+
+
+def landed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The clean bars that were landed under ``root``."""
+    return current_rows(spark, root, "clean", CLEAN_SCHEMA).select(*BAR_COLUMNS)
+
+
+def landed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The invalid rows that were landed under ``root``, with their reasons."""
+    return current_rows(spark, root, "quarantine", QUARANTINE_SCHEMA)
 
 
 def missing_bar_ranges(raw: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -165,6 +186,23 @@ def missing_bar_ranges(raw: DataFrame, symbols: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def restated_bars(raw: DataFrame) -> DataFrame:
+    """Valid rows whose prices differ from those of the download before, per symbol and day.
+
+    Indicators and forecasts made between the two downloads rest on the old prices.
+    ``max_change`` is the greatest relative change of the four prices.
+    """
+    prices = ["open", "high", "low", "close"]
+    valid = tag_raw_bars(raw).where(F.col("reason").isNull())
+    valid = valid.select("symbol", "trade_date", "src_file", "line_no", "downloaded_at", *prices).distinct()
+    in_turn = Window.partitionBy("symbol", "trade_date").orderBy("downloaded_at", "src_file", "line_no")
+    pairs = valid.withColumns({f"old_{p}": F.lag(p).over(in_turn) for p in prices})
+    changes = [F.abs(F.col(p) / F.col(f"old_{p}") - 1) for p in prices]
+    changed = F.exists(F.array(*[F.col(p) != F.col(f"old_{p}") for p in prices]), lambda c: c)
+    return pairs.where(changed).select(
+        "symbol", "trade_date", "src_file", "line_no", "downloaded_at", "old_close", F.col("close").alias("new_close"), F.greatest(*changes).alias("max_change"))
+
+
 def bar_quality_report(raw: DataFrame) -> DataFrame:
     """Per-symbol landing report.
 

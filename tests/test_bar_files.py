@@ -1,64 +1,58 @@
-"""Bar CSV files: an exact round trip through the landing layout."""
+"""Bar CSV files: an exact round trip, quoted fields, line places and bad lines."""
 
-import glob
-import os
+import datetime
 
-from pyspark.sql import functions as F
+import pytest
 
 from seriesworks.plans import bars
 from seriesworks.session import fresh_dir
 from seriesworks.sources import bars as src
-from seriesworks.sources.bar_files import read_bars_csv, write_bars_csv
+from seriesworks.sources.bar_files import HEADER, UNREADABLE, land_bar_csv_files, read_bar_files, write_bar_files
+from seriesworks.sources.tables import SCHEMAS, read_table
 from tests.conftest import data_dir
 
 
-def test_round_trip_through_csv(spark):
-    clean = bars.clean(spark, data_dir("sf0.01"))
-    root = fresh_dir(spark, "bar-files")
-    write_bars_csv(clean, root, "20220301")
-    files = glob.glob(os.path.join(root, "all", "file=*", "*.csv"))
-    assert files
-    raw = read_bars_csv(spark, os.path.join(root, "all", "file=*", "*.csv"))
-    assert raw.where(~F.col("src_file").rlike(r"/bars_[^/]*_daily_20220301\.csv$")).count() == 0
-    landed = src.clean_bars(raw)
-    cols = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "currency"]
-    got, exp = landed.select(*cols), clean.select(*cols)
-    assert got.count() == exp.count()
-    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
-    first = raw.where(F.col("line_no") == 1).count()
-    assert first == clean.select("symbol").distinct().count()
-
-
-def test_lines_keep_their_numbers_and_bad_rows_are_rejected(spark, tmp_path):
-    # Made-up landing file for the test, with a junk line and a non-positive price.
-    folder = tmp_path / "landing" / "alpha"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_files_land_as_the_raw_table_does(spark, tables, zone):
+    folder, out = fresh_dir(spark, "bar-files"), fresh_dir(spark, "landed")
+    raw = read_table(spark, data_dir(tables), "quote_bars")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert write_bar_files(raw, folder) == raw.select("src_file").distinct().count()
+        land_bar_csv_files(spark, folder, out)
+        for got, exp in ((src.landed_bars(spark, out), src.clean_bars(raw)), (src.landed_quarantine(spark, out), src.quarantined_bars(raw))):
+            assert got.count() == exp.count() and got.exceptAll(exp.replace("", None)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lines_keep_their_places_and_bad_ones_are_quarantined(spark, tmp_path):
+    # A made-up landing file with broken lines.
+    folder = tmp_path / "in" / "landing" / "alpha"
     folder.mkdir(parents=True)
-    (folder / "bars_abc_daily_20220301.csv").write_text(
-        "Date,Open,High,Low,Close,Volume,Currency\n"
-        "2022-02-28,1.0,2.0,0.5,1.5,100, usd\n"
-        "not,a,row\n"
-        "2022-03-01,1.0,2.0,0.5,-1.5,100,USD\n", encoding="utf-8")
-    raw = read_bars_csv(spark, str(folder / "*.csv"))
-    rows = {r.line_no: r for r in raw.collect()}
-    assert sorted(rows) == [1, 2, 3]
-    assert rows[2].trade_date is None
-    tagged = {r.line_no: r.reason for r in src.tag_raw_bars(raw).collect()}
-    assert tagged == {1: None, 2: "null trade_date", 3: "non-positive price"}
-    clean = src.clean_bars(raw).collect()
-    assert [(c.symbol, c.currency) for c in clean] == [("ABC", "USD")]
-
-
-def test_land_csv_files_entry_point(spark):
-    from seriesworks.plans.bars import CLEAN_SCHEMA
-    from seriesworks.sources.bar_files import land_bar_csv_files
-
-    clean = bars.clean(spark, data_dir("sf0.001"))
-    root = fresh_dir(spark, "bar-files")
-    write_bars_csv(clean, root, "20220301")
-    out = fresh_dir(spark, "landed-csv")
-    land_bar_csv_files(spark, os.path.join(root, "all", "file=*", "*.csv"), f"{out}/clean", f"{out}/quarantine")
-    cols = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "currency"]
-    got = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean").select(*cols)
-    exp = clean.select(*cols)
-    assert got.count() == exp.count()
-    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+    good = "2022-02-28,1.0,2.0,0.5,1.5,100,{},2022-03-01T10:00:00"
+    lines = [",".join(HEADER), good.format('" u""s,d"'), "not,a,row", good.format("USD") + ",more", "", good.format("USD").replace("1.5", "x"),
+             good.format('"two\nlines"').replace("-28", "-27"), good.format("").replace("-28", "-26").replace("100", ""), good.format("USD").replace("1.5", "-1.5")]
+    (folder / "bars_abc_daily_20220301.csv").write_bytes("\r\n".join(lines).encode())
+    rows = {r.line_no: r for r in read_bar_files(spark, str(tmp_path / "in")).collect()}
+    assert {r.src_file for r in rows.values()} == {"landing/alpha/bars_abc_daily_20220301.csv"}
+    assert {n: r.line_error for n, r in rows.items()} == {n: UNREADABLE if n in (2, 3, 4, 5) else None for n in range(1, 9)}
+    assert rows[1].currency == ' u"s,d' and rows[1].downloaded_at == datetime.datetime(2022, 3, 1, 10) and rows[6].currency == "two\nlines"
+    assert (rows[7].currency, rows[7].volume) == (None, None)
+    land_bar_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), symbols=["Abc"])
+    assert {r.trade_date.day for r in src.landed_bars(spark, str(tmp_path / "out")).collect()} == {26, 27, 28}
+    reasons = {r.line_no: r.reason for r in src.landed_quarantine(spark, str(tmp_path / "out")).collect()}
+    assert reasons == {**dict.fromkeys((2, 3, 4, 5), UNREADABLE), 8: "non-positive price"}
+
+
+def test_another_header_stops_the_job(spark, tmp_path):
+    (tmp_path / "bars_abc_daily_20220301.csv").write_text("close,open\n1,2\n")
+    with pytest.raises(Exception, match="unexpected header"):
+        read_bar_files(spark, str(tmp_path)).collect()
+
+
+def test_no_symbols_means_no_rows(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "quote_bars")
+    assert src.only_symbols(raw, []).count() == 0 and src.only_symbols(raw, None).count() == raw.count()
+    assert SCHEMAS["quote_bars"] == raw.schema and bars.CLEAN_SCHEMA.names == src.BAR_COLUMNS

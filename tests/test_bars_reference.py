@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 CASES = [
     ("land_bar_files", bars.land_bar_files, Q.LAND_BAR_FILES_SQL, ["symbol", "trade_date"]),
     ("bar_quarantine", bars.bar_quarantine, Q.BAR_QUARANTINE_SQL, ["src_file", "line_no"]),
+    ("restated_bars", bars.restated_bars, Q.RESTATED_BARS_SQL, ["src_file", "line_no"]),
     ("bar_quality_report", bars.bar_quality_report, Q.BAR_QUALITY_REPORT_SQL, ["symbol"]),
     ("select_history", bars.select_history, Q.SELECT_HISTORY_SQL, ["symbol", "trade_date"]),
     ("bollinger_bands", bars.bollinger_bands, Q.BOLLINGER_BANDS_SQL, ["symbol", "trade_date"]),

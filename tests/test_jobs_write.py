@@ -1,5 +1,6 @@
 """Jobs that write: partial runs replace only their symbols; merged checkpoints are never overwritten."""
 
+import datetime
 import os
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from seriesworks.plans import bars, checkpoints
 from seriesworks.session import fresh_dir
 from seriesworks.sources import bars as src
-from seriesworks.sources.tables import read_table, table_path
+from seriesworks.sources import versions
+from seriesworks.sources.tables import SCHEMAS, read_table, table_path
 from tests.conftest import data_dir
 
 
@@ -20,23 +22,49 @@ def test_landing_one_symbol_keeps_the_others(spark):
     tables = data_dir("sf0.01")
     raw = table_path(tables, "quote_bars")
     out = fresh_dir(spark, "landing-test")
-    src.land_bars(spark, raw, f"{out}/clean", f"{out}/quarantine")
-    before = _folders(f"{out}/clean")
+    src.land_bars(spark, raw, out)
+    (first,) = os.listdir(f"{out}/clean")
+    before = _folders(f"{out}/clean/{first}")
     one = before[0].split("=", 1)[1]
-    stamp = {d: sorted(os.listdir(f"{out}/clean/{d}")) for d in before}
-    src.land_bars(spark, raw, f"{out}/clean", f"{out}/quarantine", symbols=[one.lower()])
-    after = _folders(f"{out}/clean")
-    assert after == before
-    for d in before[1:]:
-        assert sorted(os.listdir(f"{out}/clean/{d}")) == stamp[d]
-    landed = spark.read.schema(bars.CLEAN_SCHEMA).parquet(f"{out}/clean").select(*src.BAR_COLUMNS)
+    stamp = {d: sorted(os.listdir(f"{out}/clean/{first}/{d}")) for d in before}
+    src.land_bars(spark, raw, out, symbols=[one.lower()])
+    assert {d: sorted(os.listdir(f"{out}/clean/{first}/{d}")) for d in _folders(f"{out}/clean/{first}")} == stamp
+    (second,) = set(os.listdir(f"{out}/clean")) - {first}
+    assert _folders(f"{out}/clean/{second}") == [before[0]]
+    landed = src.landed_bars(spark, out)
     exp = bars.clean(spark, tables)
     assert landed.exceptAll(exp).count() == 0 and exp.exceptAll(landed).count() == 0
-    q = spark.read.parquet(f"{out}/quarantine")
-    assert set(q.columns) >= {"src_file", "line_no", "reason"}
+    q, exp = src.landed_quarantine(spark, out), bars.bar_quarantine(spark, tables)
+    assert q.exceptAll(exp).count() == 0 and exp.exceptAll(q).count() == 0
     assert q.groupBy("src_file", "line_no").count().where("count > 1").count() == 0
 
 
+def test_landing_again_leaves_no_old_rows(spark, monkeypatch):
+    out = fresh_dir(spark, "landing-test")
+    day, when = datetime.date(2022, 3, 1), datetime.datetime(2022, 3, 2)
+
+    def land(*closes):
+        rows = [("landing/x/bars_abc_daily_20220302.csv", i, day + datetime.timedelta(i), c, c, c, c, 1, "usd", when) for i, c in enumerate(closes, 1)]
+        rows += [("landing/x/bars_other_daily_20220302.csv", 1, day, 1.0, 1.0, 1.0, 1.0, 1, "usd", when)] if len(closes) == 3 else []
+        src.land_rows(spark.createDataFrame(rows, SCHEMAS["quote_bars"]), out)
+
+    def stored():
+        return [sorted((r.symbol, r.trade_date.day) for r in rows.collect()) for rows in (src.landed_bars(spark, out), src.landed_quarantine(spark, out))]
+
+    land(1.0, -1.0, 2.0)
+    assert stored() == [[("ABC", 2), ("ABC", 4), ("OTHER", 1)], [("ABC", 3)]]
+    land(1.0, 1.5)
+    assert stored() == [[("ABC", 2), ("ABC", 3), ("OTHER", 1)], []]
+    with monkeypatch.context() as patched:
+        # A run that dies after its rows are written, before they count.
+        patched.setattr(versions, "_index", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            land(-1.0)
+    assert stored() == [[("ABC", 2), ("ABC", 3), ("OTHER", 1)], []]
+    land(-1.0)
+    assert stored() == [[("OTHER", 1)], [("ABC", 2)]]
+
+
 def test_indicator_csv_for_one_symbol(spark):
     tables = data_dir("sf0.01")
     raw = table_path(tables, "quote_bars")
