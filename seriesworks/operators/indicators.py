@@ -407,19 +407,38 @@ def previous_full(x):
     return (np.concatenate([[NAN], x])[:-1],), None
 
 
+def present_rows(x, carry):
+    """Rows that an unfinished warm-up has to remember: those with a value."""
+    return (x[~np.isnan(x)],)
+
+
+def all_rows(high, low, close, carry):
+    return high, low, close
+
+
+def product_rows(close, volume, carry):
+    """Rows with a product, each after a row that only brings the close before it."""
+    before = np.concatenate([[carry[0]], close])[:-1]
+    known = ~np.isnan((close - before) * volume)
+    gap = np.full(known.sum(), NAN)
+    return np.column_stack([before[known], close[known]]).ravel(), np.column_stack([gap, volume[known]]).ravel()
+
+
 @dataclass(frozen=True)
 class Kernel:
     """A recurrence: whole-series run, steady continuation, state size and carried inputs.
 
     ``carry`` lists, per carried value, the input index and whether it is the
     input's last value (``"last"``) or its last present value (``"present"``)
-    in the preceding rows.
+    in the preceding rows. ``used`` reduces rows to those that the warm-up needs: ``full``
+    reaches the same state over them.
     """
 
     full: object
     steady: object
     state_size: int
     carry: tuple = ()
+    used: object = present_rows
 
     def __call__(self, *arrays, **params):
         return self.full(*arrays, **params)[0]
@@ -429,9 +448,9 @@ KERNELS = {
     "ema": Kernel(ema_full, ema_steady, 1),
     "macd": Kernel(macd_full, macd_steady, 3),
     "rsi": Kernel(rsi_full, rsi_steady, 2, ((0, "present"),)),
-    "force": Kernel(force_full, force_steady, 1, ((0, "last"),)),
-    "atr_ema": Kernel(atr_ema_full, atr_ema_steady, 1, ((2, "last"),)),
-    "atr_wilder": Kernel(atr_wilder_full, atr_wilder_steady, 1, ((2, "last"),)),
+    "force": Kernel(force_full, force_steady, 1, ((0, "last"),), product_rows),
+    "atr_ema": Kernel(atr_ema_full, atr_ema_steady, 1, ((2, "last"),), all_rows),
+    "atr_wilder": Kernel(atr_wilder_full, atr_wilder_steady, 1, ((2, "last"),), all_rows),
     "previous": Kernel(previous_full, None, 0),
 }
 

@@ -3,42 +3,43 @@
 The ordinary scan sorts a whole series inside one ``applyInPandas`` group.
 When one series may hold a large share of all rows, this module cuts every
 series into segments of at most ``max_rows`` rows and never gathers more than
-one segment in a task:
+one segment's rows in a task:
 
 1. **Positions.** Each row's 0-based position in its series comes from counts
    per (series, month) bucket, running offsets over that small table, and a
    ``row_number`` inside each bucket - no window over a whole series.
-2. **Carries.** The exact last value (or last present value) of the inputs a
-   recurrence reads from the previous row, per segment, shifted to the next.
+2. **Warm-ups.** Every recurrence starts from seeds over its first few present
+   values. Each segment reports its first such rows. Chained per series,
+   they tell where each warm-up ends, and what a segment before that end has to know
+   of the rows before it.
 3. **Transfer maps.** After its warm-up every recurrence updates its state by
-   an affine map.  Segment 0 runs exactly from the start of the series and
-   reports its final state; every later segment, in parallel, measures its map
-   ``state_out = M @ state_in + b`` by running the steady loop from scaled
-   basis states.
+   an affine map.  Segments measure theirs, ``state_out = M @ state_in + b``, in
+   parallel by running the steady loop from scaled basis states.
 4. **Chaining.** Per series, on a table of one row per segment, the maps are
    applied in order to get each segment's entering state.
-5. **Replay.** Every segment runs again from its entering state.
+5. **Replay.** Every segment runs again from what it enters with.
 
-Series shorter than ``max_rows`` are one segment and get exactly the ordinary
-result.  In longer series the entering states of later segments are computed
-by the chained maps, so their values may differ from a single sequential pass
-in the last few bits (about 1e-15 relative).  Segment 0 must cover the longest
-warm-up, so ``max_rows`` must exceed it.
+Any segment length gives the result of one pass over the series. Entering
+states come from chained maps, so values after the first segments may differ in
+the last few bits (about 1e-15 relative).
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesworks.operators.indicators import KERNELS, Recurrence
+from seriesworks.operators.indicators import KERNELS, Recurrence, product_rows
 from seriesworks.operators.series import Series
 from seriesworks.session import cut_lineage, shared_dir
 
-MIN_SEGMENT_ROWS = 100
+# More than any warm-up here uses; it bounds what a segment reports of its rows.
+WARM_UP_ROWS = 100
 
 
 def series_positions(df: DataFrame, spec: Series, bucket: Column | None = None, out_col: str = "_pos") -> DataFrame:
@@ -69,122 +70,142 @@ def _floats(values) -> list[float]:
     return [float("nan") if v is None else float(v) for v in values]
 
 
+def _keyed(spec: Series, df: DataFrame, *fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([*[df.schema[k] for k in spec.keys], *[T.StructField(n, t) for n, t in fields]])
+
+
+def _with_carries(df: DataFrame, recurrences: list[Recurrence], spec: Series) -> tuple[DataFrame, dict[int, list[str]]]:
+    """Add the values that each recurrence reads from rows before the segment, however far back."""
+    keys, columns, ends, shifted = list(spec.keys), {}, [], []
+    before = Window.partitionBy(*keys).orderBy("_seg")
+    for ri, r in enumerate(recurrences):
+        columns[ri] = []
+        for ci, (place, mode) in enumerate(KERNELS[r.kernel].carry):
+            name, value = f"_c{ri}_{ci}", F.col(r.inputs[place])
+            order = F.col("_pos") if mode == "last" else F.when(value.isNotNull(), F.col("_pos"))
+            ends.append(F.max_by(value, order).cast("double").alias(name))
+            passed = F.lag(name).over(before) if mode == "last" else F.last(name, True).over(before.rowsBetween(Window.unboundedPreceding, -1))
+            shifted.append(passed.alias(name))
+            columns[ri].append(name)
+    if not ends:
+        return df, columns
+    carried = df.groupBy(*keys, "_seg").agg(*ends).select(*[F.col(k).alias(f"_k_{k}") for k in [*keys, "_seg"]], *shifted)
+    same = functools.reduce(lambda a, b: a & b, [df[k].eqNullSafe(carried[f"_k_{k}"]) for k in [*keys, "_seg"]])
+    return df.join(carried, same, "left").drop(*[f"_k_{k}" for k in [*keys, "_seg"]]), columns
+
+
 def segmented_scan(df: DataFrame, recurrences: list[Recurrence], spec: Series, max_rows: int) -> DataFrame:
     """Add every recurrence's outputs with at most ``max_rows`` rows of a series per task."""
-    if max_rows < MIN_SEGMENT_ROWS:
-        raise ValueError(f"max_rows must be at least {MIN_SEGMENT_ROWS} to cover every warm-up")
+    if max_rows < 1:
+        raise ValueError("a segment needs a row")
     shared_dir(df.sparkSession)
     keys = list(spec.keys)
     kernels = [KERNELS[r.kernel] for r in recurrences]
-    positioned = series_positions(df, spec).withColumn(
-        "_seg", F.floor(F.col("_pos") / F.lit(max_rows)).cast("long"))
-
-    carry_aggs = []
-    for ri, (r, kern) in enumerate(zip(recurrences, kernels)):
-        for ci, (inp, mode) in enumerate(kern.carry):
-            col = F.col(r.inputs[inp])
-            order = F.col("_pos") if mode == "last" else F.when(col.isNotNull(), F.col("_pos"))
-            carry_aggs.append(F.max_by(col, order).cast("double").alias(f"_c{ri}_{ci}"))
-    if carry_aggs:
-        last = positioned.groupBy(*keys, "_seg").agg(*carry_aggs)
-        shifted = last.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                              (F.col("_seg") + 1).alias("_k__seg"), *[a for a in last.columns if a.startswith("_c")])
-        cond = None
-        for k in keys + ["_seg"]:
-            part = positioned[k].eqNullSafe(shifted[f"_k_{k}"])
-            cond = part if cond is None else cond & part
-        positioned = positioned.join(shifted, cond, "left").drop(*[f"_k_{k}" for k in keys + ["_seg"]])
-    staged = cut_lineage(positioned.repartition(*keys, "_seg"))
-    carry_cols = {ri: [f"_c{ri}_{ci}" for ci in range(len(k.carry))] for ri, k in enumerate(kernels)}
-
-    def arrays_of(pdf, r):
-        return [pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in r.inputs]
-
-    def carry_of(pdf, ri):
-        return _floats([pdf[c].iloc[0] for c in carry_cols[ri]])
-
-    map_schema = T.StructType(
-        [staged.schema[k] for k in keys]
-        + [T.StructField("_seg", T.LongType()), T.StructField("_rec", T.IntegerType()),
-           T.StructField("_kind", T.StringType()), T.StructField("_values", T.ArrayType(T.DoubleType()))])
-
-    def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos", kind="mergesort")
-        seg = int(pdf["_seg"].iloc[0])
-        rows = []
-        for ri, (r, kern) in enumerate(zip(recurrences, kernels)):
-            arrays = arrays_of(pdf, r)
-            if seg == 0:
-                _, state = kern.full(*arrays, **r.params)
-                rows.append((ri, "end", None if state is None else list(state)))
-                continue
-            d, carry = kern.state_size, carry_of(pdf, ri)
-            _, b = kern.steady(*arrays, [0.0] * d, carry, **r.params)
-            cols = []
-            for k in range(d):
-                scale = max(1.0, abs(b[k]))
-                basis = [0.0] * d
-                basis[k] = scale
-                _, y = kern.steady(*arrays, basis, carry, **r.params)
-                cols.append([(y[j] - b[j]) / scale for j in range(d)])
-            rows.append((ri, "map", list(b) + [cols[k][j] for j in range(d) for k in range(d)]))
-        out = pd.DataFrame(rows, columns=["_rec", "_kind", "_values"])
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        out["_seg"] = seg
-        return out[[f.name for f in map_schema.fields]]
+    positioned = series_positions(df, spec).withColumn("_seg", F.floor(F.col("_pos") / F.lit(max_rows)).cast("long"))
+    carried, carry_cols = _with_carries(positioned, recurrences, spec)
+    staged = cut_lineage(carried.repartition(*keys, "_seg"))
 
-    maps = staged.groupBy(*keys, "_seg").applyInPandas(transfer, schema=map_schema)
+    def read(pdf, ri):
+        """Inputs of a recurrence in a segment, and what it carries from the rows before."""
+        arrays = [pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in recurrences[ri].inputs]
+        return arrays, _floats([pdf[c].iloc[0] for c in carry_cols[ri]])
 
-    enter_schema = T.StructType(
-        [staged.schema[k] for k in keys]
-        + [T.StructField("_seg", T.LongType()), T.StructField("_rec", T.IntegerType()),
-           T.StructField("_state", T.ArrayType(T.DoubleType()))])
+    def rows_of(pdf, names, rows):
+        out = pd.DataFrame(rows, columns=names)
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[[*keys, *names]]
+
+    def warmed(ri, pdf, history):
+        """Outputs and end state of a segment that starts within the warm-up, after its remembered rows."""
+        arrays, carry = read(pdf, ri)
+        kern, r = kernels[ri], recurrences[ri]
+        past = list(np.reshape(history, (len(arrays), -1)))
+        if kern.used is product_rows:
+            past = [np.append(past[0], carry[0]), np.append(past[1], np.nan)]
+        results, state = kern.full(*[np.concatenate(pair) for pair in zip(past, arrays)], **r.params)
+        return [values[len(past[0]):] for values in results], state
+
+    values = ("_values", T.ArrayType(T.DoubleType()))
+    part = [("_seg", T.LongType()), ("_rec", T.IntegerType())]
+    names = ["_seg", "_rec", "_values"]
+
+    def first_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, rows = pdf.sort_values("_pos", kind="mergesort"), []
+        for ri, kern in enumerate(kernels):
+            arrays, carry = read(pdf, ri)
+            rows.append((int(pdf["_seg"].iloc[0]), ri, np.concatenate([a[:WARM_UP_ROWS] for a in kern.used(*arrays, carry)]).tolist()))
+        return rows_of(pdf, names, rows)
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    def warm_ups(pdf: pd.DataFrame) -> pd.DataFrame:
+        """What each segment remembers of the rows before it; NULL once the warm-up is over."""
         rows = []
-        for ri, kern in enumerate(kernels):
-            part = pdf[pdf["_rec"] == ri].sort_values("_seg")
-            if len(part) <= 1:
+        for ri, own in pdf.sort_values("_seg").groupby("_rec"):
+            width, over = len(recurrences[ri].inputs), False
+            history = np.zeros((width, 0))
+            for seg, used in zip(own["_seg"], own["_values"]):
+                rows.append((seg, ri, None if over else history.ravel().tolist()))
+                if not over:
+                    history = np.hstack([history, np.reshape(used, (width, -1))])
+                    over = kernels[ri].full(*history, **recurrences[ri].params)[1] is not None
+        return rows_of(pdf, names, rows)
+
+    by_segment = staged.groupBy(*keys, "_seg")
+    entering = cut_lineage(by_segment.applyInPandas(first_rows, _keyed(spec, staged, *part, values)).groupBy(*keys).applyInPandas(
+        warm_ups, _keyed(spec, staged, *part, values)))
+
+    def transfer(pdf: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        pdf, rows = pdf.sort_values("_pos", kind="mergesort"), []
+        for ri, history in zip(known["_rec"], known["_values"]):
+            if history is not None:
+                _, state = warmed(ri, pdf, history)
+                rows.append((int(pdf["_seg"].iloc[0]), ri, "end", None if state is None else list(state)))
                 continue
-            end = part[part["_seg"] == 0]["_values"].iloc[0]
-            if end is None:
-                raise ValueError("the first segment of a series ends inside a warm-up; raise max_rows")
-            d = kern.state_size
-            state = np.asarray(end, dtype=np.float64)
-            for _, row in part[part["_seg"] > 0].iterrows():
-                rows.append((int(row["_seg"]), ri, state.tolist()))
-                v = np.asarray(row["_values"], dtype=np.float64)
-                state = v[d:].reshape(d, d) @ state + v[:d]
-        out = pd.DataFrame(rows, columns=["_seg", "_rec", "_state"])
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[[f.name for f in enter_schema.fields]]
+            arrays, carry = read(pdf, ri)
+            kern, params = kernels[ri], recurrences[ri].params
+            _, b = kern.steady(*arrays, [0.0] * kern.state_size, carry, **params)
+            slopes = np.zeros((kern.state_size, kern.state_size))
+            for k in range(kern.state_size):
+                basis = np.zeros(kern.state_size)
+                basis[k] = max(1.0, abs(b[k]))
+                _, y = kern.steady(*arrays, basis.tolist(), carry, **params)
+                slopes[:, k] = (np.array(y) - b) / basis[k]
+            rows.append((int(pdf["_seg"].iloc[0]), ri, "map", [*b, *slopes.ravel()]))
+        return rows_of(pdf, ["_seg", "_rec", "_kind", "_values"], rows)
 
-    entering = maps.groupBy(*keys).applyInPandas(chain, schema=enter_schema)
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The state in which each segment after the warm-up starts."""
+        rows = []
+        for ri, own in pdf.sort_values("_seg").groupby("_rec"):
+            d, state = kernels[ri].state_size, None
+            for seg, kind, v in zip(own["_seg"], own["_kind"], own["_values"]):
+                if kind == "end":
+                    state = None if v is None else np.array(v)
+                else:
+                    rows.append((seg, ri, state.tolist()))
+                    state = np.reshape(v[d:], (d, d)) @ state + v[:d]
+        return rows_of(pdf, names, rows)
+
+    maps = by_segment.cogroup(entering.groupBy(*keys, "_seg")).applyInPandas(transfer, _keyed(spec, staged, *part, ("_kind", T.StringType()), values))
+    states = maps.groupBy(*keys).applyInPandas(chain, _keyed(spec, staged, *part, values))
+    known = entering.withColumn("_warm", F.lit(True)).where(F.col("_values").isNotNull()).unionByName(states.withColumn("_warm", F.lit(False)))
 
     outputs = [T.StructField(o, T.DoubleType(), True) for r in recurrences for o in r.outputs]
     result_schema = T.StructType(list(df.schema.fields) + outputs)
-    original = [f.name for f in df.schema.fields]
 
-    def replay(pdf: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame(columns=[f.name for f in result_schema.fields])
+    def replay(pdf: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos", kind="mergesort").reset_index(drop=True)
-        seg = int(pdf["_seg"].iloc[0])
-        for ri, (r, kern) in enumerate(zip(recurrences, kernels)):
-            arrays = arrays_of(pdf, r)
-            if seg == 0:
-                results, _ = kern.full(*arrays, **r.params)
+        for ri, warm, start in zip(known["_rec"], known["_warm"], known["_values"]):
+            if warm:
+                results, _ = warmed(ri, pdf, start)
             else:
-                state = states[states["_rec"] == ri]["_state"].iloc[0]
-                results, _ = kern.steady(*arrays, list(state), carry_of(pdf, ri), **r.params)
-            for name, values in zip(r.outputs, results):
-                pdf[name] = values
-        return pdf[original + [f.name for f in outputs]]
+                arrays, carry = read(pdf, ri)
+                results, _ = kernels[ri].steady(*arrays, list(start), carry, **recurrences[ri].params)
+            for name, column in zip(recurrences[ri].outputs, results):
+                pdf[name] = column
+        return pdf[result_schema.names]
 
-    return staged.groupBy(*keys, "_seg").cogroup(entering.groupBy(*keys, "_seg")).applyInPandas(
-        replay, schema=result_schema)
+    return by_segment.cogroup(known.groupBy(*keys, "_seg")).applyInPandas(replay, result_schema)
 
 
 def segmented_frames(df: DataFrame, spec: Series, max_rows: int, lookback: int, build) -> DataFrame:
@@ -192,18 +213,12 @@ def segmented_frames(df: DataFrame, spec: Series, max_rows: int, lookback: int,
 
     ``build(df, spec)`` adds window columns using ``spec.window()`` and
     ``spec.frame(n)``; it receives a spec whose keys include the segment.  Each
-    segment also gets a copy of the previous segment's last ``lookback`` rows,
-    so every frame reaching back at most ``lookback`` rows (lags included) sees
-    the same rows as over the whole series; the copies are dropped afterwards.
+    segment also gets copies of the ``lookback`` rows before it, so every frame
+    reaching back at most that far (lags included) sees the same rows as over
+    the whole series; the copies are dropped afterwards.
     """
-    if lookback >= max_rows:
-        raise ValueError("lookback must be smaller than max_rows")
-    positioned = series_positions(df, spec).withColumn(
-        "_seg", F.floor(F.col("_pos") / F.lit(max_rows)).cast("long"))
-    own = positioned.withColumn("_copy", F.lit(False))
-    tail = positioned.where(F.pmod(F.col("_pos"), F.lit(max_rows)) >= F.lit(max_rows - lookback))
-    copies = tail.withColumn("_seg", F.col("_seg") + 1).withColumn("_copy", F.lit(True))
-    extended = own.unionByName(copies)
-    seg_spec = Series(tuple(spec.keys) + ("_seg",), spec.order_by)
-    built = build(extended, seg_spec)
-    return built.where(~F.col("_copy")).drop("_pos", "_seg", "_copy")
+    segment = lambda place: F.floor(place / F.lit(max_rows)).cast("long")
+    reach = F.explode(F.sequence(segment(F.col("_pos")), segment(F.col("_pos") + lookback)))
+    extended = series_positions(df, spec).withColumn("_seg", reach)
+    built = build(extended, Series(tuple(spec.keys) + ("_seg",), spec.order_by))
+    return built.where(F.col("_seg") == segment(F.col("_pos"))).drop("_pos", "_seg")

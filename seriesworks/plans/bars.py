@@ -115,6 +115,11 @@ def indicator_table_symbol(spark: SparkSession, tables_dir: str, symbol: str = "
     return read_indicator_csv(spark, out)
 
 
+def indicator_table_segmented(spark: SparkSession, tables_dir: str, max_rows: int = 250) -> DataFrame:
+    """The indicator table with every series worked on in segments of at most ``max_rows`` rows."""
+    return ind.indicator_table(clean(spark, tables_dir), max_rows=max_rows)
+
+
 def indicator_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The indicator table as a lazy DataFrame, without writing it."""
     return ind.indicator_table(clean(spark, tables_dir))

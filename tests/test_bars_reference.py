@@ -39,6 +39,7 @@ CASES = [
     ("atr_variants", bars.atr_variants, Q.ATR_VARIANTS_SQL, ["symbol", "trade_date"]),
     ("indicator_table", bars.indicator_table, Q.INDICATOR_TABLE_SQL, ["symbol", "trade_date"]),
     ("indicator_table_symbol", bars.indicator_table_symbol, Q.INDICATOR_TABLE_SYMBOL_SQL, ["symbol", "trade_date"]),
+    ("indicator_table_segmented", bars.indicator_table_segmented, Q.INDICATOR_TABLE_SQL, ["symbol", "trade_date"]),
     ("missing_bar_ranges", bars.missing_bar_ranges, Q.MISSING_BAR_RANGES_SQL, ["symbol", "from_date"]),
     ("signal_outcomes", bars.signal_outcomes, Q.SIGNAL_OUTCOMES_SQL, ["signal"]),
 ]

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,9 +61,25 @@ def test_segmented_scan_matches_one_pass(spark):
     assert all(tuple(whole[k]) == tuple(parts[k]) for k in short)
 
 
-def test_segment_must_cover_warmup(spark):
-    with pytest.raises(ValueError):
-        ind.scan(_long_bars(spark), RECS, max_rows=20)
+@pytest.mark.parametrize("max_rows", [1, 7, 250])
+def test_any_segment_length_gives_the_same_table(spark, max_rows):
+    """Also with volumes missing at a series' start and over whole segments."""
+    bars = _long_bars(spark, symbols=2, length=260)
+    day = F.dayofyear("trade_date")
+    gaps = F.when((day > 60) & ((day < 150) | (day > 170)), F.col("volume"))
+    bars = bars.withColumn("volume", F.when(F.col("symbol") == "S1", gaps).otherwise(F.col("volume")))
+    key = ["symbol", "trade_date"]
+    whole = ind.indicator_table(bars).toPandas().sort_values(key).reset_index(drop=True)
+    parts = ind.indicator_table(bars, max_rows=max_rows).toPandas().sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(whole, parts, rtol=1e-9, atol=1e-9)
+    assert whole["force"].notna().sum() > 50
+
+
+def test_all_recurrences_in_short_segments(spark):
+    bars = _long_bars(spark, symbols=2, length=60)
+    key = ["symbol", "trade_date"]
+    whole, parts = (ind.scan(bars, RECS, max_rows=m).toPandas().sort_values(key).reset_index(drop=True) for m in (None, 5))
+    pd.testing.assert_frame_equal(whole, parts, rtol=1e-9, atol=1e-9)
 
 
 def test_indicator_table_segmented(spark):
