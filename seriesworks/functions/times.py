@@ -26,8 +26,8 @@ def epoch_seconds(ts_utc_wall: Column) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """UTC wall-clock time of a count of epoch seconds."""
-    return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    """UTC wall-clock time of a count of epoch seconds; NULL beyond twelve digits, as for milliseconds."""
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds.try_cast("decimal(18,6)"))
 
 
 def parse_day(text: Column) -> Column:

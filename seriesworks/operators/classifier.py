@@ -1,9 +1,9 @@
 """Dense ReLU image classifiers: loading saved weights, scoring and fitting.
 
-Weights are stored as chunked tensors ``(name, shape, chunk, values)``.  A model
-is as large as its file, whatever the number of images: it is validated once
-on the driver, and shipped to every task with the task function.  Images stay
-distributed; each Arrow batch is scored with NumPy for every model at once.
+Weights are stored as chunked tensors ``(name, shape, chunk, values)``. With
+``score_saved``, tasks get blocks of images together with a few models each, so
+any number of saved models can be scored. ``score_dense`` ships given models to
+every task with the task function, for one model at a time or a stream.
 """
 
 from __future__ import annotations
@@ -26,11 +26,20 @@ def load_dense_models(weights: DataFrame, name_col: str = "model_name") -> dict[
     shape.  Layers ``layer1..layerK`` must have weight ``[out, in]`` and bias
     ``[out]``, chain in width, and hold exactly ``prod(shape)`` values.
     """
+    return assembled(_tensors(weights, name_col).collect(), name_col)
+
+
+def _tensors(weights: DataFrame, name_col: str) -> DataFrame:
+    """One row per tensor, its chunks in order."""
     chunks = weights.dropDuplicates([name_col, "tensor_name", "chunk"])
-    tensors = chunks.groupBy(name_col, "tensor_name").agg(
+    return chunks.groupBy(name_col, "tensor_name").agg(
         F.first("shape").alias("shape"),
         F.sort_array(F.collect_list(F.struct("chunk", "values"))).alias("parts"),
-    ).collect()
+    )
+
+
+def assembled(tensors, name_col: str) -> dict[str, list[tuple[np.ndarray, np.ndarray]]]:
+    """Layers by model from rows of tensors, checked as in :func:`load_dense_models`."""
     models: dict[str, dict[int, dict[str, np.ndarray]]] = {}
     for row in tensors:
         m = _LAYER.match(row["tensor_name"])
@@ -94,21 +103,71 @@ def score_dense(df: DataFrame, models: dict, features: str = "features",
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[features]])
             for name in names:
-                z = forward(x, payload[name])
-                out = pd.DataFrame({"model_name": [name] * len(pdf)})
-                for c in keep:
-                    out[c] = pdf[c].to_numpy()
-                out["logits"] = list(z)
-                out["pred_label"] = np.argmax(z, axis=1).astype(np.int32)
-                yield out
+                yield _scored(pdf, name, payload[name], features, keep)
 
     return df.select(*keep, features).mapInPandas(run, schema=schema)
 
 
+def _scored(pdf: pd.DataFrame, name: str, layers, features: str, keep: list[str]) -> pd.DataFrame:
+    """Scores of one batch of rows under one model."""
+    z = forward(np.stack([np.asarray(v, dtype=np.float64) for v in pdf[features]]), layers) if len(pdf) else np.zeros((0, 1))
+    out = pd.DataFrame({"model_name": [name] * len(pdf), **{c: pdf[c].to_numpy() for c in keep}})
+    return out.assign(logits=list(z), pred_label=np.argmax(z, axis=1).astype(np.int32))
+
+
+def score_saved(df: DataFrame, weights: DataFrame, key: str, features: str = "features", keep: list[str] | None = None,
+                models_at_once: int = 8, rows_at_once: int = 4000) -> DataFrame:
+    """Scores as of :func:`score_dense` under every model of a table of saved weights.
+
+    Rows are dealt into blocks by the hash of ``key``, models into groups by that of
+    their name. Every block meets every group in a task of its own, which
+    assembles and checks the group's models. No model passes through the driver.
+    """
+    keep = keep or [key]
+    tensors = _tensors(weights, "model_name")
+    n_models = weights.agg(F.count_distinct("model_name")).first()[0]
+    groups = -(-n_models // models_at_once) or 1
+    blocks = max(-(-df.count() // rows_at_once), df.sparkSession.sparkContext.defaultParallelism)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    rows = df.select(*keep, features, dealt(key, blocks).alias("_block"), every(groups).alias("_group"))
+    models = tensors.withColumn("_group", dealt("model_name", groups)).withColumn("_block", every(blocks))
+    schema = T.StructType([SCORE_FIELDS[0], *[df.schema[c] for c in keep], *SCORE_FIELDS[1:]])
+
+    def score(rows: pd.DataFrame, tensors: pd.DataFrame) -> pd.DataFrame:
+        models = assembled(tensors.to_dict("records"), "model_name") if len(rows) else {}
+        return pd.concat([_scored(rows, name, models[name], features, keep) for name in sorted(models)] or [pd.DataFrame(columns=schema.names)])
+
+    return rows.groupBy("_block", "_group").cogroup(models.groupBy("_block", "_group")).applyInPandas(score, schema)
+
+
+def nearest_means(rows: DataFrame) -> tuple[list[int], tuple[np.ndarray, np.ndarray]]:
+    """The labels of ``rows`` in order, and a layer whose largest output is the label of the nearest mean.
+
+    ``rows`` has ``label`` and ``features``. Every partition sums its own rows, so
+    only sums are shuffled. The squared distance to a mean m is least where
+    ``m @ x - m @ m / 2`` is greatest.
+    """
+
+    def sums(batches):
+        totals = {}
+        for batch in batches:
+            for label, own in batch.groupby("label"):
+                total = np.append(np.stack(own["features"].to_numpy()).sum(axis=0), len(own))
+                totals[label] = totals.get(label, 0) + total
+        yield pd.DataFrame({"label": list(totals), "total": list(totals.values())})
+
+    parts = rows.select("label", "features").mapInPandas(sums, "label int, total array<double>")
+    entries = parts.select("label", F.posexplode("total")).groupBy("label", "pos").agg(F.sum("col").alias("v"))
+    totals = entries.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("v")).orderBy("label").collect()
+    if not totals:
+        return [], (np.zeros((0, 0)), np.zeros(0))
+    means = np.array([[e["v"] for e in r["v"]] for r in totals])
+    means = means[:, :-1] / means[:, -1:]
+    return [r["label"] for r in totals], (means, -(means * means).sum(axis=1) / 2)
+
+
 # ---------------------------------------------------------------------------
 # Fitting by minibatch gradient descent
 # ---------------------------------------------------------------------------

@@ -133,18 +133,39 @@ def fit_classifier(
     return layers, functools.reduce(DataFrame.union, logs)
 
 
-def train_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, int] = (512, 512)) -> DataFrame:
-    """Fit a 784-512-512-10 classifier for 5 epochs; write weights and parameters; return the log."""
+def save_classifier(spark: SparkSession, layers, parameters: dict, path: str) -> None:
+    """Write a network's tensors as chunks, and its parameters with the class names."""
+    spark.createDataFrame(weight_rows(layers), "name string, shape array<int>, chunk int, values array<double>") \
+        .write.parquet(os.path.join(path, "weights"))
+    spark.createDataFrame([(json.dumps(parameters),)], "params string").write.text(os.path.join(path, "params"))
+
+
+def load_classifier(spark: SparkSession, path: str) -> tuple[list, dict]:
+    """The layers and parameters written by :func:`save_classifier`."""
+    weights = spark.read.parquet(os.path.join(path, "weights")).withColumnRenamed("name", "tensor_name")
+    layers = C.load_dense_models(weights.withColumn("model_name", F.lit("saved")))["saved"]
+    return layers, json.loads(spark.read.text(os.path.join(path, "params")).first()["value"])
+
+
+def class_names(classes: DataFrame, labels: list[int]) -> list[str]:
+    """Names of the given labels, in their order."""
+    names = {r["label"]: r["class_name"] for r in classes.where(F.col("label").isin(labels)).collect()}
+    return [names.get(label) for label in labels]
+
+
+def train_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, int] = (512, 512), shards: int = 8) -> DataFrame:
+    """Fit a 784-512-512-10 classifier for 5 epochs; write weights and parameters; return the log.
+
+    ``shards`` runs of minibatches are trained side by side and averaged after each
+    epoch, whatever the size of the table; with 1, every step follows the one before.
+    """
     feats = I.image_features(read_table(spark, tables_dir, "image_samples")).where(F.col("label").isNotNull())
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
     widths = [784, *hidden, 10]
-    layers, log = fit_classifier(spark, train, test, widths)
+    layers, log = fit_classifier(spark, train, test, widths, shards=shards)
     out = fresh_dir(spark, "classifier")
-    spark.createDataFrame(weight_rows(layers), "name string, shape array<int>, chunk int, values array<double>") \
-        .write.parquet(os.path.join(out, "weights"))
-    classes = [r["class_name"] for r in read_table(spark, tables_dir, "image_classes").orderBy("label").collect()]
-    params = {"widths": widths, "activation": "relu", "classes": classes}
-    spark.createDataFrame([(json.dumps(params),)], "params string").write.text(os.path.join(out, "params"))
+    classes = class_names(read_table(spark, tables_dir, "image_classes"), list(range(10)))
+    save_classifier(spark, layers, {"widths": widths, "activation": "relu", "classes": classes}, out)
     log.write.parquet(os.path.join(out, "log"))
     return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(out, "log"))

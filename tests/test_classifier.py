@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesworks.operators import classifier as C
-from seriesworks.plans import training
+from seriesworks.plans import images, training
+from seriesworks.sources.images import image_features
+from seriesworks.sources.tables import read_table
+from tests.conftest import data_dir
 
 
 def test_gradients_match_finite_differences():
@@ -73,3 +76,29 @@ def test_several_shards_average_their_weights(spark):
         for got, i in ((w, 0), (b, 1)):
             want = sum(run[k][i] * (hi - lo) for run, (lo, hi) in zip(runs, parts)) / 200
             assert np.allclose(got, want, rtol=1e-9, atol=1e-12)
+
+
+def test_many_saved_models_are_scored_in_groups(spark):
+    rng = np.random.default_rng(5)
+    rows_in = [(i, rng.random(6).tolist()) for i in range(50)]
+    models = {f"m{k:02}": [(rng.normal(size=(4, 6)), rng.normal(size=4)), (rng.normal(size=(3, 4)), rng.normal(size=3))] for k in range(11)}
+    rows = [(name, *row) for name, layers in models.items() for row in training.weight_rows(layers, chunk=5)]
+    weights = spark.createDataFrame(rows, "model_name string, tensor_name string, shape array<int>, chunk int, values array<double>")
+    scored = C.score_saved(spark.createDataFrame(rows_in, "image_id bigint, features array<double>"), weights, "image_id", models_at_once=3, rows_at_once=4).collect()
+    expected = {(name, i): C.forward(np.array([x]), layers)[0] for name, layers in models.items() for i, x in rows_in}
+    assert len(scored) == len(expected)
+    assert all(r.logits == pytest.approx(expected[r.model_name, r.image_id]) and r.pred_label == np.argmax(r.logits) for r in scored)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_images_get_the_class_of_the_nearest_mean(spark, tables):
+    tables_dir = data_dir(tables)
+    names = {r.label: r.class_name for r in read_table(spark, tables_dir, "image_classes").collect()}
+    feats = image_features(read_table(spark, tables_dir, "image_samples")).collect()
+    fitted = [r for r in feats if r.split == "train" and r.label in names]
+    means = {k: np.mean([r.features for r in fitted if r.label == k], axis=0) for k in {r.label for r in fitted}}
+    nearest = lambda x: min(sorted(means), key=lambda k: ((np.array(x) - means[k]) ** 2).sum())
+    expected = {r.image_id: (r.split, r.label, nearest(r.features)) for r in feats if r not in fitted}
+    rows = images.label_images(spark, tables_dir).collect()
+    assert len(rows) == len(expected) and all(names[r.pred_label] == r.pred_class for r in rows)
+    assert {r.image_id: (r.split, r.label, r.pred_label) for r in rows} == expected

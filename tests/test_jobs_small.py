@@ -27,9 +27,10 @@ def test_vector_columns_pack_back_into_the_vector(spark):
 
 
 def test_local_times(spark):
-    texts = [(1, "2024-01-02", "1704121200"), (2, "no day", "x"), (3, "2024-01-02", None)]
+    texts = [(1, "2024-01-02", "1704121200"), (2, "no day", "x"), (3, "2024-01-02", None), (4, "2024-01-02", "1704121200000")]
     rows = {r.forecast_id: r for r in forecasts.read_local_times(spark.createDataFrame(texts, "forecast_id bigint, day_text string, epoch_text string")).collect()}
     one = rows[1]
     assert one.issued_utc == datetime.datetime(2024, 1, 1, 15) and one.issued_local == datetime.datetime(2024, 1, 2)
     assert one.day_start_utc == datetime.datetime(2024, 1, 1, 15) and one.lead_seconds == 0
     assert rows[2].day_start_utc is None and rows[2].issued_utc is None and rows[3].lead_seconds is None
+    assert rows[4].issued_utc is None and rows[4].day_start_utc == one.day_start_utc
