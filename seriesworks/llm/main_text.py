@@ -26,12 +26,10 @@ TRAINING_PAGES = 300
 
 # Elements whose content is never text of the page. The head is none of them: its end
 # tag may be left out, and what it holds is hidden by itself.
-HIDDEN = "script|style|template|noscript|noframes|textarea|select|iframe|svg|title"
-# The rest of a start tag that closes itself; a slash may also end an unquoted value.
-SELF_CLOSED = r"(?>=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)|[^>=])*?/>"
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({HIDDEN})(?=[\s/>])(?:{SELF_CLOSED}|[^>]*>.*?(?:</\1\s*>|$))|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.S | re.I)
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in "script style template noscript noframes textarea select iframe svg title".split()}
+MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][a-zA-Z0-9]*))")
+ATTRIBUTE_TEXT = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+")
+VALUE = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"']+)")
 BLOCKS = frozenset("html body main article section header footer nav aside form div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote pre figure figcaption address details summary fieldset hr button label".split())
 VOID = frozenset({"hr"})
 # An opening block tag closes an open element of these kinds.
@@ -64,6 +62,34 @@ class Node:
     children: int = 0
 
 
+def markup(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it is an end tag, name and attributes of every piece of markup.
+
+    Comments, declarations and hidden elements with their content have no name. The
+    end of each piece is sought once, so the time grows with the page alone. A quote
+    that is never closed does not hide the end of its tag.
+    """
+    at, last = 0, page.rfind(">")
+    while (found := MARKUP.search(page, at)) and (found.start() < last or found[1]):
+        start, name, attributes = found.start(), (found[3] or "").lower(), ""
+        if found[1]:
+            at = page.find("-->", found.end())
+            at = at + 3 if at >= 0 else len(page)
+        elif not name:
+            at = page.find(">", start) + 1
+        else:
+            end = page.find(">", ATTRIBUTE_TEXT.match(page, found.end()).end())
+            end = end if end >= 0 else page.find(">", start)
+            attributes, at = page[found.end():end], end + 1
+            if name in HIDDEN and not found[2] and (not attributes or attributes[0] in "/ \t\n\r\f\v"):
+                # A slash may close the tag, or end an unquoted value.
+                if not VALUE.sub("", attributes).endswith("/"):
+                    close = HIDDEN[name].search(page, at)
+                    at = close.end() if close else len(page)
+                name = ""
+        yield start, at, bool(found[2]), name, attributes
+
+
 def parse_page(page: str) -> list[Node]:
     """Block elements in page order; the first is the page itself.
 
@@ -85,20 +111,19 @@ def parse_page(page: str) -> list[Node]:
             order += 1
         parts, linked = [], 0
 
-    for token in TOKEN.finditer(page):
-        if token.start() > at:
-            parts.append(page[at:token.start()])
+    for start, end, closing, tag, attributes in markup(page):
+        if start > at:
+            parts.append(page[at:start])
             if links:
-                linked += token.start() - at
-        at = token.end()
-        tag = (token[3] or "").lower()
+                linked += start - at
+        at = end
         if tag == "a":
-            links = 0 if token[2] else 1
+            links = 0 if closing else 1
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
             flush()
-            if token[2]:
+            if closing:
                 depth = next((i for i in range(len(open_nodes) - 1, 0, -1) if nodes[open_nodes[i]].tag == tag), 0)
                 if depth:
                     del open_nodes[depth:]
@@ -110,7 +135,7 @@ def parse_page(page: str) -> list[Node]:
             parent = nodes[open_nodes[-1]]
             node = Node(tag, open_nodes[-1], parent.depth + 1, parent.children)
             parent.children += 1
-            words = WORDS.findall(" ".join("".join(m) for m in ATTRIBUTES.findall(token[4])).lower()) if "=" in token[4] else []
+            words = WORDS.findall(" ".join("".join(m) for m in ATTRIBUTES.findall(attributes)).lower()) if "=" in attributes else []
             for word in (*words, tag):
                 node.article += word in ARTICLE_WORDS
                 node.furniture += word in FURNITURE_WORDS
