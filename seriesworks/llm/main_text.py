@@ -202,10 +202,14 @@ def _layout(draws: np.random.Generator) -> str:
 
     tag, name = pick("article", "article", "main", "div", "div", "section"), pick("content", "post", "entry", "story", "article")
     body = f"<h1>{words(5)}</h1>" * int(draws.random() < 0.8)
+    if draws.random() < 0.2:
+        body = f"<header>{body}</header>" if body else ""
     for _ in range(draws.integers(1, 9)):
         body += pick("<p>{}</p>", "<p>{}</p>", "<p><b>{}<br></p>", "<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<div>{}</div>", "<h2>{}</h2>").format(prose(draws.integers(1, 9)))
         if draws.random() < 0.05:
             body += "<i>!</i>" + furniture("ad", "share", "newsletter", "related", "aside") + "<i>!</i>"
+        if draws.random() < 0.03:
+            body += f'<i>!</i><p><a href="/x">{words(draws.integers(1, 3))}</a></p><i>!</i>'
     main = f'<{tag} class="{name}">' if tag == "div" or draws.random() < 0.4 else f"<{tag}>"
     if draws.random() < 0.1:
         main = tag = ""
