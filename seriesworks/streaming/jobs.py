@@ -32,27 +32,31 @@ from seriesworks.functions.text import normalize_category
 
 QUARANTINE_SCHEMA = "symbol string, src_file string, line_no int, trade_date date, reason string, batch_id long"
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _start(writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
            state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query; a stateful one fixes its number of state partitions here.
+    """Start a query; a stateful one fixes its number of state partitions and its store here.
 
-    The number of state-store partitions is taken from the shuffle setting when
-    a query first starts and is kept in its checkpoint, so it is set only for
-    the start (the running query works on its own copy of the session) and
-    restored afterwards.
+    State is kept in RocksDB, on disk, so that seen ids need not fit in executor
+    memory. Both settings are taken from the session when a query first starts and
+    are kept in its checkpoint, so they are set only for the start (the running
+    query works on its own copy of the session) and restored afterwards.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     if spark is None or not state_partitions:
         return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
+    settings = {"spark.sql.shuffle.partitions": str(int(state_partitions)), "spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, old)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _state_partitions(spark: SparkSession, state_partitions: int | None) -> int:
@@ -167,11 +171,11 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
     return _start(writer, checkpoint, available_now)
 
 
-def score_images_stream(spark: SparkSession, source: str, models: dict, classes: DataFrame, output: str,
+def score_images_stream(spark: SparkSession, source: str, weights: DataFrame, classes: DataFrame, output: str,
                         quarantine: str, checkpoint: str, available_now: bool = True,
                         state_partitions: int | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score each arriving image once per model; malformed images are quarantined once.
+    """Score each arriving image once per model of the saved ``weights``; malformed images are quarantined once.
 
     Seen ``image_id`` values are kept in the streaming state, so repeats and
     rows replayed after a restart add nothing.
@@ -180,13 +184,15 @@ def score_images_stream(spark: SparkSession, source: str, models: dict, classes:
     names = classes.select(F.col("label").alias("pred_label"), F.col("class_name").alias("pred_class"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         ok = batch.where(I.well_formed(F.col("pixels")))
         feats = ok.select("image_id", I.pixel_features(F.col("pixels")).alias("features"))
-        scored = C.score_dense(feats, models, keep=["image_id"]).join(names, "pred_label", "left")
+        scored = C.score_saved(feats, weights, "image_id").join(names, "pred_label", "left")
         scored.select("model_name", "image_id", "logits", "pred_label", "pred_class") \
             .write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
         bad = batch.withColumn("reason", I.malformed_reason(F.col("pixels"))).where(F.col("reason").isNotNull())
         bad.select("image_id", "reason").write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
+        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(score)
     return _start(writer, checkpoint, available_now, spark, _state_partitions(spark, state_partitions))

@@ -41,3 +41,22 @@ def test_failed_batch_is_completed_on_restart(spark, tmp_path, monkeypatch):
     expected = src.clean_bars(spark.read.parquet(source))
     assert got.count() == expected.count() == 13
     assert got.exceptAll(expected).count() == 0
+
+
+def test_seen_ids_are_kept_on_disk_across_restarts(spark, tmp_path):
+    source, out, progress = (str(tmp_path / n) for n in ("in", "out", "progress"))
+    when = dt.datetime(2022, 3, 1)
+
+    def run(ids):
+        # Made-up forecasts for the test.
+        rows = [(i, 1, "m", "S", "close", dt.date(2022, 3, 2), 1, 10.0, 10.0 + 5 * (i % 2), when, when) for i in ids]
+        spark.createDataFrame(rows, SCHEMAS["forecasts"]).coalesce(1).write.mode("append").parquet(source)
+        jobs.forecast_accuracy_stream(spark, source, out, progress, state_partitions=2).awaitTermination()
+        row = spark.read.parquet(out).where("model_name = 'm'").first()
+        return row.n_rows, row.n_correct
+
+    assert run([1, 2, 2, 3]) == (3, 1)
+    assert run([2, 3, 4]) == (4, 2)
+    stored = [name for _, _, files in os.walk(f"{progress}/state") for name in files]
+    assert any(name.endswith(".zip") for name in stored)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") != jobs.STATE_STORE
