@@ -64,13 +64,6 @@ def mean_squared_error(df: DataFrame, keys: list[str], truth: str = "truth", pre
     return df.groupBy(*keys).agg(*aggs)
 
 
-def vector_mean_squared_error(df: DataFrame, out: str, y: str) -> DataFrame:
-    """Mean of squared error over all rows and all horizon steps of vector forecasts."""
-    sq = F.aggregate(F.zip_with(F.col(out), F.col(y), lambda a, b: (a - b) * (a - b)),
-                     F.lit(0.0), lambda acc, x: acc + x)
-    return df.agg((F.sum(sq) / F.sum(F.size(F.col(y)))).alias("mse"))
-
-
 def with_predictions(df: DataFrame, logits: str = "logits", label: str = "label") -> DataFrame:
     """Add ``pred_label`` (argmax) and ``loss`` (cross-entropy against ``label``)."""
     return df.withColumns({

@@ -119,10 +119,13 @@ def fit_classifier(
         result = cut_lineage(ranked.mapInPandas(step, "kind string, idx long, n long, values array<double>"))
         value = F.get("values", F.lit(0))
         logs.append(result.where("kind = 'loss'").select(F.lit(epoch).alias("epoch"), F.lit("train_loss").alias("metric"), F.col("idx").cast("int").alias("step"), value.alias("value")))
-        sums = [F.sum(F.get("values", F.lit(i)) * F.col("n")) / F.sum("n") for i in range(CHUNK)]
-        parts = result.where("kind = 'weights'").groupBy("idx").agg(F.array(*sums).alias("values")).orderBy("idx").collect()
+        # One entry per shard and chunk; their number does not grow with the table.
+        entries = result.where("kind = 'weights'").groupBy("idx").agg(F.sort_array(F.collect_list(F.struct("n", "values"))).alias("of"), F.sum("n").alias("n"))
+        weighted = F.transform("of", lambda e: F.transform(e["values"], lambda v: v * e["n"] / F.col("n")))
+        added = F.reduce(weighted, F.transform(weighted[0], lambda v: F.lit(0.0)), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+        parts = entries.select("idx", added.alias("values")).orderBy("idx").collect()
         if parts:
-            layers = _unflatten(np.array([v for r in parts for v in r["values"] if v is not None]), widths)
+            layers = _unflatten(np.concatenate([r["values"] for r in parts]), widths)
         scored = C.score_dense(test.select("image_id", "features", "label"), {"m": layers}, keep=["image_id", "label"])
         stats = scored.agg(
             F.avg(V.cross_entropy(F.col("logits"), F.col("label"))).alias("test_loss"),
