@@ -6,6 +6,7 @@ import re
 import time
 
 import numpy as np
+import pytest
 
 from seriesworks.llm import components, embedding_duplicates, near_duplicates, repeated_passages
 from tests.llm.corpus import documents, made_up_texts
@@ -97,6 +98,18 @@ def test_embeddings_equal_brute_force(spark, monkeypatch):
     assert got == {i: (sum(i in pair for pair in links), root[i], root[i] == i) for i in vectors | odd}
 
 
+@pytest.mark.parametrize("rows", [50_000, 5_000_000])
+def test_tables_find_pairs_of_the_least_cosine(rows):
+    draws = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    one, other = unit(draws.standard_normal((4000, 64))), draws.standard_normal((4000, 64))
+    near = 0.9 * one + math.sqrt(0.19) * unit(other - (other * one).sum(1, keepdims=True) * one)
+    bits, tables, most = embedding_duplicates.table_sizes(rows, 0.9, 1e-4)
+    a, b = embedding_duplicates.sketches(one), embedding_duplicates.sketches(near)
+    met = (embedding_duplicates.bucket_codes(a, bits, tables) == embedding_duplicates.bucket_codes(b, bits, tables)).any(0)
+    assert (met & ((a != b).sum(1) <= most)).mean() > 0.999
+
+
 def test_empty_tables(spark):
     none = documents(spark, {})
     assert near_duplicates.near_duplicates(none).count() == 0
