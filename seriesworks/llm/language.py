@@ -109,11 +109,12 @@ def fit_language_model(sample: pd.DataFrame, idf: np.ndarray) -> LanguageModel:
     return LanguageModel(languages, (w * idf[:, None]).astype(np.float32), float(TEMPERATURES[np.argmin(loss)]))
 
 
-def identify_languages(documents: DataFrame) -> DataFrame:
+def identify_languages(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The language of every whole text, learned from those that name theirs.
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.
-    Fold 2 of four is held out of all learning. Returns ``doc_id, held_out,
+    Fold 2 of four is held out of all learning. The weights are fitted on at most
+    ``sample_rows`` labelled texts, n-gram frequencies on all texts. Returns ``doc_id, held_out,
     lang_pred, score``. A text that is null or has no letter gets ``und`` at score
     0, as does every text if no language is named at all.
     """
@@ -143,7 +144,7 @@ def identify_languages(documents: DataFrame) -> DataFrame:
         return documents.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     share = F.lit(0.0)
     for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, SAMPLE_ROWS / len(sizes) / size)).otherwise(share)
+        share = F.when(F.col("lang") == lang, min(1.0, sample_rows / len(sizes) / size)).otherwise(share)
     draw = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1_000_003)) / 1_000_003
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -53,7 +53,8 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str =
     """Credential spans of every document with the verdict of their corpus-wide use.
 
     ``documents`` needs ``doc_id`` (unique) and ``text``, and the columns that name
-    a text's repository and owner; a null name counts as a user of its own. Returns
+    a text's repository and owner; a null name counts as a user of its own. By default
+    both are the column ``source``, and the two counts are one. Returns
     ``doc_id, secrets``: an array by start of structs ``start, rank, kind, end,
     example``. A value held by ``example_owners`` or more owners, or by that many
     repositories, is an example. Values that only look random (kind ``opaque``)

@@ -41,3 +41,18 @@ def test_repeated_rows_and_null_texts_pass(spark, tmp_path):
     twice = table.union(table.where("doc_id = 5"))
     for name, stage in corpus_pipeline.STAGES[3:4]:
         assert stage(spark, twice, str(tmp_path)).count() == twice.count()
+
+
+def test_empty_tables_and_repeated_ids(spark, tmp_path):
+    table = documents(spark, made_up_texts(30))
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(30)], "doc_id bigint, quality int, toxic int")
+    items = spark.createDataFrame([(1, "an item that no text has")], "item_id bigint, text string")
+    for name, rows in (("empty", table.limit(0)), ("repeated", table.union(table.where("doc_id % 4 = 0")))):
+        folder = f"{tmp_path}/{name}"
+        rows.write.parquet(f"{folder}/documents.parquet")
+        labels.write.parquet(f"{folder}/labels.parquet")
+        items.write.parquet(f"{folder}/benchmark.parquet")
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = [r.doc_id for r in stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()]
+            assert all(kept.count(i) == (2 if i % 4 == 0 else 1) for i in kept)
+        assert (corpus_pipeline.run(spark, folder).count() > 0) == (name == "repeated")
