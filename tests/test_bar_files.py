@@ -6,6 +6,7 @@ import pytest
 
 from seriesworks.plans import bars
 from seriesworks.session import fresh_dir
+from seriesworks.sources import bar_files
 from seriesworks.sources import bars as src
 from seriesworks.sources.bar_files import HEADER, UNREADABLE, land_bar_csv_files, read_bar_files, write_bar_files
 from seriesworks.sources.tables import SCHEMAS, read_table
@@ -46,6 +47,23 @@ def test_lines_keep_their_places_and_bad_ones_are_quarantined(spark, tmp_path):
     assert reasons == {**dict.fromkeys((2, 3, 4, 5), UNREADABLE), 8: "non-positive price"}
 
 
+def test_every_line_is_read_once(spark, monkeypatch):
+    folder, out = fresh_dir(spark, "bar-files"), fresh_dir(spark, "landed")
+    raw = read_table(spark, data_dir("sf0.001"), "quote_bars")
+    write_bar_files(raw, folder)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = read_bar_files(spark, folder)
+    monkeypatch.setattr(bar_files, "read_bar_files", lambda *_: rows.mapInArrow(counted, rows.schema))
+    land_bar_csv_files(spark, folder, out)
+    assert seen.value == raw.select("src_file", "line_no").distinct().count()
+
+
 def test_another_header_stops_the_job(spark, tmp_path):
     (tmp_path / "bars_abc_daily_20220301.csv").write_text("close,open\n1,2\n")
     with pytest.raises(Exception, match="unexpected header"):
