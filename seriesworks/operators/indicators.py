@@ -84,15 +84,17 @@ def bollinger_bands(df: DataFrame, spec: Series = BARS, col: str = "close", n: i
 
     Over equal values the bands are that value itself, free of rounding.
     """
-    x = F.col(col)
-    low, high = full_frame(F.min(x), x, spec, n), full_frame(F.max(x), x, spec, n)
-    mid = F.when(low == high, low).otherwise(full_frame(F.avg(x), x, spec, n))
-    dev = F.when(low == high, F.lit(0.0)).otherwise(full_frame(F.stddev_pop(x), x, spec, n))
-    return df.withColumns({
+    # Spark evaluates a window function once per mention, so each gets a column of its own.
+    terms = {"_bb_n": F.count(col), "_bb_low": F.min(col), "_bb_high": F.max(col), "_bb_mean": F.avg(col), "_bb_dev": F.stddev_pop(col)}
+    framed = df.withColumns({name: term.over(spec.frame(n)) for name, term in terms.items()})
+    full, level = F.col("_bb_n") == n, F.col("_bb_low") == F.col("_bb_high")
+    mid = F.when(full, F.when(level, F.col("_bb_low")).otherwise(F.col("_bb_mean")))
+    dev = F.when(full, F.when(level, F.lit(0.0)).otherwise(F.col("_bb_dev")))
+    return framed.withColumns({
         f"{prefix}_mid": mid,
         f"{prefix}_upper": mid + F.lit(k) * dev,
         f"{prefix}_lower": mid - F.lit(k) * dev,
-    })
+    }).drop(*terms)
 
 
 def vortex(df: DataFrame, spec: Series = BARS, n: int = 14) -> DataFrame:
@@ -103,12 +105,13 @@ def vortex(df: DataFrame, spec: Series = BARS, n: int = 14) -> DataFrame:
     """
     staged, own = _staged(df, spec)
     fr = spec.frame(n)
-    tr_sum = F.sum("_tr").over(fr)
-    ok = (F.count("_tr").over(fr) == n) & (F.count("_vm_pos").over(fr) == n) & (tr_sum != 0)
-    out = staged.withColumns({
-        "vortex_pos": F.when(ok, F.sum("_vm_pos").over(fr) / tr_sum),
-        "vortex_neg": F.when(ok, F.sum("_vm_neg").over(fr) / tr_sum),
-    })
+    terms = {"_vx_n_tr": F.count("_tr"), "_vx_n_vm": F.count("_vm_pos"), "_vx_tr": F.sum("_tr"), "_vx_pos": F.sum("_vm_pos"), "_vx_neg": F.sum("_vm_neg")}
+    framed = staged.withColumns({name: term.over(fr) for name, term in terms.items()})
+    ok = (F.col("_vx_n_tr") == n) & (F.col("_vx_n_vm") == n) & (F.col("_vx_tr") != 0)
+    out = framed.withColumns({
+        "vortex_pos": F.when(ok, F.col("_vx_pos") / F.col("_vx_tr")),
+        "vortex_neg": F.when(ok, F.col("_vx_neg") / F.col("_vx_tr")),
+    }).drop(*terms)
     return out.drop(*STAGED) if own else out
 
 

@@ -16,7 +16,8 @@ from seriesworks.sources.versions import current_rows, replace_symbols
 def publish_bars(raw: DataFrame, symbols: DataFrame, root: str) -> None:
     """Replace clean bars, invalid rows and indicators of ``symbols`` by those of ``raw``, in one step."""
     clean = cut_lineage(src.clean_bars(raw))
-    replace_symbols(root, symbols, {"clean": clean, "quarantine": src.quarantined_bars(raw), "indicators": indicator_table(clean)})
+    tables = {"clean": clean, "quarantine": src.quarantined_bars(raw), "indicators": indicator_table(clean)}
+    replace_symbols(root, symbols, tables, clustered=("indicators",))
 
 
 def withdraw(raw: DataFrame, faulty: Column, root: str) -> None:

@@ -34,3 +34,21 @@ def test_a_symbol_without_other_rows_disappears(spark):
         assert same(src.landed_bars(spark, out), src.clean_bars(raw).where(F.col("symbol") != one))
         assert same(src.landed_quarantine(spark, out), src.quarantined_bars(raw).where(F.col("symbol") != one))
         assert withdrawal.published_indicators(spark, out).where(F.col("symbol") == one).isEmpty()
+
+
+def test_indicators_are_computed_once(spark, monkeypatch):
+    raw = read_table(spark, data_dir("sf0.001"), "quote_bars")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def table(clean):
+        rows = indicator_table(clean)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(withdrawal, "indicator_table", table)
+    withdrawal.publish_bars(raw, raw.select(src.symbol_from_file(F.col("src_file")).alias("symbol")), fresh_dir(spark, "published"))
+    assert seen.value == src.clean_bars(raw).count()
