@@ -19,6 +19,9 @@ one segment's rows in a task:
    applied in order to get each segment's entering state.
 5. **Replay.** Every segment runs again from what it enters with.
 
+Segments are many and short, so tasks get them as Arrow tables, with only the columns that a
+step reads; turning every column of every segment into pandas would take most of the time.
+
 Any segment length gives the result of one pass over the series. Entering
 states come from chained maps, so values after the first segments may differ in
 the last few bits (about 1e-15 relative).
@@ -27,9 +30,10 @@ the last few bits (about 1e-15 relative).
 from __future__ import annotations
 
 import functools
+import itertools
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +45,8 @@ from seriesworks.session import cut_lineage, shared_dir
 # More than any warm-up here uses; it bounds what a segment reports of its rows.
 WARM_UP_ROWS = 100
 
+_TYPES = {"_seg": pa.int64(), "_rec": pa.int32(), "_kind": pa.string(), "_values": pa.list_(pa.float64())}
+
 
 def series_positions(df: DataFrame, spec: Series, bucket: Column | None = None, out_col: str = "_pos") -> DataFrame:
     """Add the exact 0-based position of each row within its series.
@@ -74,6 +80,12 @@ def _keyed(spec: Series, df: DataFrame, *fields: tuple[str, T.DataType]) -> T.St
     return T.StructType([*[df.schema[k] for k in spec.keys], *[T.StructField(n, t) for n, t in fields]])
 
 
+def _by_recurrence(table: pa.Table, *names: str):
+    """Per recurrence, its rows (number, segment, ``names``) in segment order."""
+    rows = zip(*[table[n].to_pylist() for n in ("_rec", "_seg", *names)])
+    return itertools.groupby(sorted(rows, key=lambda row: row[:2]), key=lambda row: row[0])
+
+
 def _with_carries(df: DataFrame, recurrences: list[Recurrence], spec: Series) -> tuple[DataFrame, dict[int, list[str]]]:
     """Add the values that each recurrence reads from rows before the segment, however far back."""
     keys, columns, ends, shifted = list(spec.keys), {}, [], []
@@ -103,22 +115,23 @@ def segmented_scan(df: DataFrame, recurrences: list[Recurrence], spec: Series, m
     kernels = [KERNELS[r.kernel] for r in recurrences]
     positioned = series_positions(df, spec).withColumn("_seg", F.floor(F.col("_pos") / F.lit(max_rows)).cast("long"))
     carried, carry_cols = _with_carries(positioned, recurrences, spec)
-    staged = cut_lineage(carried.repartition(*keys, "_seg"))
+    # NaN is a missing value, as in a scan of whole series.
+    doubles = {f.name: F.nanvl(f.name, F.lit(None).cast("double")) for f in df.schema.fields if f.dataType == T.DoubleType()}
+    staged = cut_lineage(carried.withColumns(doubles).repartition(*keys, "_seg"))
 
-    def read(pdf, ri):
+    def read(table, ri):
         """Inputs of a recurrence in a segment, and what it carries from the rows before."""
-        arrays = [pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in recurrences[ri].inputs]
-        return arrays, _floats([pdf[c].iloc[0] for c in carry_cols[ri]])
+        arrays = [table[c].cast(pa.float64(), safe=False).to_numpy() for c in recurrences[ri].inputs]
+        return arrays, _floats([table[c][0].as_py() for c in carry_cols[ri]])
 
-    def rows_of(pdf, names, rows):
-        out = pd.DataFrame(rows, columns=names)
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[[*keys, *names]]
+    def rows_of(table, names, rows):
+        same = pa.array([0] * len(rows), pa.int64())
+        own = {n: pa.array([row[i] for row in rows], _TYPES[n]) for i, n in enumerate(names)}
+        return pa.table({k: table[k].take(same) for k in keys} | own)
 
-    def warmed(ri, pdf, history):
+    def warmed(ri, table, history):
         """Outputs and end state of a segment that starts within the warm-up, after its remembered rows."""
-        arrays, carry = read(pdf, ri)
+        arrays, carry = read(table, ri)
         kern, r = kernels[ri], recurrences[ri]
         past = list(np.reshape(history, (len(arrays), -1)))
         if kern.used is product_rows:
@@ -130,38 +143,40 @@ def segmented_scan(df: DataFrame, recurrences: list[Recurrence], spec: Series, m
     part = [("_seg", T.LongType()), ("_rec", T.IntegerType())]
     names = ["_seg", "_rec", "_values"]
 
-    def first_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, rows = pdf.sort_values("_pos", kind="mergesort"), []
+    def first_rows(table: pa.Table) -> pa.Table:
+        table, rows = table.sort_by("_pos"), []
         for ri, kern in enumerate(kernels):
-            arrays, carry = read(pdf, ri)
-            rows.append((int(pdf["_seg"].iloc[0]), ri, np.concatenate([a[:WARM_UP_ROWS] for a in kern.used(*arrays, carry)]).tolist()))
-        return rows_of(pdf, names, rows)
+            arrays, carry = read(table, ri)
+            rows.append((table["_seg"][0].as_py(), ri, np.concatenate([a[:WARM_UP_ROWS] for a in kern.used(*arrays, carry)])))
+        return rows_of(table, names, rows)
 
-    def warm_ups(pdf: pd.DataFrame) -> pd.DataFrame:
+    def warm_ups(table: pa.Table) -> pa.Table:
         """What each segment remembers of the rows before it; NULL once the warm-up is over."""
         rows = []
-        for ri, own in pdf.sort_values("_seg").groupby("_rec"):
+        for ri, own in _by_recurrence(table, "_values"):
             width, over = len(recurrences[ri].inputs), False
             history = np.zeros((width, 0))
-            for seg, used in zip(own["_seg"], own["_values"]):
-                rows.append((seg, ri, None if over else history.ravel().tolist()))
+            for _, seg, used in own:
+                rows.append((seg, ri, None if over else history.ravel()))
                 if not over:
                     history = np.hstack([history, np.reshape(used, (width, -1))])
                     over = kernels[ri].full(*history, **recurrences[ri].params)[1] is not None
-        return rows_of(pdf, names, rows)
+        return rows_of(table, names, rows)
 
-    by_segment = staged.groupBy(*keys, "_seg")
-    entering = cut_lineage(by_segment.applyInPandas(first_rows, _keyed(spec, staged, *part, values)).groupBy(*keys).applyInPandas(
+    inputs = dict.fromkeys(c for ri, r in enumerate(recurrences) for c in (*r.inputs, *carry_cols[ri]))
+    narrow = staged.select(*dict.fromkeys([*keys, "_seg", "_pos", *inputs])).groupBy(*keys, "_seg")
+    entering = cut_lineage(narrow.applyInArrow(first_rows, _keyed(spec, staged, *part, values)).groupBy(*keys).applyInArrow(
         warm_ups, _keyed(spec, staged, *part, values)))
 
-    def transfer(pdf: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        pdf, rows = pdf.sort_values("_pos", kind="mergesort"), []
-        for ri, history in zip(known["_rec"], known["_values"]):
+    def transfer(table: pa.Table, known: pa.Table) -> pa.Table:
+        table, rows = table.sort_by("_pos"), []
+        seg = table["_seg"][0].as_py()
+        for ri, history in zip(known["_rec"].to_pylist(), known["_values"].to_pylist()):
             if history is not None:
-                _, state = warmed(ri, pdf, history)
-                rows.append((int(pdf["_seg"].iloc[0]), ri, "end", None if state is None else list(state)))
+                _, state = warmed(ri, table, history)
+                rows.append((seg, ri, "end", state))
                 continue
-            arrays, carry = read(pdf, ri)
+            arrays, carry = read(table, ri)
             kern, params = kernels[ri], recurrences[ri].params
             _, b = kern.steady(*arrays, [0.0] * kern.state_size, carry, **params)
             slopes = np.zeros((kern.state_size, kern.state_size))
@@ -170,42 +185,42 @@ def segmented_scan(df: DataFrame, recurrences: list[Recurrence], spec: Series, m
                 basis[k] = max(1.0, abs(b[k]))
                 _, y = kern.steady(*arrays, basis.tolist(), carry, **params)
                 slopes[:, k] = (np.array(y) - b) / basis[k]
-            rows.append((int(pdf["_seg"].iloc[0]), ri, "map", [*b, *slopes.ravel()]))
-        return rows_of(pdf, ["_seg", "_rec", "_kind", "_values"], rows)
+            rows.append((seg, ri, "map", [*b, *slopes.ravel()]))
+        return rows_of(table, ["_seg", "_rec", "_kind", "_values"], rows)
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    def chain(table: pa.Table) -> pa.Table:
         """The state in which each segment after the warm-up starts."""
         rows = []
-        for ri, own in pdf.sort_values("_seg").groupby("_rec"):
+        for ri, own in _by_recurrence(table, "_kind", "_values"):
             d, state = kernels[ri].state_size, None
-            for seg, kind, v in zip(own["_seg"], own["_kind"], own["_values"]):
+            for _, seg, kind, v in own:
                 if kind == "end":
                     state = None if v is None else np.array(v)
                 else:
-                    rows.append((seg, ri, state.tolist()))
+                    rows.append((seg, ri, state))
                     state = np.reshape(v[d:], (d, d)) @ state + v[:d]
-        return rows_of(pdf, names, rows)
+        return rows_of(table, names, rows)
 
-    maps = by_segment.cogroup(entering.groupBy(*keys, "_seg")).applyInPandas(transfer, _keyed(spec, staged, *part, ("_kind", T.StringType()), values))
-    states = maps.groupBy(*keys).applyInPandas(chain, _keyed(spec, staged, *part, values))
+    maps = narrow.cogroup(entering.groupBy(*keys, "_seg")).applyInArrow(transfer, _keyed(spec, staged, *part, ("_kind", T.StringType()), values))
+    states = maps.groupBy(*keys).applyInArrow(chain, _keyed(spec, staged, *part, values))
     known = entering.withColumn("_warm", F.lit(True)).where(F.col("_values").isNotNull()).unionByName(states.withColumn("_warm", F.lit(False)))
 
     outputs = [T.StructField(o, T.DoubleType(), True) for r in recurrences for o in r.outputs]
     result_schema = T.StructType(list(df.schema.fields) + outputs)
 
-    def replay(pdf: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos", kind="mergesort").reset_index(drop=True)
-        for ri, warm, start in zip(known["_rec"], known["_warm"], known["_values"]):
+    def replay(table: pa.Table, known: pa.Table) -> pa.Table:
+        table = table.sort_by("_pos")
+        for ri, warm, start in zip(*[known[c].to_pylist() for c in ("_rec", "_warm", "_values")]):
             if warm:
-                results, _ = warmed(ri, pdf, start)
+                results, _ = warmed(ri, table, start)
             else:
-                arrays, carry = read(pdf, ri)
-                results, _ = kernels[ri].steady(*arrays, list(start), carry, **recurrences[ri].params)
+                arrays, carry = read(table, ri)
+                results, _ = kernels[ri].steady(*arrays, start, carry, **recurrences[ri].params)
             for name, column in zip(recurrences[ri].outputs, results):
-                pdf[name] = column
-        return pdf[result_schema.names]
+                table = table.append_column(name, pa.array(column, from_pandas=True))
+        return table.select(result_schema.names)
 
-    return by_segment.cogroup(known.groupBy(*keys, "_seg")).applyInPandas(replay, result_schema)
+    return staged.groupBy(*keys, "_seg").cogroup(known.groupBy(*keys, "_seg")).applyInArrow(replay, result_schema)
 
 
 def segmented_frames(df: DataFrame, spec: Series, max_rows: int, lookback: int, build) -> DataFrame:

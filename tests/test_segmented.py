@@ -82,6 +82,14 @@ def test_all_recurrences_in_short_segments(spark):
     pd.testing.assert_frame_equal(whole, parts, rtol=1e-9, atol=1e-9)
 
 
+def test_segments_are_not_turned_into_pandas(spark):
+    bars = _long_bars(spark, symbols=2, length=60).withColumn("open", F.when(F.dayofyear("trade_date") == 9, float("nan")).otherwise(F.col("open")))
+    parts = ind.scan(bars, RECS, max_rows=5)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroupsInArrow" in plan and "InPandas" not in plan
+    assert parts.where("isnan(open)").isEmpty() and parts.where("open is null").count() == 2
+
+
 def test_indicator_table_segmented(spark):
     bars = _long_bars(spark)
     a = {(r.symbol, r.trade_date): r for r in ind.indicator_table(bars).collect()}
