@@ -16,7 +16,7 @@ from seriesworks.operators import indicators as ind
 from seriesworks.operators.scaling import apply_minmax_by_group, fit_minmax_by_group, minmax_scale_by_group
 from seriesworks.operators.sequences import sliding_windows as _sliding, supervised_windows
 from seriesworks.operators.series import BARS
-from seriesworks.session import fresh_dir
+from seriesworks.session import fresh_dir, listing_in_few_tasks
 from seriesworks.sources import bars as src
 from seriesworks.sources.tables import read_table, table_path
 
@@ -95,10 +95,11 @@ def write_indicator_table(spark: SparkSession, raw_path: str, out_path: str,
 
 
 def read_indicator_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.schema(INDICATOR_SCHEMA).option("header", True).csv(path)
-        .select(*ind.INDICATOR_COLUMNS)
-    )
+    with listing_in_few_tasks(spark):
+        return (
+            spark.read.schema(INDICATOR_SCHEMA).option("header", True).csv(path)
+            .select(*ind.INDICATOR_COLUMNS)
+        )
 
 
 def indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:

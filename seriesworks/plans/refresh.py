@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks.operators import indicators as ind
-from seriesworks.plans.bars import CLEAN_SCHEMA, read_indicator_csv
+from seriesworks.plans.bars import read_indicator_csv
 from seriesworks.session import cut_lineage, fresh_dir, path_exists, shared_dir
 from seriesworks.sources import bars as src
 from seriesworks.sources.tables import table_path
@@ -50,7 +50,7 @@ def refresh_run(spark: SparkSession, raw: DataFrame, state_dir: str, out_path: s
     affected_raw = tagged_raw.join(touched, tagged_raw["_symbol"] == touched["symbol"], "left_semi").drop("_symbol")
     fresh = cut_lineage(src.clean_bars(affected_raw))
     if path_exists(spark, clean_path):
-        stored = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*src.BAR_COLUMNS)
+        stored = src.read_by_symbol(spark, clean_path)
         stored = stored.join(touched, "symbol", "left_semi")
         diff = fresh.exceptAll(stored).unionByName(stored.exceptAll(fresh))
         changed = diff.select("symbol").distinct()

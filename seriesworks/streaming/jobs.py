@@ -21,7 +21,6 @@ from seriesworks.session import path_exists
 from seriesworks.functions import vectors as V
 from seriesworks.operators import classifier as C
 from seriesworks.operators import metrics as M
-from seriesworks.plans.bars import CLEAN_SCHEMA
 from seriesworks.plans.weather import apply_state
 from seriesworks.sources import bars as src
 from seriesworks.sources import images as I
@@ -155,17 +154,17 @@ def land_bars_stream(spark: SparkSession, source: str, clean_path: str, quaranti
             not spark.read.parquet(kept).where(F.col("batch_id") == batch_id).isEmpty()
 
     def merge(batch: DataFrame) -> DataFrame:
-        touched = src.tag_raw_bars(batch).select("symbol").distinct()
         incoming = src.clean_bars(batch)
-        merged_input = incoming
-        if path_exists(spark, clean_path):
-            stored = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*src.BAR_COLUMNS)
-            merged_input = stored.join(touched, "symbol", "left_semi").unionByName(incoming)
-        best = merged_input.groupBy("symbol", "trade_date").agg(
-            F.max(F.struct("downloaded_at", "src_file", *[c for c in src.BAR_COLUMNS
-                                                          if c not in ("symbol", "trade_date", "downloaded_at",
-                                                                       "src_file")])).alias("w"))
-        return best.select("symbol", "trade_date", *[F.col(f"w.{c}").alias(c) for c in src.BAR_COLUMNS[2:]])
+        if not path_exists(spark, clean_path):
+            return incoming
+        # The symbol is worked out once per file, not once per row.
+        touched = batch.select("src_file").distinct().select(src.symbol_from_file(F.col("src_file")).alias("symbol"))
+        stored = src.read_by_symbol(spark, clean_path).join(touched, "symbol", "left_semi")
+        # Both sides have one row per key, and the incoming ones are already partitioned by it: only stored rows move.
+        keys, rest = ["symbol", "trade_date"], src.BAR_COLUMNS[2:]
+        ranked = F.struct("downloaded_at", "src_file", *[c for c in rest if c not in ("downloaded_at", "src_file")])
+        both = incoming.select(*keys, ranked.alias("new")).join(stored.select(*keys, ranked.alias("old")), keys, "full")
+        return both.withColumn("w", F.greatest("new", "old")).select(*keys, *[F.col(f"w.{c}").alias(c) for c in rest])
 
     writer = rows.writeStream.foreachBatch(upsert)
     return _start(writer, checkpoint, available_now)

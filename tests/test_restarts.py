@@ -43,6 +43,29 @@ def test_failed_batch_is_completed_on_restart(spark, tmp_path, monkeypatch):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_tasks_of_a_batch_do_not_grow_with_symbols(spark, tmp_path):
+    source, clean = str(tmp_path / "source"), str(tmp_path / "clean")
+    limit = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    symbols = max(limit, 32) + 8
+
+    def land(day):
+        # Made-up bars for the test; the second download restates the first day and adds one.
+        rows = [(f"landing/x/bars_S{n}_daily_2022030{day}.csv", i, dt.date(2022, 1, day + i), 1.0, 2.0, 0.5, 1.0 + day, 10, "usd",
+                 dt.datetime(2022, 3, day)) for n in range(symbols) for i in range(2)]
+        spark.createDataFrame(rows, SCHEMAS["quote_bars"]).coalesce(1).write.mode("append").parquet(source)
+        query = jobs.land_bars_stream(spark, source, clean, str(tmp_path / "quarantine"), str(tmp_path / "progress"))
+        query.awaitTermination()
+        return str(query.runId)
+
+    land(1)
+    status, run = spark.sparkContext.statusTracker(), land(2)
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(run) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= limit
+    got = src.read_by_symbol(spark, clean)
+    assert got.count() == 3 * symbols
+    assert got.exceptAll(src.clean_bars(spark.read.parquet(source))).count() == 0
+
+
 def test_seen_ids_are_kept_on_disk_across_restarts(spark, tmp_path):
     source, out, progress = (str(tmp_path / n) for n in ("in", "out", "progress"))
     when = dt.datetime(2022, 3, 1)
