indicator_table_segmented: shuffle rows once for frames and recurrences

Symptom: the segmented indicator table moved its rows through shuffles again and again, many times the size of its input.
Evidence: 986,793 raw bars (0.02 GB) caused 553 MB of shuffle writes and 597 MB of reads in 49 exchanges. Positions were worked out twice, each time with separate shuffles for the join and the row numbers, and finished rows of 14 columns and more were shuffled four times to add carried values and to run the recurrences.
Fix: positions are computed once and stored. Frames and recurrences then work on the same segments after one shuffle; the steps that prepare the recurrences share another with only their input columns, and carried values travel as one row per segment. The bar midpoint is computed after the shuffle, not before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1386 -> 1166 s, shuffle 5.64 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 21 -> 34 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5960 -> 4625 s, shuffle 34.25 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 60 -> 75 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1310 -> 1088 s, shuffle 5.64 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 20 -> 32 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -61,8 +61,7 @@ def stage_terms(df: DataFrame, spec: Series = BARS) -> DataFrame:
         "_tr": true_range_expr(spec),
         "_vm_pos": F.abs(F.col("high") - F.lag("low").over(w)),
         "_vm_neg": F.abs(F.col("low") - F.lag("high").over(w)),
-        "_mid": (F.col("high") + F.col("low")) / F.lit(2.0),
-    })
+    }).withColumn("_mid", (F.col("high") + F.col("low")) / F.lit(2.0))  # After the window, so that it is not shuffled.
 
 
 STAGED = ["_tr", "_vm_pos", "_vm_neg", "_mid"]
@@ -566,7 +565,7 @@ def indicator_table(bars: DataFrame, spec: Series = BARS, max_rows: int | None =
     if max_rows:
         from seriesworks.operators.segmented import segmented_frames
 
-        framed = segmented_frames(base, spec, max_rows, INDICATOR_LOOKBACK, _indicator_frames)
+        framed = segmented_frames(base, spec, max_rows, INDICATOR_LOOKBACK, _indicator_frames, keep_segments=True)
     else:
         framed = _indicator_frames(base, spec)
     scanned = scan(framed, [MACD, RSI, FORCE], spec, max_rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesworks.operators import indicators as ind
 from seriesworks.operators.segmented import series_positions
-from seriesworks.operators.series import BARS
+from seriesworks.operators.series import BARS, position
 
 RECS = [
     ind.MACD, ind.RSI, ind.FORCE, ind.EMA_14, ind.ATR_EMA, ind.ATR_EMA_FILLED, ind.ATR_WILDER_ZERO,
@@ -106,6 +106,38 @@ def test_indicator_table_segmented(spark):
     assert F is not None
 
 
+def test_rows_without_key_or_date_keep_their_place(spark):
+    bars = _long_bars(spark, symbols=2, length=90)
+    bars = bars.withColumn("symbol", F.when(F.col("symbol") != "S1", F.col("symbol")))
+    bars = bars.withColumn("trade_date", F.when(F.dayofyear("trade_date") != 35, F.col("trade_date")))
+    found = series_positions(bars, BARS).select("symbol", "trade_date", "_pos")
+    wanted = bars.select("symbol", "trade_date", position(BARS).cast("long"))
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+    key = ["symbol", "trade_date"]
+    whole, parts = (ind.indicator_table(bars.dropna(subset="trade_date"), max_rows=m).toPandas() for m in (None, 7))
+    whole, parts = (t.sort_values(key).reset_index(drop=True) for t in (whole, parts))
+    pd.testing.assert_frame_equal(whole, parts, rtol=1e-9, atol=1e-9)
+    assert whole["symbol"].isna().sum() == 89
+    assert ind.indicator_table(bars.limit(0), max_rows=7).isEmpty()
+
+
+def test_segments_are_shuffled_once_for_frames_and_recurrences(spark):
+    bars = _long_bars(spark, symbols=2, length=60)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        positions = series_positions(bars, BARS)._jdf.queryExecution().executedPlan().toString()
+        table = ind.indicator_table(bars, max_rows=20)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The rows themselves, their counts, the counts by series, and the offsets.
+    assert positions.count("Exchange hashpartitioning") == 4
+    rows = table.split("FlatMapCoGroupsInArrow")[1]
+    shuffle = rows.index("Exchange hashpartitioning")
+    assert "bb_2" in rows[:shuffle] and rows[:shuffle].count("Window [") == 2
+    assert "Scan ExistingRDD" in rows[shuffle:].split("Exchange hashpartitioning")[1]
+
+
 def test_segmented_windows_equal_whole_series(spark):
     from seriesworks.operators.sequences import sliding_windows
 
