@@ -177,7 +177,9 @@ def ema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def atr_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.scan(_bars(spark, tables_dir), [ind.ATR_EMA]).select("symbol", "trade_date", "atr_ema")
+    # A scan passes every column on, so those that it does not read would be shuffled too.
+    series = _bars(spark, tables_dir).select("symbol", "trade_date", *ind.ATR_EMA.inputs)
+    return ind.scan(series, [ind.ATR_EMA]).select("symbol", "trade_date", "atr_ema")
 
 
 def atr_ema_filled(spark: SparkSession, tables_dir: str) -> DataFrame:

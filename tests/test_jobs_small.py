@@ -5,7 +5,8 @@ import datetime
 import pytest
 
 from seriesworks.operators import indicators
-from seriesworks.plans import forecasts, scores
+from seriesworks.plans import bars, forecasts, scores
+from seriesworks.sources.tables import SCHEMAS
 from tests.conftest import data_dir
 
 
@@ -34,3 +35,25 @@ def test_local_times(spark):
     assert one.day_start_utc == datetime.datetime(2024, 1, 1, 15) and one.lead_seconds == 0
     assert rows[2].day_start_utc is None and rows[2].issued_utc is None and rows[3].lead_seconds is None
     assert rows[4].issued_utc is None and rows[4].day_start_utc == one.day_start_utc
+
+
+@pytest.fixture(scope="module")
+def odd_bars(spark, tmp_path_factory):
+    """Made-up bars: repeats, an older download, missing volumes and prices, a file without a ticker, a short series."""
+    day, rows = datetime.date(2020, 1, 1), []
+    for name, length in (("bars_AA_daily_1.csv", 60), ("bars_AA_daily_2.csv", 20), ("other.csv", 50), ("bars_BB_daily_1.csv", 9)):
+        for i in range(length):
+            close = 20.0 + i * 7 % 11 + len(name) % 3
+            volume, low = None if i % 4 == 0 else 100 * i, None if i == 30 else close - 1.5
+            landed = datetime.datetime(2021, 1, int(name[-5]) if name[-5].isdigit() else 1)
+            rows += [(name, i, day + datetime.timedelta(i), close, close + i % 3, low, close, volume, "USD", landed)] * (1 + (i % 9 == 0))
+    tables = str(tmp_path_factory.mktemp("odd-bars"))
+    spark.createDataFrame(rows, SCHEMAS["quote_bars"]).write.parquet(f"{tables}/quote_bars.parquet")
+    return tables
+
+
+def test_range_average_of_odd_bars(spark, odd_bars):
+    found = {(r.symbol, r.trade_date): r.atr_ema for r in bars.atr_ema(spark, odd_bars).collect()}
+    wanted = indicators.scan(bars.clean(spark, odd_bars), [indicators.ATR_EMA]).collect()
+    assert found == {(r.symbol, r.trade_date): r.atr_ema for r in wanted} and len(found) == len(wanted) == 59 + 49 + 9
+    assert sum(v is not None for v in found.values()) == 59 - 14 + 49 - 14

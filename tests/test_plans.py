@@ -44,3 +44,9 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "SortAggregate" not in plan
     for job in (bars.bar_quality_report, bars.bar_quarantine):
         assert "SortAggregate" not in _plan(job(spark, data_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("job, read", [(bars.atr_ema, {"high", "low", "close"})], ids=["atr_ema"])
+def test_series_are_shuffled_with_the_columns_that_are_read(spark, job, read):
+    by_symbol = _plan(job(spark, data_dir("sf0.01"))).split("Exchange hashpartitioning")[1]
+    assert {c for c in ("open", "high", "low", "close", "volume") if f" AS {c}#" in by_symbol} == read
