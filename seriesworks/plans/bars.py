@@ -239,7 +239,8 @@ def bollinger_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def macd_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which the MACD histogram changes sign, with the direction."""
-    df = ind.scan(_bars(spark, tables_dir), [ind.MACD, ind.PREVIOUS_HIST])
+    series = _bars(spark, tables_dir).select("symbol", "trade_date", *ind.MACD.inputs)
+    df = ind.scan(series, [ind.MACD, ind.PREVIOUS_HIST])
     df = df.withColumn("direction", crossover_direction()).where("direction IS NOT NULL")
     return df.select("symbol", "trade_date", "macd", "macd_signal", "direction")
 

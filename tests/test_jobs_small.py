@@ -57,3 +57,14 @@ def test_range_average_of_odd_bars(spark, odd_bars):
     wanted = indicators.scan(bars.clean(spark, odd_bars), [indicators.ATR_EMA]).collect()
     assert found == {(r.symbol, r.trade_date): r.atr_ema for r in wanted} and len(found) == len(wanted) == 59 + 49 + 9
     assert sum(v is not None for v in found.values()) == 59 - 14 + 49 - 14
+
+
+def test_crossovers_of_odd_bars(spark, odd_bars):
+    found = bars.macd_crossovers(spark, odd_bars).select("symbol", "trade_date", "direction").collect()
+    wanted, before = set(), {}
+    for r in bars.macd(spark, odd_bars).orderBy("symbol", "trade_date").collect():
+        last, before[r.symbol] = before.get(r.symbol), r.macd_hist
+        if None not in (last, r.macd_hist) and (last <= 0 < r.macd_hist or last >= 0 > r.macd_hist):
+            wanted.add((r.symbol, r.trade_date, "up" if r.macd_hist > 0 else "down"))
+    assert {tuple(r) for r in found} == wanted and len(found) == len(wanted) > 0
+    assert {symbol for symbol, _, _ in wanted} == {"AA", ""}

@@ -1,5 +1,7 @@
 """Physical plans: native jobs run without Python workers and without single-partition windows."""
 
+import re
+
 import pytest
 
 from seriesworks.plans import bars, checkpoints, forecasts, scores, weather
@@ -46,7 +48,8 @@ def test_filters_and_columns_reach_the_scan(spark):
         assert "SortAggregate" not in _plan(job(spark, data_dir("sf0.01")))
 
 
-@pytest.mark.parametrize("job, read", [(bars.atr_ema, {"high", "low", "close"})], ids=["atr_ema"])
+@pytest.mark.parametrize("job, read", [(bars.atr_ema, ["high", "low", "close"]), (bars.macd_crossovers, ["close"])],
+                         ids=["atr_ema", "macd_crossovers"])
 def test_series_are_shuffled_with_the_columns_that_are_read(spark, job, read):
-    by_symbol = _plan(job(spark, data_dir("sf0.01"))).split("Exchange hashpartitioning")[1]
-    assert {c for c in ("open", "high", "low", "close", "volume") if f" AS {c}#" in by_symbol} == read
+    passed = re.search(r"FlatMapGroupsInPandas .*?, run\((.*?)\)", _plan(job(spark, data_dir("sf0.01")))).group(1)
+    assert re.findall(r"(\w+)#", passed) == ["symbol", "trade_date", *read]
